@@ -123,13 +123,28 @@ DATE_ATTRS = {
 }
 
 
-def fact_lines(star: Star, *attrs: str, measures: tuple[str, ...] = ("line_total",)) -> DataFrame:
+def fact_in_days(star: Star, first_key: int | None = None, last_key: int | None = None) -> DataFrame:
+    """Fact rows whose ``yyyymmdd`` day key lies in [first_key, last_key].
+
+    The fact is stored partitioned by order year, so the year bounds prune
+    whole folders before the day bounds filter rows.
+    """
+    f = star.fact
+    if first_key is not None:
+        f = f.where((F.col("order_year") >= first_key // 10000) & (F.col("order_date_key") >= first_key))
+    if last_key is not None:
+        f = f.where((F.col("order_year") <= last_key // 10000) & (F.col("order_date_key") <= last_key))
+    return f
+
+
+def fact_lines(star: Star, *attrs: str, measures: tuple[str, ...] = ("line_total",),
+               days: tuple[int | None, int | None] = (None, None)) -> DataFrame:
     """Fact rows with the requested dimension attributes and fact columns.
 
     Calendar attributes come from the ``yyyymmdd`` day key, without a join.
     Territory, product and rep attributes come from broadcast (size-checked)
     dimensions. Customer attributes come from the customer version the row
-    points to, joined on its key.
+    points to, joined on its key. ``days`` bounds the day key (inclusive).
     """
     wanted = set(attrs)
     fact_cols = set(measures) | ({"order_date_key"} & wanted)
@@ -139,7 +154,7 @@ def fact_lines(star: Star, *attrs: str, measures: tuple[str, ...] = ("line_total
     keys = (["territory_key"] if need_t else []) + (["product_key"] if need_p else []) + (
         ["sales_person_key"] if need_r else []) + (["customer_key"] if need_c else []) + (
         ["order_date_key"] if need_d else [])
-    f = star.fact.select(*sorted(fact_cols | set(keys)))
+    f = fact_in_days(star, *days).select(*sorted(fact_cols | set(keys)))
     if need_t:
         t = star.dim_territory.select("territory_key", *sorted(need_t))
         f = f.join(star.small("dim_territory", t), "territory_key")
