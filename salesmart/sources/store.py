@@ -6,13 +6,15 @@ failed stage leaves the last published batch readable. A batch becomes the
 published one when the run log records the stage as successful (see
 :mod:`salesmart.plans.runlog`).
 
-The root lives under the cluster's shared ``spark.checkpoint.dir``; the library
-never picks a machine-local folder on its own.
+The root lives under the cluster's shared ``spark.checkpoint.dir``. Only a
+local-mode session without that setting gets a private folder of its own; on
+a cluster the setting is required.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -33,6 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and _is_local(spark):
+        # a single-machine session has no cluster to share with; give it a private folder
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise StorageNotConfigured(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster"
@@ -40,6 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def new_batch_id() -> str:
     return uuid.uuid4().hex
 
