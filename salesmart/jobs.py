@@ -30,6 +30,7 @@ from salesmart.plans.star import Published, forget, open_star, open_warehouse
 from salesmart.sources.reader import read_source
 from salesmart.sources.schemas import BY_NAME, SOURCE_TABLES
 from salesmart.sources.store import Warehouse, new_batch_id, read_table, write_table
+from salesmart.streaming import incremental, ingest
 
 SILVER_COLUMNS = {
     "territory": ["territory_id", "territory_name", "country_region_code", "region_group", "sales_ytd",
@@ -455,3 +456,34 @@ def new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.top_customers(open_star(spark, source_dir))
+
+
+# Incremental and streaming order lines
+
+def incremental_order_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the incrementally kept silver order lines up to date with the source; the current table."""
+    wh = Warehouse.for_source(spark, source_dir)
+    out = incremental.run_incremental(spark, wh, read_source(spark, source_dir, "order_header"),
+                                      read_source(spark, source_dir, "order_detail"))
+    return read_table(spark, out["tables"]["sales_order"]).select(*SILVER_COLUMNS["sales_order"])
+
+
+def _exact_glob(path: str) -> str:
+    # a streaming file source reads a folder or a glob; bracketing the last letter makes a glob of one file
+    head, tail = path[:-len(".parquet") - 1], path[-len(".parquet") - 1:-len(".parquet")]
+    return f"{head}[{tail}].parquet"
+
+
+def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest headers and lines as streams until all available input is processed; the current table.
+
+    Progress is kept in a checkpoint under the warehouse, so calling it again
+    resumes where it stopped and adds nothing for input already processed.
+    """
+    wh = Warehouse.for_source(spark, source_dir)
+    root = f"{wh.root}/streams/order_ingest"
+    base = source_dir.rstrip("/")
+    query = ingest.start_ingest(spark, _exact_glob(f"{base}/order_header.parquet"),
+                                _exact_glob(f"{base}/order_detail.parquet"), root)
+    query.awaitTermination()
+    return ingest.current_order_lines(spark, root)
