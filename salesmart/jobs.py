@@ -125,6 +125,16 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _pub(spark, source_dir).table(spark, "silver", "customer").select(*SILVER_COLUMNS["customer"])
 
 
+def customer_history_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract night: customers present, new, changed, unchanged, and missing but kept active."""
+    pub = _pub(spark, source_dir)
+    t = {n: pub.table(spark, "bronze", n) for n in ("customer_snapshot", "person_snapshot", "sales_territory",
+                                                    "country_region")}
+    staged = silver.stage_customers(t["customer_snapshot"], t["person_snapshot"], t["sales_territory"],
+                                    t["country_region"], pub.rows)
+    return Q.history_changes(staged)
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the silver tables and advance customer history; rows per silver table."""
     _, out = _run_stage(spark, source_dir, "silver")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import sized_broadcast
@@ -25,6 +25,24 @@ def _any_null(cols: list[str]) -> Column:
     return cond
 
 
+def row_fingerprints(df: DataFrame, key: list[str], required: list[str]) -> DataFrame:
+    """Key columns plus a fingerprint of the whole row, instead of the row itself.
+
+    Two independent 64- and 32-bit hashes of all columns and a mask of which
+    columns are NULL (the hashes skip NULLs) tell different rows apart; the
+    shuffle then carries a few dozen bytes per row instead of long text.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols[:63]):
+        mask = mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    if len(cols) > 63:
+        mask = F.concat_ws(",", mask.cast("string"), *[c.isNull().cast("int").cast("string") for c in cols[63:]])
+    return df.select(*[F.col(f"`{c}`") for c in key], F.xxhash64(*cols).alias("__fp1"),
+                     F.hash(*cols).alias("__fp2"), mask.cast("string").alias("__nulls"),
+                     _any_null(key).alias("__null_key"), _any_null(required).alias("__null_req"))
+
+
 def key_constraints(df: DataFrame, spec: SourceTable) -> DataFrame:
     """One row of key and NOT NULL violations of one table.
 
@@ -32,14 +50,12 @@ def key_constraints(df: DataFrame, spec: SourceTable) -> DataFrame:
     values held by more than one row; ``conflicting_keys`` counts key values
     held by rows that differ in some column; ``null_required`` counts rows
     with a NULL in a NOT NULL column. Rows are first collapsed to distinct
-    rows with their multiplicity (combined map-side), so hot repeated rows
-    never reach one task whole.
+    row fingerprints with their multiplicity (combined map-side), so hot
+    repeated rows never reach one task whole.
     """
     key = list(spec.key)
-    variants = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    variants = variants.select(
-        *[F.col(f"`{c}`") for c in key], "__copies",
-        _any_null(key).alias("__null_key"), _any_null(spec.required).alias("__null_req"))
+    variants = row_fingerprints(df, key, spec.required).groupBy(
+        *key, "__fp1", "__fp2", "__nulls", "__null_key", "__null_req").agg(F.count(F.lit(1)).alias("__copies"))
     per_key = variants.groupBy(*key, "__null_key").agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__variants"),
         F.sum(F.when(F.col("__null_req"), F.col("__copies")).otherwise(0)).alias("__req"))
@@ -165,3 +181,28 @@ def dropped_lines(detail: DataFrame, header: DataFrame, fact: DataFrame, dates:
               .when(F.col("__known_product").isNull(), "unknown_product")
               .otherwise("unresolved"))
     return m.select("sales_order_detail_id", "sales_order_id", reason.alias("reason"))
+
+
+def history_changes(staged: DataFrame) -> DataFrame:
+    """Per extract night: customers present, new, changed, unchanged, and missing but still active.
+
+    ``staged`` is every night's staged extract (one row per night and
+    customer, with its fingerprint). A customer is new on its first night,
+    changed when its fingerprint differs from its previous night present,
+    and missing on a night after its first when it is absent. Counts per
+    customer walk a window bounded by the number of nights; the running count
+    of customers seen walks the per-night totals.
+    """
+    walk = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    s = staged.select("snapshot_date", "customer_id", "attribute_hash").withColumn(
+        "__prev", F.lag("attribute_hash").over(walk))
+    per_night = s.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).cast("long").alias("customers_present"),
+        F.count_if(F.col("__prev").isNull()).cast("long").alias("new_customers"),
+        F.count_if(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("attribute_hash"))).cast("long")
+        .alias("changed_customers"),
+        F.count_if(F.col("__prev") == F.col("attribute_hash")).cast("long").alias("unchanged_customers"))
+    seen = F.sum("new_customers").over(Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0))
+    return per_night.select(
+        "snapshot_date", "customers_present", "new_customers", "changed_customers", "unchanged_customers",
+        (seen - F.col("customers_present")).cast("long").alias("missing_customers"))

@@ -125,15 +125,17 @@ def stage_customers(customers: DataFrame, persons: DataFrame, territories: DataF
     name, e-mail promotion and country code; other columns are carried but
     not tracked.
     """
-    c = customers.distinct().select(
-        "snapshot_date", "customer_id", "person_id", "store_id", "territory_id", "account_number")
-    p = persons.distinct().select(
+    # only the columns used are kept before repeats are collapsed, so long untracked
+    # text (demographics XML, contact info) never enters the shuffle
+    c = customers.select(
+        "snapshot_date", "customer_id", "person_id", "store_id", "territory_id", "account_number").distinct()
+    p = persons.select(
         F.col("business_entity_id").alias("__person"), F.col("snapshot_date").alias("__person_night"),
-        "person_type", "title", "first_name", "middle_name", "last_name", "suffix", "email_promotion")
-    t = territories.distinct().select(
-        F.col("territory_id").alias("__territory"), F.col("country_region_code").alias("country_region_code"))
-    k = countries.distinct().select(
-        F.col("country_region_code").alias("__country"), F.col("name").alias("country_name"))
+        "person_type", "title", "first_name", "middle_name", "last_name", "suffix", "email_promotion").distinct()
+    t = territories.select(
+        F.col("territory_id").alias("__territory"), F.col("country_region_code").alias("country_region_code")).distinct()
+    k = countries.select(
+        F.col("country_region_code").alias("__country"), F.col("name").alias("country_name")).distinct()
     staged = left_join_skip_nulls(c, p, "person_id", "__person",
                                   extra=F.col("snapshot_date") == F.col("__person_night"))
     rows = rows or {}

@@ -152,6 +152,17 @@ FROM hashed WHERE snapshot_date = (SELECT max(snapshot_date) FROM customer_snaps
 
 CUSTOMER_HISTORY_SQL = _q("SELECT * FROM hist")
 
+CUSTOMER_HISTORY_CHANGES_SQL = _q("""
+, n AS (SELECT snapshot_date, CAST(count(*) AS BIGINT) AS customers_present,
+               CAST(count(*) FILTER (WHERE prev_hash IS NULL) AS BIGINT) AS new_customers,
+               CAST(count(*) FILTER (WHERE prev_hash <> attribute_hash) AS BIGINT) AS changed_customers,
+               CAST(count(*) FILTER (WHERE prev_hash = attribute_hash) AS BIGINT) AS unchanged_customers
+        FROM steps GROUP BY 1)
+SELECT snapshot_date, customers_present, new_customers, changed_customers, unchanged_customers,
+       CAST(SUM(new_customers) OVER (ORDER BY snapshot_date) - customers_present AS BIGINT) AS missing_customers
+FROM n
+""")
+
 CUSTOMER_AS_OF_SQL = _q("""
 SELECT customer_id, valid_from, valid_to, territory_id, account_number, first_name, last_name, email_promotion,
        country_region_code
