@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import gold, quality, runlog, silver
-from salesmart.sources.reader import read_source
+from salesmart.sources.reader import read_sources
 from salesmart.sources.schemas import SOURCE_TABLES
-from salesmart.sources.store import Warehouse, new_batch_id, read_table, write_table
+from salesmart.sources.store import LazyTables, Warehouse, new_batch_id, read_table, write_table
 
 STAGES = ("bronze", "silver", "gold")
 SILVER_TABLES = ("territory", "sales_person", "product", "sales_order", "customer")
@@ -62,7 +62,7 @@ def published(spark: SparkSession, wh: Warehouse, stage: str) -> dict | None:
 
 
 def _read_layer(spark: SparkSession, outputs: dict) -> dict[str, DataFrame]:
-    return {name: read_table(spark, path) for name, path in outputs["tables"].items()}
+    return LazyTables(spark, outputs["tables"])
 
 
 def _write_all(wh: Warehouse, layer: str, batch_id: str, frames: dict[str, DataFrame],
@@ -96,7 +96,7 @@ def bronze_stage(spark: SparkSession, wh: Warehouse, batch_id: str, source_dir:
     """
     stamp = [F.lit(settings.load_time).cast("timestamp_ntz").alias("bronze_load_date"),
              F.lit(settings.source_name).alias("bronze_source")]
-    frames = {t.name: read_source(spark, source_dir, t).select("*", *stamp) for t in SOURCE_TABLES}
+    frames = {name: df.select("*", *stamp) for name, df in read_sources(spark, source_dir, SOURCE_TABLES).items()}
     tables, rows = _write_all(wh, "bronze", batch_id, frames)
     return {"tables": tables, "rows": rows}
 
@@ -127,7 +127,7 @@ def silver_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict
                                             initial_from=settings.history_start, rows=brows),
     }
     tables, rows = _write_all(wh, "silver", batch_id, frames)
-    w = {name: read_table(spark, path) for name, path in tables.items()}
+    w = LazyTables(spark, tables)
     assert_unique(spark, [
         ("territory", w["territory"], ["territory_id"]),
         ("sales_person", w["sales_person"], ["business_entity_id"]),
@@ -156,7 +156,7 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
         "dim_customer": gold.dim_customer(s["customer"], b["sales_territory"], known),
     }
     tables, rows = _write_all(wh, "gold", batch_id, dims)
-    d = {name: read_table(spark, path) for name, path in tables.items()}
+    d = LazyTables(spark, tables)
     fact = gold.fact_sales(s["sales_order"], d["dim_date"], d["dim_customer"], d["dim_product"],
                            d["dim_territory"], d["dim_sales_person"], dim_rows={**known, **rows})
     fact = fact.withColumn(FACT_PARTITION, (F.col("order_date_key") / 10000).cast("int"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.scalar import key_date, key_month, key_quarter, key_year
 from salesmart.operators.joins import sized_broadcast
 from salesmart.plans import pipeline, runlog
-from salesmart.sources.store import Warehouse, read_table
+from salesmart.sources.store import LazyTables, Warehouse, read_table
 
 
 @dataclass
@@ -41,7 +41,7 @@ class Published:
         return read_table(spark, getattr(self, layer)[name])
 
     def star(self, spark: SparkSession) -> "Star":
-        g = {name: read_table(spark, path) for name, path in self.gold.items()}
+        g = LazyTables(spark, self.gold)
         return Star(g["fact_sales"], g["dim_date"], g["dim_customer"], g["dim_product"], g["dim_territory"],
                     g["dim_sales_person"], dict(self.rows))
 

@@ -26,10 +26,20 @@ def read_source(spark: SparkSession, source_dir: str, table: SourceTable | str)
     path = source_path(source_dir, spec.name)
     try:
         df = spark.read.parquet(path)
+        present = set(df.columns)
     except Exception as exc:
         raise SourceError(f"source table {spec.name} cannot be read at {path}: {exc}") from exc
-    present = set(df.columns)
     missing = [c for c in spec.column_names if c not in present]
     if missing:
         raise SourceError(f"source table {spec.name} lacks declared columns {missing}")
     return df.select([F.col(f"`{n}`").cast(t).alias(n) for n, t, _ in spec.columns])
+
+
+def read_sources(spark: SparkSession, source_dir: str, tables) -> dict[str, DataFrame]:
+    """Read several source tables, checking each; footers are read by concurrent threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    specs = list(tables)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        frames = list(pool.map(lambda t: read_source(spark, source_dir, t), specs))
+    return {t.name: df for t, df in zip(specs, frames)}

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class StorageNotConfigured(RuntimeError):
@@ -76,6 +77,10 @@ class Warehouse:
         return f"{self.root}/_log/{name}"
 
 
+# Schemas of tables this process wrote, so reading them back skips Parquet footer inference.
+_WRITTEN_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
@@ -88,8 +93,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    parts = set(partition_by or [])
+    fields = [f for f in df.schema.fields if f.name not in parts] + [f for f in df.schema.fields if f.name in parts]
+    _WRITTEN_SCHEMAS[path.rstrip("/")] = T.StructType(fields)
     return int(obs.get["rows"])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a warehouse table; a table written by this process is read with its known schema."""
+    schema = _WRITTEN_SCHEMAS.get(path.rstrip("/"))
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.parquet(path)
+
+
+class LazyTables(dict):
+    """Tables of a layer by name, each read on first use."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        super().__init__()
+        self._spark = spark
+        self._paths = dict(paths)
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = read_table(self._spark, self._paths[name])
+        self[name] = df
+        return df
