@@ -173,6 +173,11 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold(spark, source_dir, "fact_sales")
 
 
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar: one row per day of the covered years."""
+    return _pub(spark, source_dir).table(spark, "gold", "dim_date")
+
+
 def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ensure the calendar, rebuild the dimensions and reload the fact; rows per gold table."""
     _, out = _run_stage(spark, source_dir, "gold")
@@ -418,6 +423,11 @@ def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.executive_kpis(open_star(spark, source_dir))
 
 
+def monthly_time_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region group and month: revenue, YTD, same month last year, prior YTD and growth."""
+    return C.time_measures(open_star(spark, source_dir), ["region_group"])
+
+
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.approx_monthly_customers(open_star(spark, source_dir))
 

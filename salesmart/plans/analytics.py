@@ -253,3 +253,27 @@ def subcategory_margin(star: Star) -> DataFrame:
     g = f.groupBy("category_name", "subcategory_name").agg(rev().alias("revenue"),
                                                           rev("gross_margin").alias("gross_margin"))
     return g.withColumn("margin_pct", ratio("gross_margin", "revenue"))
+
+
+def register_views(star: Star) -> list[str]:
+    """Expose the star and the analytical views to SQL users as temporary views; returns their names.
+
+    The views stay lazy: each SQL query over them is planned by Catalyst
+    together with the view's own plan.
+    """
+    views = {
+        "fact_sales": star.fact,
+        "dim_date": star.dim_date,
+        "dim_customer": star.dim_customer,
+        "dim_product": star.dim_product,
+        "dim_territory": star.dim_territory,
+        "dim_sales_person": star.dim_sales_person,
+        "sales_by_region": sales_by_region(star),
+        "top_products": top_products(star),
+        "customer_segmentation": customer_rfm(star),
+        "sales_rep_performance": rep_performance(star),
+        "monthly_sales_trend": monthly_sales_trend(star),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

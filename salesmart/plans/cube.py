@@ -23,9 +23,17 @@ MARGIN_WARNING = 0.20
 TARGET_WARNING = 0.9
 
 
-def evaluate(star: Star, names: list[str], by: list[str], days: tuple = (None, None)) -> DataFrame:
-    """The named measures, grouped by dimension attributes ``by`` (none for one total row)."""
-    base = fact_lines(star, *by, measures=M.FACT_COLUMNS, days=days)
+def evaluate(star: Star, names: list[str], by: list[str], days: tuple = (None, None),
+             where: Column | None = None, slicers: tuple[str, ...] = ()) -> DataFrame:
+    """The named measures, grouped by dimension attributes ``by`` (none for one total row).
+
+    ``where`` is a filter over dimension attributes (for example a category or
+    a region group); attributes it uses that are not in ``by`` go in
+    ``slicers``. ``days`` bounds the order day key.
+    """
+    base = fact_lines(star, *by, *slicers, measures=M.FACT_COLUMNS, days=days)
+    if where is not None:
+        base = base.where(where)
     base_aggs = M.base_aggregates(names)
     g = base.groupBy(*by).agg(*[e.alias(n) for n, e in base_aggs.items()])
     return g.select(*by, *[M.finish(n).alias(n) for n in names])
@@ -240,3 +248,49 @@ def approx_monthly_customers(star: Star, relative_sd: float = 0.01) -> DataFrame
 
 def as_of_day(d: dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
+
+
+def time_measures(star: Star, by: list[str] | None = None, where: Column | None = None,
+                  years: tuple[int, int] | None = None) -> DataFrame:
+    """Monthly revenue with year-to-date, same month a year earlier, prior YTD and growth, per member of ``by``.
+
+    Filters on dimension attributes (``where``) apply first. Each member gets
+    every month from its first to its last year with lines, so empty months
+    still carry a YTD and a prior-year value; months are matched by (year,
+    month). The year range ``years`` applies last, after the prior-year
+    values are computed. Growth is (revenue - prior) / prior, 0 without a
+    prior value.
+    """
+    by = list(by or [])
+    f = fact_lines(star, "calendar_year", "calendar_month", *by)
+    if where is not None:
+        f = f.where(where)
+    monthly = f.groupBy(*by, "calendar_year", "calendar_month").agg(rev().alias("__rev"))
+    span = monthly.groupBy(*by).agg(F.min("calendar_year").alias("__lo"), F.max("calendar_year").alias("__hi"))
+    grid = (span.select(*by, F.explode(F.sequence("__lo", "__hi")).alias("calendar_year"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("calendar_month")))
+    cols = by + ["calendar_year", "calendar_month"]
+    right = monthly.select(*[F.col(c).alias(f"__m_{c}") for c in cols], "__rev")
+    keys = [F.col(c).eqNullSafe(F.col(f"__m_{c}")) for c in cols]
+    dense = grid.join(right, keys, "left").select(
+        *cols, F.coalesce(F.col("__rev"), F.lit(0).cast(MONEY_SUM)).alias("revenue"))
+    in_year = Window.partitionBy(*by, "calendar_year").orderBy("calendar_month").rowsBetween(
+        Window.unboundedPreceding, 0)
+    dense = dense.withColumn("ytd_revenue", F.sum("revenue").over(in_year).cast(MONEY_SUM))
+    same_month = Window.partitionBy(*by, "calendar_month").orderBy("calendar_year")
+    zero = F.lit(0).cast(MONEY_SUM)
+    out = dense.select(
+        *by, "calendar_year", "calendar_month", "revenue", "ytd_revenue",
+        F.coalesce(F.lag("revenue").over(same_month), zero).alias("pytd_revenue"),
+        F.coalesce(F.lag("ytd_revenue").over(same_month), zero).alias("prior_ytd_revenue"))
+    out = out.withColumn("revenue_growth_pct",
+                         ratio(F.col("revenue") - F.col("pytd_revenue"), F.col("pytd_revenue"), on_zero=0.0))
+    if years is not None:
+        out = out.where(F.col("calendar_year").between(*years))
+    return out
+
+
+def sales_quota_total(star: Star, by: list[str] | None = None) -> DataFrame:
+    """Sum of rep quotas per rep attribute group, counted once per rep and never per fact row."""
+    reps = star.dim_sales_person.where(F.col("business_entity_id") != -1)
+    return reps.groupBy(*(by or [])).agg(F.sum("sales_quota").cast(MONEY_SUM).alias("sales_quota_total"))

@@ -582,3 +582,36 @@ SELECT t.customer_id, c.customer_name, c.country_name, t.revenue, t.order_count,
        """ + _ratio("t.m", "t.revenue", "0.0") + """ AS gross_margin_pct
 FROM t LEFT JOIN dcust c ON c.customer_id = t.customer_id AND c.is_current
 """)
+
+DIM_DATE_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date, d AS date,
+       CAST(year(d) AS SMALLINT) AS calendar_year, CAST(quarter(d) AS SMALLINT) AS calendar_quarter,
+       CAST(month(d) AS SMALLINT) AS calendar_month, strftime(d, '%B') AS month_name,
+       CAST(week(d) AS SMALLINT) AS week_of_year, CAST(day(d) AS SMALLINT) AS day_of_month,
+       CAST(isodow(d) AS SMALLINT) AS day_of_week, strftime(d, '%A') AS day_name, isodow(d) >= 6 AS is_weekend,
+       FALSE AS is_holiday
+FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2010-01-01', DATE '2031-01-01', INTERVAL 1 DAY))
+"""
+
+MONTHLY_TIME_MEASURES_SQL = _q("""
+, g AS (SELECT region_group, calendar_year, calendar_month, SUM(line_total) AS r FROM fl GROUP BY ALL),
+spine AS (
+  SELECT region_group, CAST(y AS INTEGER) AS calendar_year, CAST(m AS INTEGER) AS calendar_month
+  FROM (SELECT region_group, unnest(generate_series(min(calendar_year), max(calendar_year))) AS y
+        FROM g GROUP BY region_group),
+       (SELECT unnest(generate_series(1, 12)) AS m)),
+mm AS (
+  SELECT s.region_group, s.calendar_year, s.calendar_month, CAST(COALESCE(g.r, 0) AS DECIMAL(38,4)) AS revenue
+  FROM spine s LEFT JOIN g ON g.region_group IS NOT DISTINCT FROM s.region_group
+   AND g.calendar_year = s.calendar_year AND g.calendar_month = s.calendar_month),
+yy AS (
+  SELECT *, CAST(SUM(revenue) OVER (PARTITION BY region_group, calendar_year ORDER BY calendar_month)
+    AS DECIMAL(38,4)) AS ytd_revenue FROM mm),
+pp AS (
+  SELECT a.region_group, a.calendar_year, a.calendar_month, a.revenue, a.ytd_revenue,
+         COALESCE(b.revenue, CAST(0 AS DECIMAL(38,4))) AS pytd_revenue,
+         COALESCE(b.ytd_revenue, CAST(0 AS DECIMAL(38,4))) AS prior_ytd_revenue
+  FROM yy a LEFT JOIN yy b ON b.region_group IS NOT DISTINCT FROM a.region_group
+   AND b.calendar_year = a.calendar_year - 1 AND b.calendar_month = a.calendar_month)
+SELECT *, """ + _ratio("revenue - pytd_revenue", "pytd_revenue", "0.0") + """ AS revenue_growth_pct FROM pp
+""")
