@@ -20,6 +20,11 @@ def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, free of any time-zone conversion."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_key(d: Column | str) -> Column:
     """``yyyymmdd`` integer key of a calendar day."""
     d = col_or_name(d)

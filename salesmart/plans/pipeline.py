@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.scalar import ntz
 from salesmart.plans import gold, quality, runlog, silver
 from salesmart.sources.reader import read_sources
 from salesmart.sources.schemas import SOURCE_TABLES
@@ -94,7 +95,7 @@ def bronze_stage(spark: SparkSession, wh: Warehouse, batch_id: str, source_dir:
 
     Every table and declared column is checked before the first write.
     """
-    stamp = [F.lit(settings.load_time).cast("timestamp_ntz").alias("bronze_load_date"),
+    stamp = [ntz(settings.load_time).alias("bronze_load_date"),
              F.lit(settings.source_name).alias("bronze_source")]
     frames = {name: df.select("*", *stamp) for name, df in read_sources(spark, source_dir, SOURCE_TABLES).items()}
     tables, rows = _write_all(wh, "bronze", batch_id, frames)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.scalar import OPEN_END, attribute_hash, prorate
+from salesmart.functions.scalar import OPEN_END, attribute_hash, ntz, prorate
 from salesmart.operators.history import apply_extracts
 from salesmart.operators.joins import left_join_skip_nulls, sized_broadcast
 
@@ -22,7 +22,7 @@ HISTORY_START = dt.date(2000, 1, 1)
 def _audit(df: DataFrame, load_time: dt.datetime, as_of: dt.date) -> DataFrame:
     return df.select(
         "*",
-        F.lit(load_time).cast("timestamp_ntz").alias("silver_load_date"),
+        ntz(load_time).alias("silver_load_date"),
         F.lit(True).alias("is_active"),
         F.lit(as_of).alias("valid_from"),
         F.lit(OPEN_END).alias("valid_to"),

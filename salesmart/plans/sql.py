@@ -9,6 +9,8 @@ appends its SELECT. Ratios are computed as double divisions of exact decimal
 sums, as in the Spark jobs.
 """
 
+from salesmart.sources.schemas import SOURCE_TABLES
+
 WAREHOUSE = """
 WITH
 hdr AS (SELECT DISTINCT * FROM order_header),
@@ -615,3 +617,24 @@ pp AS (
    AND b.calendar_year = a.calendar_year - 1 AND b.calendar_month = a.calendar_month)
 SELECT *, """ + _ratio("revenue - pytd_revenue", "pytd_revenue", "0.0") + """ AS revenue_growth_pct FROM pp
 """)
+
+
+def _key_check(spec) -> str:
+    keys = list(spec.key)
+    cols = ", ".join(f'"{c}"' for c in spec.column_names)
+    knull = " OR ".join(f'"{k}" IS NULL' for k in keys)
+    rnull = " OR ".join(f'"{c}" IS NULL' for c in spec.required) or "FALSE"
+    kcols = ", ".join(f'"{k}"' for k in keys)
+    return f"""
+SELECT '{spec.name}' AS table_name, '{",".join(keys)}' AS key_columns,
+       CAST(COALESCE(SUM(CASE WHEN nk THEN n END), 0) AS BIGINT) AS null_keys,
+       CAST(count(*) FILTER (WHERE NOT nk AND n > 1) AS BIGINT) AS repeated_keys,
+       CAST(count(*) FILTER (WHERE NOT nk AND variants > 1) AS BIGINT) AS conflicting_keys,
+       CAST(COALESCE(SUM(req), 0) AS BIGINT) AS null_required
+FROM (SELECT {kcols}, ({knull}) AS nk, SUM(c) AS n, count(*) AS variants,
+             SUM(CASE WHEN rq THEN c ELSE 0 END) AS req
+      FROM (SELECT {cols}, ({rnull}) AS rq, count(*) AS c FROM {spec.name} GROUP BY ALL)
+      GROUP BY ALL)"""
+
+
+KEY_CONSTRAINT_CHECK_SQL = "\nUNION ALL".join(_key_check(t) for t in SOURCE_TABLES)

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.scalar import ntz
 from salesmart.operators.joins import sized_broadcast
 from salesmart.plans import runlog, silver
 from salesmart.sources.store import Warehouse, new_batch_id, read_table, write_table
@@ -30,9 +31,9 @@ def touched_orders(header: DataFrame, detail: DataFrame, after: dt.datetime | No
     """Distinct order IDs with a header or line modified in (after, up_to]."""
     def window(df: DataFrame) -> DataFrame:
         if after is not None:
-            df = df.where(F.col("modified_date") > F.lit(after))
+            df = df.where(F.col("modified_date") > ntz(after))
         if up_to is not None:
-            df = df.where(F.col("modified_date") <= F.lit(up_to))
+            df = df.where(F.col("modified_date") <= ntz(up_to))
         return df.select("sales_order_id")
     return window(header).unionByName(window(detail)).distinct()
 
@@ -63,8 +64,8 @@ def run_incremental(spark: SparkSession, wh: Warehouse, header: DataFrame, detai
     after = dt.datetime.fromisoformat(prev_out["high_water_mark"]) if prev_out and prev_out.get(
         "high_water_mark") else None
     if up_to is not None:
-        header = header.where(F.col("modified_date") <= F.lit(up_to))
-        detail = detail.where(F.col("modified_date") <= F.lit(up_to))
+        header = header.where(F.col("modified_date") <= ntz(up_to))
+        detail = detail.where(F.col("modified_date") <= ntz(up_to))
     batch_id = new_batch_id()
     start = runlog.utc_now()
     load_time = load_time or start
