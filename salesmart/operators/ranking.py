@@ -3,7 +3,9 @@
 ``Window.orderBy`` with no partition moves every row into one task. Here rows
 are range-partitioned on the sort key instead, numbered within each partition,
 and shifted by the sizes of the partitions before them. The offset table has
-one row per partition, so broadcasting it has a proven size bound.
+one row per partition, so broadcasting it has a proven size bound. The
+numbered rows are checkpointed to the shared checkpoint folder, which also
+cuts the lineage when several rankings are chained.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.store import checkpoint_root
+
 _PART = "__part"
 _SEQ = "__seq"
 
@@ -30,10 +34,15 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_nu
     With ``total_name`` the total row count is added as well.
     """
     n = _partitions(df, num_partitions)
+    checkpoint_root(df.sparkSession)
+    # materialised once in the shared checkpoint folder: the partition sizes and
+    # the rows are then read from the same files, so a recomputed or re-sampled
+    # range partitioning can never give the two sides different boundaries
     ranged = (df.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_SEQ, F.monotonically_increasing_id()))
+              .withColumn(_SEQ, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     # monotonically_increasing_id keeps the partition id in the upper 31 bits
     # and the position inside the partition in the lower 33 bits
     local = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
