@@ -93,13 +93,23 @@ def bronze_stage(spark: SparkSession, wh: Warehouse, batch_id: str, source_dir:
                  settings: RunSettings) -> dict:
     """Land every source table unchanged, stamped with the load time and source name.
 
-    Every table and declared column is checked before the first write.
+    Every table and declared column is checked before the first write. After
+    landing, the declared keys of every table are checked; a key carried by
+    rows that differ fails the stage, so the landed batch is never published.
+    Exact repeats are kept as they are and reported.
     """
     stamp = [ntz(settings.load_time).alias("bronze_load_date"),
              F.lit(settings.source_name).alias("bronze_source")]
     frames = {name: df.select("*", *stamp) for name, df in read_sources(spark, source_dir, SOURCE_TABLES).items()}
     tables, rows = _write_all(wh, "bronze", batch_id, frames)
-    return {"tables": tables, "rows": rows}
+    landed = LazyTables(spark, tables)
+    report = quality.key_constraint_check(
+        {t.name: landed[t.name].select(*t.column_names) for t in SOURCE_TABLES}, list(SOURCE_TABLES)).collect()
+    conflicts = [r for r in report if r["conflicting_keys"] > 0]
+    if conflicts:
+        raise StageFailed("rows that differ share a key: " + ", ".join(
+            f"{r['table_name']} ({r['conflicting_keys']} keys)" for r in conflicts))
+    return {"tables": tables, "rows": rows, "key_check": [r.asDict() for r in report]}
 
 
 def silver_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict, settings: RunSettings,

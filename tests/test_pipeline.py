@@ -69,10 +69,10 @@ def test_failed_stage_keeps_last_good_tables_and_resume_finishes(spark, fresh):
     assert _history(spark, wh) == good
 
 
-def test_conflicting_rows_fail_silver_and_publish_nothing(spark, fresh):
+def test_conflicting_rows_fail_the_load_and_publish_nothing(spark, fresh):
     src, wh = fresh
     assert pipeline.run_pipeline(spark, src, wh).error is None
-    before = runlog.latest_successes(spark, wh)["silver"]["batch_id"]
+    before = {s: v["batch_id"] for s, v in runlog.latest_successes(spark, wh).items()}
     # two different rows for one line ID, made up for the test
     detail = spark.read.parquet(os.path.join(src, "order_detail.parquet"))
     first = detail.limit(1).withColumn("order_qty", (F.col("order_qty") + 1).cast("smallint"))
@@ -82,8 +82,26 @@ def test_conflicting_rows_fail_silver_and_publish_nothing(spark, fresh):
             shutil.copy(os.path.join(src, name), os.path.join(broken, name))
     detail.unionByName(first).write.parquet(os.path.join(broken, "order_detail.parquet"))
     result = pipeline.run_pipeline(spark, broken, wh)
-    assert result.statuses["silver"] == "Failed"
-    assert "sales_order" in result.error
+    assert result.statuses == {"bronze": "Failed"}
+    assert "order_detail" in result.error
+    after = {s: v["batch_id"] for s, v in runlog.latest_successes(spark, wh).items()}
+    assert after == before
+
+
+def test_conflicting_silver_rows_fail_silver(spark, fresh):
+    src, wh = fresh
+    assert pipeline.run_pipeline(spark, src, wh).error is None
+    state = runlog.latest_successes(spark, wh)
+    before = state["silver"]["batch_id"]
+    # a landed header copy whose order carries a second, different header row, made up for the test
+    bronze = state["bronze"]["outputs"]
+    header = spark.read.parquet(bronze["tables"]["order_header"])
+    changed = header.limit(1).withColumn("freight", F.col("freight") + 1)
+    path = os.path.join(tempfile.mkdtemp(prefix="salesmart-landed-"), "order_header")
+    header.unionByName(changed).write.parquet(path)
+    patched = {**bronze, "tables": {**bronze["tables"], "order_header": path}}
+    with pytest.raises(pipeline.StageFailed):
+        pipeline.silver_stage(spark, wh, "trial", patched, pipeline.RunSettings(), state.get("silver"))
     assert runlog.latest_successes(spark, wh)["silver"]["batch_id"] == before
 
 
