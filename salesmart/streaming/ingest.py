@@ -1,34 +1,38 @@
 """Streaming ingest of order headers and lines into allocated silver order lines.
 
 Headers and lines are read as two file streams and merged into one stream of
-events keyed by order ID. Each micro-batch, inside ``foreachBatch``:
-
-1. lands its header and line rows in a folder named after the batch ID;
-2. takes the orders the batch touched and recomputes each of them whole from
-   everything landed so far (distinct rows, every line of the order, the
-   allocation over all of them) with the same code as the batch load;
-3. writes those orders' rows to an output folder named after the batch ID.
-
-Writes are keyed by batch ID and overwrite that batch's folders, so a batch
-replayed after a failure (Spark re-runs the last uncommitted batch from the
-checkpoint) produces the same files: no loss, no duplicates. A line arriving
-before its header is landed and shows up when the header arrives; a late line
-re-emits its whole order with new allocations. The current table is, per
-order, the rows of the latest batch that emitted it.
+events keyed by order ID. A stateful operator (``applyInPandasWithState``,
+state kept in Spark's state store under the query checkpoint) holds, per
+order, its header and the set of its distinct line rows. When a micro-batch
+brings rows of an order, the operator merges them into the order's state and
+re-emits the order's complete content once it has a header, so per-batch work
+is bounded by the orders the batch touches, never by the history.
+
+The ``foreachBatch`` sink turns the emitted rows back into typed columns and
+runs the same allocation as the batch load (distinct rows, every line of the
+order, pro-rata tax and freight rounded once), then writes them to a folder
+named after the batch ID. Replaying a batch after a failure overwrites the
+same folder, and the state store rolls back with the checkpoint: no loss, no
+duplicates. A line arriving before its header is held in state and shows up
+when the header arrives; a late line re-emits its order with new allocations.
+The current table is, per order, the rows of the latest batch that emitted it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from salesmart.operators.joins import sized_broadcast
 from salesmart.plans import silver
 from salesmart.sources.schemas import ORDER_DETAIL, ORDER_HEADER
 
 BATCH = "batch_id"
+EMIT_SCHEMA = "sales_order_id long, header string, line string"
+STATE_SCHEMA = "header string, lines string"
 
 
 def _event_stream(spark: SparkSession, path: str, schema, kind: str, max_files: int | None) -> DataFrame:
@@ -40,37 +44,54 @@ def _event_stream(spark: SparkSession, path: str, schema, kind: str, max_files:
                      F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("payload"))
 
 
-def landed(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    schema = ORDER_HEADER.schema if kind == "header" else ORDER_DETAIL.schema
-    try:
-        return spark.read.schema(schema.add(BATCH, "long")).parquet(f"{root}/landed/{kind}").drop(BATCH)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def process_batch(batch: DataFrame, batch_id: int, root: str, as_of: dt.date = silver.DEFAULT_AS_OF) -> None:
-    """Land one micro-batch, recompute the orders it touched, write their rows under the batch ID."""
-    spark = batch.sparkSession
+def merge_order(key, batches, state):
+    """Merge new header and line rows of one order into its state; emit the whole order once it has a header.
+
+    Rows are kept as their JSON text, so exact repeats collapse. Should two
+    different headers arrive for one order, the larger text is kept, which
+    does not depend on arrival order.
+    """
+    import pandas as pd
+
+    header, lines = None, set()
+    if state.exists:
+        header, stored = state.get
+        lines = set(json.loads(stored))
+    for pdf in batches:
+        for kind, payload in zip(pdf["kind"], pdf["payload"]):
+            if kind == "header":
+                header = payload if header is None else max(header, payload)
+            else:
+                lines.add(payload)
+    ordered = sorted(lines)
+    state.update((header, json.dumps(ordered)))
+    if header is not None and ordered:
+        yield pd.DataFrame({"sales_order_id": [key[0]] * len(ordered), "header": [header] * len(ordered),
+                            "line": ordered})
+
+
+def allocate_emitted(emitted: DataFrame, load_time: dt.datetime, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
+    """Typed, allocated silver order lines of the orders in ``emitted`` (each order complete)."""
+    h = emitted.select(F.from_json("header", ORDER_HEADER.schema).alias("r")).select("r.*")
+    d = emitted.select(F.from_json("line", ORDER_DETAIL.schema).alias("r")).select("r.*")
+    return silver.silver_sales_order(h, d, load_time, as_of)
+
+
+def write_batch(emitted: DataFrame, batch_id: int, root: str) -> None:
     load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    for kind, spec in (("header", ORDER_HEADER), ("detail", ORDER_DETAIL)):
-        rows = batch.where(F.col("kind") == kind).select(F.from_json("payload", spec.schema).alias("r")).select("r.*")
-        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .parquet(f"{root}/landed/{kind}/{BATCH}={batch_id}"))
-    touched = batch.select("sales_order_id").distinct()
-    n = touched.count()
-    ids = sized_broadcast(touched, n)
-    h = landed(spark, root, "header").join(ids, "sales_order_id", "left_semi")
-    d = landed(spark, root, "detail").join(ids, "sales_order_id", "left_semi")
-    out = silver.silver_sales_order(h, d, load_time, as_of).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    out = allocate_emitted(emitted, load_time).withColumn(BATCH, F.lit(batch_id).cast("long"))
     out.write.mode("overwrite").parquet(f"{root}/emitted/{BATCH}={batch_id}")
 
 
 def start_ingest(spark: SparkSession, header_path: str, detail_path: str, root: str,
                  available_now: bool = True, max_files: int | None = None, processing_time: str | None = None):
-    """Start the ingest query; its progress lives in ``root``/checkpoint."""
+    """Start the ingest query; progress and per-order state live in ``root``/checkpoint."""
     events = (_event_stream(spark, header_path, ORDER_HEADER.schema, "header", max_files)
               .unionByName(_event_stream(spark, detail_path, ORDER_DETAIL.schema, "detail", max_files)))
-    writer = (events.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root))
+    merged = events.groupBy("sales_order_id").applyInPandasWithState(
+        merge_order, EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    writer = (merged.writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: write_batch(df, bid, root))
               .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
