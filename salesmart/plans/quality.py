@@ -1,7 +1,7 @@
 """Data-quality checks of the warehouse load.
 
 Every check is a DataFrame computed with Spark aggregations over the tables it
-inspects; only the one-row results are ever brought to the driver.
+inspects; only the one-row results are ever brought to the Spark driver.
 """
 
 from __future__ import annotations
