@@ -100,11 +100,14 @@ def bronze_stage(spark: SparkSession, wh: Warehouse, batch_id: str, source_dir:
     """
     stamp = [ntz(settings.load_time).alias("bronze_load_date"),
              F.lit(settings.source_name).alias("bronze_source")]
-    frames = {name: df.select("*", *stamp) for name, df in read_sources(spark, source_dir, SOURCE_TABLES).items()}
-    tables, rows = _write_all(wh, "bronze", batch_id, frames)
-    landed = LazyTables(spark, tables)
-    report = quality.key_constraint_check(
-        {t.name: landed[t.name].select(*t.column_names) for t in SOURCE_TABLES}, list(SOURCE_TABLES)).collect()
+    sources = read_sources(spark, source_dir, SOURCE_TABLES)
+    frames = {name: df.select("*", *stamp) for name, df in sources.items()}
+    # the key check reads the same rows as the landing writes, so both run as concurrent jobs;
+    # the stage publishes only after both have finished
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        check = pool.submit(lambda: quality.key_constraint_check(sources, list(SOURCE_TABLES)).collect())
+        tables, rows = _write_all(wh, "bronze", batch_id, frames)
+        report = check.result()
     conflicts = [r for r in report if r["conflicting_keys"] > 0]
     if conflicts:
         raise StageFailed("rows that differ share a key: " + ", ".join(
