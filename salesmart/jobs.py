@@ -286,6 +286,16 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                               _integrity(pub, spark))
 
 
+def subtotal_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose header subtotal differs from the sum of their line totals."""
+    return Q.subtotal_mismatch(_pub(spark, source_dir).table(spark, "silver", "sales_order"))
+
+
+def allocation_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose allocated tax or freight does not add up to the header amount."""
+    return Q.allocation_drift(_pub(spark, source_dir).table(spark, "silver", "sales_order"))
+
+
 def dropped_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that never reach the fact, with the reason; written as a quarantine table."""
     pub = _pub(spark, source_dir)

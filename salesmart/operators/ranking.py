@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.store import checkpoint_root
 
+# Below this many rows a single ordered window is cheaper than range partitioning.
+SMALL_ROWS = 1_000_000
+
 _PART = "__part"
 _SEQ = "__seq"
 
@@ -74,17 +77,19 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
 
 
 def ntile(df: DataFrame, tiles: int, order_by: list[Column], name: str,
-          num_partitions: int | None = None) -> DataFrame:
-    """Distributed ``NTILE(tiles) OVER (ORDER BY order_by)``."""
+          num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
+    """``NTILE(tiles) OVER (ORDER BY order_by)`` without a single-partition window for large inputs.
+
+    With ``rows`` known to be at most ``SMALL_ROWS`` the built-in window is
+    used; otherwise tiles come from exact distributed row numbers.
+    """
+    if rows is not None and rows <= SMALL_ROWS:
+        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order_by)).cast("int"))
     pos, tot = f"__{name}_pos", f"__{name}_tot"
     ranked = global_row_number(df, order_by, pos, num_partitions, total_name=tot)
     return ranked.withColumn(name, tile_of(F.col(pos), F.col(tot), tiles)).drop(pos, tot)
 
 
-# Below this many rows a single ordered window is cheaper than range partitioning.
-SMALL_ROWS = 1_000_000
-
-
 def assign_keys(df: DataFrame, order_by: list[Column], name: str, rows: int | None = None) -> DataFrame:
     """Surrogate keys 1..N in ``order_by`` order (a total order).
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.scalar import MONEY_SUM, month_label, ratio
 from salesmart.operators.ranking import ntile
 from salesmart.plans.star import Star, fact_lines
+from salesmart.sources.store import checkpoint_root
 
 REPORT_AS_OF = dt.date(2024, 12, 31)
 
@@ -96,9 +97,14 @@ def customer_rfm(star: Star, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
         F.sum("revenue").cast(MONEY_SUM).alias("monetary"))
     last_day = F.to_date(F.col("last_key").cast("string"), "yyyyMMdd")
     scored = per_customer.withColumn("recency_days", F.datediff(F.lit(as_of), last_day).cast("int"))
-    scored = ntile(scored, 5, [F.col("recency_days").asc(), F.col("customer_id").asc()], "r_score")
-    scored = ntile(scored, 5, [F.col("frequency").desc(), F.col("customer_id").asc()], "f_score")
-    scored = ntile(scored, 5, [F.col("monetary").desc(), F.col("customer_id").asc()], "m_score")
+    # one customer row each: materialised once in the shared checkpoint folder and counted,
+    # so the three rankings read it instead of re-aggregating the fact
+    checkpoint_root(scored.sparkSession)
+    scored = scored.checkpoint(eager=True)
+    n = scored.count()
+    scored = ntile(scored, 5, [F.col("recency_days").asc(), F.col("customer_id").asc()], "r_score", rows=n)
+    scored = ntile(scored, 5, [F.col("frequency").desc(), F.col("customer_id").asc()], "f_score", rows=n)
+    scored = ntile(scored, 5, [F.col("monetary").desc(), F.col("customer_id").asc()], "m_score", rows=n)
     cur = current_customers(star)
     out = scored.join(cur, "customer_id", "left")
     return out.select(

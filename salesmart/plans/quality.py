@@ -206,3 +206,38 @@ def history_changes(staged: DataFrame) -> DataFrame:
     return per_night.select(
         "snapshot_date", "customers_present", "new_customers", "changed_customers", "unchanged_customers",
         (seen - F.col("customers_present")).cast("long").alias("missing_customers"))
+
+
+def subtotal_mismatch(order_lines: DataFrame) -> DataFrame:
+    """Orders whose header subtotal differs from the sum of their distinct line totals.
+
+    Reads silver order lines (one row per distinct line with its header's
+    amounts); aggregates per order, combining partial sums map-side.
+    """
+    per_order = order_lines.groupBy("sales_order_id").agg(
+        F.first("header_sub_total").alias("header_sub_total"),
+        F.sum("line_total").cast("decimal(38,4)").alias("lines_total"))
+    return per_order.withColumn(
+        "difference", (F.col("header_sub_total") - F.col("lines_total")).cast("decimal(38,4)")).where(
+        F.col("difference") != 0)
+
+
+def allocation_drift(order_lines: DataFrame) -> DataFrame:
+    """Orders whose allocated tax or freight does not add up to the header amount, with the rounding drift.
+
+    Each line's share is rounded once to four decimals, so an order drifts by
+    at most half a ten-thousandth per line; orders whose lines total 0 carry
+    no allocation at all and show the whole header amount.
+    """
+    per_order = order_lines.groupBy("sales_order_id").agg(
+        F.first("header_tax_amt").alias("header_tax_amt"),
+        F.sum("allocated_tax_amt").cast("decimal(38,4)").alias("allocated_tax_amt"),
+        F.first("header_freight").alias("header_freight"),
+        F.sum("allocated_freight").cast("decimal(38,4)").alias("allocated_freight"),
+        F.count(F.lit(1)).cast("long").alias("lines"))
+    out = per_order.select(
+        "sales_order_id", "lines", "header_tax_amt", "allocated_tax_amt",
+        (F.col("header_tax_amt") - F.col("allocated_tax_amt")).cast("decimal(38,4)").alias("tax_drift"),
+        "header_freight", "allocated_freight",
+        (F.col("header_freight") - F.col("allocated_freight")).cast("decimal(38,4)").alias("freight_drift"))
+    return out.where((F.col("tax_drift") != 0) | (F.col("freight_drift") != 0))

@@ -638,3 +638,22 @@ FROM (SELECT {kcols}, ({knull}) AS nk, SUM(c) AS n, count(*) AS variants,
 
 
 KEY_CONSTRAINT_CHECK_SQL = "\nUNION ALL".join(_key_check(t) for t in SOURCE_TABLES)
+
+SUBTOTAL_MISMATCH_SQL = _q("""
+SELECT sales_order_id, any_value(h.sub_total) AS header_sub_total,
+       CAST(SUM(line_total) AS DECIMAL(38,4)) AS lines_total,
+       CAST(any_value(h.sub_total) - SUM(line_total) AS DECIMAL(38,4)) AS difference
+FROM sorder JOIN (SELECT DISTINCT sales_order_id AS oid, sub_total FROM hdr) h ON h.oid = sorder.sales_order_id
+GROUP BY sales_order_id HAVING any_value(h.sub_total) - SUM(line_total) <> 0
+""")
+
+ALLOCATION_DRIFT_SQL = _q("""
+, g AS (SELECT sales_order_id, CAST(count(*) AS BIGINT) AS lines, any_value(tax_amt) AS header_tax_amt,
+               CAST(SUM(allocated_tax_amt) AS DECIMAL(38,4)) AS allocated_tax_amt,
+               any_value(freight) AS header_freight, CAST(SUM(allocated_freight) AS DECIMAL(38,4)) AS allocated_freight
+        FROM sorder GROUP BY sales_order_id)
+SELECT sales_order_id, lines, header_tax_amt, allocated_tax_amt,
+       CAST(header_tax_amt - allocated_tax_amt AS DECIMAL(38,4)) AS tax_drift, header_freight, allocated_freight,
+       CAST(header_freight - allocated_freight AS DECIMAL(38,4)) AS freight_drift
+FROM g WHERE header_tax_amt <> allocated_tax_amt OR header_freight <> allocated_freight
+""")
