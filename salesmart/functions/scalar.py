@@ -81,11 +81,6 @@ def ratio(num: Column | str, den: Column | str, on_zero: float | None = None) ->
             .otherwise(F.try_divide(n.cast("double"), d.cast("double"))))
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a money column, widened to ``decimal(38,4)``."""
-    return F.sum(col_or_name(c)).cast(MONEY_SUM)
-
-
 def prorate(amount: Column | str, weight: Column | str, total: Column | str) -> Column:
     """``amount * weight / total`` computed exactly, rounded once to four decimals.
 

@@ -296,6 +296,12 @@ def allocation_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.allocation_drift(_pub(spark, source_dir).table(spark, "silver", "sales_order"))
 
 
+def late_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose header or a line was changed more than 30 days after the order day."""
+    pub = _pub(spark, source_dir)
+    return Q.late_corrections(pub.table(spark, "bronze", "order_header"), pub.table(spark, "bronze", "order_detail"))
+
+
 def dropped_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that never reach the fact, with the reason; written as a quarantine table."""
     pub = _pub(spark, source_dir)

@@ -7,8 +7,6 @@ grouped aggregation, rollup or window over the gold star.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -246,10 +244,6 @@ def approx_monthly_customers(star: Star, relative_sd: float = 0.01) -> DataFrame
         F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("approx_customers"))
 
 
-def as_of_day(d: dt.date) -> int:
-    return d.year * 10000 + d.month * 100 + d.day
-
-
 def time_measures(star: Star, by: list[str] | None = None, where: Column | None = None,
                   years: tuple[int, int] | None = None) -> DataFrame:
     """Monthly revenue with year-to-date, same month a year earlier, prior YTD and growth, per member of ``by``.

@@ -6,18 +6,12 @@ inspects; only the one-row results are ever brought to the Spark driver.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import sized_broadcast
 from salesmart.sources.schemas import SourceTable
 
-CALENDAR_FIRST_DAY = dt.date(2010, 1, 1)
-CALENDAR_LAST_DAY = dt.date(2030, 12, 31)
-
-
 def _any_null(cols: list[str]) -> Column:
     cond = F.lit(False)
     for c in cols:
@@ -241,3 +235,21 @@ def allocation_drift(order_lines: DataFrame) -> DataFrame:
         "header_freight", "allocated_freight",
         (F.col("header_freight") - F.col("allocated_freight")).cast("decimal(38,4)").alias("freight_drift"))
     return out.where((F.col("tax_drift") != 0) | (F.col("freight_drift") != 0))
+
+
+def late_corrections(header: DataFrame, detail: DataFrame, min_days: int = 30) -> DataFrame:
+    """Orders whose header or any line was modified more than ``min_days`` after the order day.
+
+    Such corrections change periods that reports may already have closed.
+    Lines are reduced to their latest change per order before the join.
+    """
+    h = header.groupBy("sales_order_id").agg(F.min("order_date").alias("order_date"),
+                                             F.max("modified_date").alias("__header_changed"))
+    lines = detail.groupBy(F.col("sales_order_id").alias("__order")).agg(
+        F.max("modified_date").alias("__lines_changed"))
+    j = h.join(lines, F.col("sales_order_id") == F.col("__order"), "left")
+    last = F.greatest("__header_changed", F.coalesce("__lines_changed", "__header_changed"))
+    out = j.select("sales_order_id", "order_date", last.alias("last_modified"))
+    out = out.withColumn("days_after_order",
+                         F.datediff(F.to_date("last_modified"), F.to_date("order_date")).cast("int"))
+    return out.where(F.col("days_after_order") > min_days)

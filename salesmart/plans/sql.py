@@ -657,3 +657,14 @@ SELECT sales_order_id, lines, header_tax_amt, allocated_tax_amt,
        CAST(header_freight - allocated_freight AS DECIMAL(38,4)) AS freight_drift
 FROM g WHERE header_tax_amt <> allocated_tax_amt OR header_freight <> allocated_freight
 """)
+
+LATE_CORRECTIONS_SQL = """
+WITH h AS (SELECT sales_order_id, min(order_date) AS order_date, max(modified_date) AS hm FROM order_header
+           GROUP BY 1),
+l AS (SELECT sales_order_id, max(modified_date) AS lm FROM order_detail GROUP BY 1),
+j AS (SELECT h.sales_order_id, h.order_date, greatest(h.hm, COALESCE(l.lm, h.hm)) AS last_modified
+      FROM h LEFT JOIN l ON l.sales_order_id = h.sales_order_id)
+SELECT sales_order_id, order_date, last_modified,
+       CAST(date_diff('day', CAST(order_date AS DATE), CAST(last_modified AS DATE)) AS INTEGER) AS days_after_order
+FROM j WHERE date_diff('day', CAST(order_date AS DATE), CAST(last_modified AS DATE)) > 30
+"""
