@@ -97,18 +97,22 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed sales territories with audit columns (silver)."""
     return _pub(spark, source_dir).table(spark, "silver", "territory").select(*SILVER_COLUMNS["territory"])
 
 
 def silver_sales_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed sales reps with audit columns (silver)."""
     return _pub(spark, source_dir).table(spark, "silver", "sales_person").select(*SILVER_COLUMNS["sales_person"])
 
 
 def silver_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products flattened with subcategory and category (silver)."""
     return _pub(spark, source_dir).table(spark, "silver", "product").select(*SILVER_COLUMNS["product"])
 
 
 def silver_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines joined to their headers with header tax and freight spread pro rata (silver)."""
     return _pub(spark, source_dir).table(spark, "silver", "sales_order").select(*SILVER_COLUMNS["sales_order"])
 
 
@@ -122,6 +126,7 @@ def stage_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 customer history: one row per version, replayed from the nightly extracts (silver)."""
     return _pub(spark, source_dir).table(spark, "silver", "customer").select(*SILVER_COLUMNS["customer"])
 
 
@@ -154,22 +159,27 @@ def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def dim_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Territory dimension with country names and an unknown member."""
     return _gold(spark, source_dir, "dim_territory")
 
 
 def dim_sales_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rep dimension with hire date, territory name and an unknown member."""
     return _gold(spark, source_dir, "dim_sales_person")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension built from the current silver products."""
     return _gold(spark, source_dir, "dim_product")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: one row per customer history version."""
     return _gold(spark, source_dir, "dim_customer")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: one row per order line with point-in-time customer and four other dimension keys."""
     return _gold(spark, source_dir, "fact_sales")
 
 
@@ -264,6 +274,7 @@ def key_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def volume_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver line volume against landed volume, flagged PASS or INVESTIGATE without failing the load."""
     pub = _pub(spark, source_dir)
     return Q.volume_check(pub.table(spark, "bronze", "order_detail"), pub.table(spark, "bronze", "customer_snapshot"),
                           pub.table(spark, "silver", "sales_order"))
@@ -276,10 +287,12 @@ def _integrity(pub: Published, spark: SparkSession) -> DataFrame:
 
 
 def referential_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose keys miss any of the five dimensions."""
     return _integrity(_pub(spark, source_dir), spark)
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line counts from source through bronze and silver to the fact, one row per check."""
     pub = _pub(spark, source_dir)
     return Q.reconcile_counts(read_source(spark, source_dir, "order_detail"), pub.table(spark, "bronze", "order_detail"),
                               pub.table(spark, "silver", "sales_order"), pub.table(spark, "gold", "fact_sales"),
