@@ -21,7 +21,6 @@ The current table is, per order, the rows of the latest batch that emitted it.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,30 +43,38 @@ def _event_stream(spark: SparkSession, path: str, schema, kind: str, max_files:
                      F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("payload"))
 
 
-def merge_order(key, batches, state):
-    """Merge new header and line rows of one order into its state; emit the whole order once it has a header.
+def order_merger():
+    """The per-order state function, built as a closure so it is shipped by value to Python workers.
 
-    Rows are kept as their JSON text, so exact repeats collapse. Should two
-    different headers arrive for one order, the larger text is kept, which
-    does not depend on arrival order.
+    It merges new header and line rows of one order into its state and emits
+    the whole order once it has a header. Rows are kept as their JSON text,
+    so exact repeats collapse. Should two different headers arrive for one
+    order, the larger text is kept, which does not depend on arrival order.
+    The function imports what it needs itself: executors do not need this
+    package installed.
     """
-    import pandas as pd
-
-    header, lines = None, set()
-    if state.exists:
-        header, stored = state.get
-        lines = set(json.loads(stored))
-    for pdf in batches:
-        for kind, payload in zip(pdf["kind"], pdf["payload"]):
-            if kind == "header":
-                header = payload if header is None else max(header, payload)
-            else:
-                lines.add(payload)
-    ordered = sorted(lines)
-    state.update((header, json.dumps(ordered)))
-    if header is not None and ordered:
-        yield pd.DataFrame({"sales_order_id": [key[0]] * len(ordered), "header": [header] * len(ordered),
-                            "line": ordered})
+    def merge_order(key, batches, state):
+        import json
+
+        import pandas as pd
+
+        header, lines = None, set()
+        if state.exists:
+            header, stored = state.get
+            lines = set(json.loads(stored))
+        for pdf in batches:
+            for kind, payload in zip(pdf["kind"], pdf["payload"]):
+                if kind == "header":
+                    header = payload if header is None else max(header, payload)
+                else:
+                    lines.add(payload)
+        ordered = sorted(lines)
+        state.update((header, json.dumps(ordered)))
+        if header is not None and ordered:
+            yield pd.DataFrame({"sales_order_id": [key[0]] * len(ordered), "header": [header] * len(ordered),
+                                "line": ordered})
+
+    return merge_order
 
 
 def allocate_emitted(emitted: DataFrame, load_time: dt.datetime, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
@@ -89,7 +96,7 @@ def start_ingest(spark: SparkSession, header_path: str, detail_path: str, root:
     events = (_event_stream(spark, header_path, ORDER_HEADER.schema, "header", max_files)
               .unionByName(_event_stream(spark, detail_path, ORDER_DETAIL.schema, "detail", max_files)))
     merged = events.groupBy("sales_order_id").applyInPandasWithState(
-        merge_order, EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        order_merger(), EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     writer = (merged.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: write_batch(df, bid, root))
               .option("checkpointLocation", f"{root}/checkpoint"))
