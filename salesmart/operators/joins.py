@@ -15,19 +15,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast to every executor.
+# Largest side ever broadcast to every executor: a row-count bound and an estimated-size bound.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Conservative per-value widths, in bytes, for estimating a broadcast side from its schema.
+_WIDTH = {"string": 48, "binary": 64, "decimal": 16, "timestamp": 8, "timestamp_ntz": 8, "date": 4,
+          "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8}
 
-def sized_broadcast(df: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its known row count is at most ``max_rows``.
 
-    ``rows`` is a count recorded when the table was written. Without one, no
-    hint is given and Catalyst decides from the scan's size statistics
-    (``spark.sql.autoBroadcastJoinThreshold``), falling back to a shuffled
-    join for large sides; no extra job is run to count.
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row of ``df`` from its column types (strings counted generously)."""
+    total = 16
+    for f in df.schema.fields:
+        name = f.dataType.simpleString()
+        total += _WIDTH.get(name.split("(")[0], 32)
+    return total
+
+
+def sized_broadcast(df: DataFrame, rows: int | None = None, max_rows: int | None = None,
+                    max_bytes: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its known row count and estimated size are both under the bounds.
+
+    ``rows`` is a count recorded when the table was written; the size is that
+    count times the estimated width of the projected columns. Without a
+    count, no hint is given and Catalyst decides from the scan's size
+    statistics (``spark.sql.autoBroadcastJoinThreshold``), falling back to a
+    shuffled join for large sides; no extra job is run to count.
     """
-    if rows is not None and rows <= max_rows:
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    max_bytes = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    if rows is not None and rows <= max_rows and rows * row_width(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -180,6 +180,7 @@ def running_revenue_ytd(star: Star, year: int = 2024) -> DataFrame:
     f = fact_lines(star, "calendar_month", days=(year * 10000 + 101, year * 10000 + 1231))
     monthly = f.groupBy("calendar_month").agg(rev().alias("__rev"))
     spine = star.fact.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("calendar_month"))
+    # at most twelve monthly rows
     m = spine.join(F.broadcast(monthly), "calendar_month", "left").select(
         "calendar_month", F.coalesce("__rev", F.lit(0).cast(MONEY_SUM)).alias("revenue"))
     ytd = F.sum("revenue").over(Window.orderBy("calendar_month").rowsBetween(Window.unboundedPreceding, 0))
@@ -204,6 +205,7 @@ def region_row_filter(star: Star, grants: DataFrame, user: str) -> DataFrame:
     """
     g = grants.where(F.col("user") == user).select(F.col("region_group").alias("__granted")).distinct()
     f = fact_lines(star, "region_group", measures=("sales_order_detail_id", "line_total"))
+    # the region groups granted to one user: at most the number of region groups
     return f.join(F.broadcast(g), F.col("region_group") == F.col("__granted"), "left_semi").select(
         "sales_order_detail_id", "region_group", "line_total")
 
