@@ -62,6 +62,7 @@ def test_prorate_matches_python_decimal(spark):
 
 def test_attribute_hash_is_sha256_of_pipe_text(spark):
     import hashlib
+    # names and account number are made up for the test
     df = spark.createDataFrame([(7, "AC1", None, "Ann", "Lee ", 2, "QV")],
                                "id bigint, acct string, terr bigint, f string, l string, p int, c string")
     got = df.select(attribute_hash("id", "acct", "terr", "f", "l", "p", "c")).first()[0]
@@ -118,6 +119,7 @@ def _versions(df):
 
 
 def test_history_change_close_and_open(spark):
+    # customers and names are made up for the test
     d1, d2 = dt.date(2014, 3, 1), dt.date(2014, 3, 10)
     h1 = apply_extracts(None, _extract(spark, [(1, d1, "Ann", "a"), (2, d1, "Bob", "b")]))
     assert _versions(h1) == [(1, "Ann", dt.date(2000, 1, 1), dt.date(9999, 12, 31), True),
