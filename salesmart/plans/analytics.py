@@ -203,6 +203,7 @@ def quota_attainment(star: Star) -> DataFrame:
 def category_contribution(star: Star) -> DataFrame:
     """Category revenue and its share of total revenue."""
     g = fact_lines(star, "category_name").groupBy("category_name").agg(rev().alias("revenue"))
+    # one row per category: a single window partition stays small
     total = F.sum("revenue").over(Window.partitionBy())
     return g.select("category_name", "revenue", ratio(F.col("revenue"), total).alias("pct_of_total"))
 

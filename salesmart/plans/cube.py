@@ -183,6 +183,7 @@ def running_revenue_ytd(star: Star, year: int = 2024) -> DataFrame:
     # at most twelve monthly rows
     m = spine.join(F.broadcast(monthly), "calendar_month", "left").select(
         "calendar_month", F.coalesce("__rev", F.lit(0).cast(MONEY_SUM)).alias("revenue"))
+    # twelve rows
     ytd = F.sum("revenue").over(Window.orderBy("calendar_month").rowsBetween(Window.unboundedPreceding, 0))
     return m.select("calendar_month", "revenue", ytd.cast(MONEY_SUM).alias("ytd_revenue"))
 
@@ -213,6 +214,7 @@ def region_row_filter(star: Star, grants: DataFrame, user: str) -> DataFrame:
 def top_product_flag(star: Star, top: int = 10) -> DataFrame:
     """Product names ranked by revenue (ties share a rank) and flagged 'Top 10' or 'Other'."""
     g = fact_lines(star, "product_name").groupBy("product_name").agg(rev().alias("revenue"))
+    # one row per product name of the product reference table
     r = F.rank().over(Window.orderBy(F.col("revenue").desc()))
     ranked = g.withColumn("revenue_rank", r.cast("int"))
     return ranked.withColumn("flag", F.when(F.col("revenue_rank") <= top, "Top 10").otherwise("Other"))

@@ -196,6 +196,7 @@ def history_changes(staged: DataFrame) -> DataFrame:
         F.count_if(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("attribute_hash"))).cast("long")
         .alias("changed_customers"),
         F.count_if(F.col("__prev") == F.col("attribute_hash")).cast("long").alias("unchanged_customers"))
+    # one row per extract night
     seen = F.sum("new_customers").over(Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0))
     return per_night.select(
         "snapshot_date", "customers_present", "new_customers", "changed_customers", "unchanged_customers",

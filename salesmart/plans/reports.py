@@ -97,6 +97,7 @@ def category_waterfall(star: Star, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     last = as_of.year * 10000 + as_of.month * 100 + as_of.day
     g = fact_lines(star, "category_name", days=(first, last)).groupBy("category_name").agg(
         rev().alias("ytd_revenue"))
+    # one row per category: a single window partition stays small
     order = Window.orderBy(F.col("ytd_revenue").desc(), F.col("category_name").asc_nulls_last())
     g = g.withColumn("step", F.row_number().over(order).cast("int"))
     running = F.sum("ytd_revenue").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
