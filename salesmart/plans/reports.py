@@ -106,11 +106,15 @@ def category_waterfall(star: Star, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
 
 def revenue_leaders(star: Star, territories: int = 10, products: int = 20) -> DataFrame:
     """The top territory names and top product names by revenue, each list ranked from 1."""
-    t = fact_lines(star, "territory_name").groupBy(F.col("territory_name").alias("name")).agg(
-        rev().alias("revenue")).select(F.lit("territory").alias("kind"), "name", "revenue")
-    p = fact_lines(star, "product_name").groupBy(F.col("product_name").alias("name")).agg(
-        rev().alias("revenue")).select(F.lit("product").alias("kind"), "name", "revenue")
-    both = t.unionByName(p)
+    f = fact_lines(star, "territory_name", "product_name")
+    g = f.groupingSets([["territory_name"], ["product_name"]], "territory_name", "product_name").agg(
+        rev().alias("revenue"), F.grouping_id().alias("__gid"))
+    # grouping_id bits, high to low: territory_name, product_name; one scan feeds both lists
+    by_territory = F.col("__gid") == 0b01
+    both = g.select(F.when(by_territory, "territory").otherwise("product").alias("kind"),
+                    F.when(by_territory, F.col("territory_name")).otherwise(F.col("product_name")).alias("name"),
+                    "revenue")
+    # one row per territory or product name: the two window partitions stay small
     pos = F.row_number().over(Window.partitionBy("kind").orderBy(F.col("revenue").desc(),
                                                                    F.col("name").asc_nulls_first()))
     ranked = both.withColumn("position", pos.cast("int"))
