@@ -260,6 +260,14 @@ def summary_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def yearly_summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue, cost, margin, units and lines read from the stored year-by-category summary."""
+    pub = _pub(spark, source_dir)
+    path = _export_path(pub, "summary_year_category")
+    write_table(C.summary_year_category(pub.star(spark)), path)
+    return C.roll_up_summary(read_table(spark, path), ["calendar_year"])
+
+
 # Data quality
 
 def _landed(pub: Published, spark: SparkSession, name: str) -> DataFrame:

@@ -292,3 +292,16 @@ def sales_quota_total(star: Star, by: list[str] | None = None) -> DataFrame:
     """Sum of rep quotas per rep attribute group, counted once per rep and never per fact row."""
     reps = star.dim_sales_person.where(F.col("business_entity_id") != -1)
     return reps.groupBy(*(by or [])).agg(F.sum("sales_quota").cast(MONEY_SUM).alias("sales_quota_total"))
+
+
+def roll_up_summary(summary: DataFrame, by: list[str]) -> DataFrame:
+    """Additive measures of the stored year-by-category summary, re-aggregated to coarser ``by`` columns.
+
+    Reading the summary instead of the fact touches one row per year and
+    category. Distinct counts (``order_count``) are not additive across
+    cells and are left out; they need the fact.
+    """
+    return summary.groupBy(*by).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("total_cost").cast(MONEY_SUM).alias("total_cost"),
+        F.sum("gross_margin").cast(MONEY_SUM).alias("gross_margin"),
+        F.sum("units_sold").cast("long").alias("units_sold"), F.sum("line_count").cast("long").alias("line_count"))

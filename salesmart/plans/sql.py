@@ -668,3 +668,11 @@ SELECT sales_order_id, order_date, last_modified,
        CAST(date_diff('day', CAST(order_date AS DATE), CAST(last_modified AS DATE)) AS INTEGER) AS days_after_order
 FROM j WHERE date_diff('day', CAST(order_date AS DATE), CAST(last_modified AS DATE)) > 30
 """
+
+YEARLY_SUMMARY_ROLLUP_SQL = _q("""
+SELECT calendar_year, CAST(SUM(line_total) AS DECIMAL(38,4)) AS revenue,
+       CAST(SUM(standard_cost * order_quantity) AS DECIMAL(38,4)) AS total_cost,
+       CAST(SUM(gross_margin) AS DECIMAL(38,4)) AS gross_margin, CAST(SUM(order_quantity) AS BIGINT) AS units_sold,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM fl GROUP BY 1
+""")
