@@ -80,10 +80,12 @@ SALES_ORDER_COLUMNS = [
 def order_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Distinct lines joined to their distinct header, with tax and freight allocated.
 
-    Exact repeats count once; lines without a header are dropped. Both sides
-    are shuffled by order ID once: the join and the per-order window share
-    that partitioning. An order's lines are bounded in number, so the window
-    never holds a hot group.
+    Exact repeats count once; lines without a header are dropped. Repeats are
+    collapsed by an aggregation that combines them map-side before its
+    shuffle, so even a huge group of identical rows never reaches one task
+    whole. Both sides are then shuffled by order ID once: the join and the
+    per-order window share that partitioning. An order's lines are bounded in
+    number, so the window never holds a hot group.
     """
     h = header.distinct().select(
         F.col("sales_order_id").alias("__order_id"), "order_date", "due_date", "ship_date", "status",
