@@ -291,7 +291,7 @@ def volume_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def _integrity(pub: Published, spark: SparkSession) -> DataFrame:
     s = pub.star(spark)
     return Q.referential_integrity(s.fact, s.dim_date, s.dim_customer, s.dim_product, s.dim_territory,
-                                   s.dim_sales_person)
+                                   s.dim_sales_person, pub.rows)
 
 
 def referential_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -190,7 +190,7 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
         ("dim_customer", d["dim_customer"], ["customer_key"]),
     ])
     violations = quality.referential_integrity(written, d["dim_date"], d["dim_customer"], d["dim_product"],
-                                               d["dim_territory"], d["dim_sales_person"]).first()[0]
+                                               d["dim_territory"], d["dim_sales_person"], rows).first()[0]
     return {"tables": tables, "rows": rows, "ri_violations": int(violations)}
 
 

@@ -97,27 +97,36 @@ def volume_check(bronze_lines: DataFrame, bronze_customers: DataFrame, silver_li
 
 
 def referential_integrity(fact: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame,
-                          territories: DataFrame, reps: DataFrame) -> DataFrame:
-    """One row: fact rows whose keys miss any of the five dimensions (a row counts once)."""
-    def present(dim: DataFrame, dim_key: str, flag: str, small: bool, cond: Column | None = None) -> DataFrame:
+                          territories: DataFrame, reps: DataFrame, rows: dict[str, int] | None = None) -> DataFrame:
+    """One row: fact rows whose keys miss any of the five dimensions (a row counts once).
+
+    The calendar, product, territory and rep keys are checked against
+    broadcast key sets (size-checked with the dimensions' recorded row
+    counts ``rows``), with no shuffle of the fact. Rows are then reduced to
+    counts per (customer key, other checks passed), combined map-side, so the
+    join to the customer dimension moves one row per key rather than the
+    lines of a busy customer.
+    """
+    def keys(dim: DataFrame, dim_key: str, flag: str, cond: Column | None = None) -> DataFrame:
         d = dim if cond is None else dim.where(cond)
-        d = d.select(F.col(dim_key).alias(f"__{flag}")).distinct().withColumn(flag, F.lit(True))
-        return sized_broadcast(d) if small else d
+        return d.select(F.col(dim_key).alias(f"__k_{flag}")).distinct().withColumn(flag, F.lit(True))
 
     f = fact.select("order_date_key", "customer_key", "product_key", "territory_key", "sales_person_key")
-    f = f.join(present(dates, "date_key", "__ok_date", True),
-               F.col("order_date_key") == F.col("____ok_date"), "left")
-    f = f.join(present(products, "product_key", "__ok_product", True, F.col("is_current")),
-               F.col("product_key") == F.col("____ok_product"), "left")
-    f = f.join(present(territories, "territory_key", "__ok_territory", True),
-               F.col("territory_key") == F.col("____ok_territory"), "left")
-    f = f.join(present(reps, "sales_person_key", "__ok_rep", True),
-               F.col("sales_person_key") == F.col("____ok_rep"), "left")
-    f = f.join(present(customers, "customer_key", "__ok_customer", False),
-               F.col("customer_key") == F.col("____ok_customer"), "left")
-    ok = (F.col("__ok_date").isNotNull() & F.col("__ok_product").isNotNull() & F.col("__ok_territory").isNotNull()
-          & F.col("__ok_rep").isNotNull() & F.col("__ok_customer").isNotNull())
-    return f.agg(F.count_if(~ok).cast("long").alias("violations"))
+    rows = rows or {}
+    for dim, name, fact_key, dim_key, flag, cond in (
+            (dates, "dim_date", "order_date_key", "date_key", "__ok_date", None),
+            (products, "dim_product", "product_key", "product_key", "__ok_product", F.col("is_current")),
+            (territories, "dim_territory", "territory_key", "territory_key", "__ok_territory", None),
+            (reps, "dim_sales_person", "sales_person_key", "sales_person_key", "__ok_rep", None)):
+        k = sized_broadcast(keys(dim, dim_key, flag, cond), rows.get(name))
+        f = f.join(k, F.col(fact_key) == F.col(f"__k_{flag}"), "left")
+    others_ok = (F.col("__ok_date").isNotNull() & F.col("__ok_product").isNotNull()
+                 & F.col("__ok_territory").isNotNull() & F.col("__ok_rep").isNotNull())
+    per_key = f.groupBy("customer_key", others_ok.alias("__others_ok")).agg(F.count(F.lit(1)).alias("__n"))
+    c = keys(customers, "customer_key", "__ok_customer")
+    j = per_key.join(c, F.col("customer_key") == F.col("__k___ok_customer"), "left")
+    bad = ~(F.col("__others_ok") & F.col("__ok_customer").isNotNull())
+    return j.agg(F.coalesce(F.sum(F.when(bad, F.col("__n"))), F.lit(0)).cast("long").alias("violations"))
 
 
 def reconcile_counts(source_lines: DataFrame, bronze_lines: DataFrame, silver_lines: DataFrame, fact: DataFrame,

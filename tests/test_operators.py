@@ -187,3 +187,18 @@ def test_rollup_levels_tell_subtotals_from_null_members(spark):
     got = sorted((x["level"], x["a"] or "", x["b"] or "", x["v"], x["orders"]) for x in r.collect())
     assert got == sorted([(0, "", "", 18, 3), (1, "A", "", 17, 3), (1, "B", "", 1, 1), (2, "A", "x", 12, 2),
                           (2, "A", "", 5, 1), (2, "B", "y", 1, 1)])
+
+
+def test_referential_integrity_counts_each_bad_row_once(spark):
+    from salesmart.plans.quality import referential_integrity
+    fact = spark.createDataFrame(
+        [(20240101, 1, 1, 1, 1), (20240101, 9, 1, 1, 1), (20240101, 9, 9, 1, 1), (19990101, 1, 1, 1, 1),
+         (20240101, 1, 2, 1, 1), (20240101, 1, 1, 1, 1)],
+        "order_date_key int, customer_key int, product_key int, territory_key int, sales_person_key int")
+    dates = spark.createDataFrame([(20240101,)], "date_key int")
+    customers = spark.createDataFrame([(1,)], "customer_key int")
+    products = spark.createDataFrame([(1, True), (2, False)], "product_key int, is_current boolean")
+    territories = spark.createDataFrame([(1,)], "territory_key int")
+    reps = spark.createDataFrame([(1,)], "sales_person_key int")
+    # unknown customer, unknown customer and product, date outside the calendar, product not current
+    assert referential_integrity(fact, dates, customers, products, territories, reps).first()[0] == 4
