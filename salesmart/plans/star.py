@@ -74,6 +74,13 @@ def _app_id(spark: SparkSession) -> str:
         return str(id(spark))
 
 
+def _normal(source_dir):
+    """A local folder as an absolute path; URLs and JDBC sources as they are."""
+    if isinstance(source_dir, str) and "://" not in source_dir:
+        return os.path.abspath(source_dir)
+    return source_dir
+
+
 def load_published(spark: SparkSession, wh: Warehouse, source_dir: str) -> Published | None:
     state = runlog.latest_successes(spark, wh)
     b, s, g = state.get("bronze"), state.get("silver"), state.get("gold")
@@ -86,8 +93,8 @@ def load_published(spark: SparkSession, wh: Warehouse, source_dir: str) -> Publi
 
 def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> Published:
     """Published warehouse of ``source_dir``; loads it once per application when needed."""
-    source_dir = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    key = (_app_id(spark), source_dir)
+    source_dir = _normal(source_dir)
+    key = (_app_id(spark), str(source_dir))
     with _LOCK:
         if not refresh and key in _OPEN:
             return _OPEN[key]
@@ -104,9 +111,9 @@ def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False)
 
 def forget(spark: SparkSession, source_dir: str) -> None:
     """Drop the cached handle so the next call re-reads the run log."""
-    source_dir = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
+    source_dir = _normal(source_dir)
     with _LOCK:
-        _OPEN.pop((_app_id(spark), source_dir), None)
+        _OPEN.pop((_app_id(spark), str(source_dir)), None)
 
 
 def open_star(spark: SparkSession, source_dir: str) -> Star:

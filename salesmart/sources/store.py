@@ -65,9 +65,10 @@ class Warehouse:
     root: str
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """The warehouse loaded from ``source_dir``, under the session's checkpoint folder."""
-        tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    def for_source(cls, spark: SparkSession, source_dir) -> "Warehouse":
+        """The warehouse loaded from ``source_dir`` (a folder or a JDBC source), under the checkpoint folder."""
+        name = source_dir.url if hasattr(source_dir, "url") else source_dir.rstrip("/")
+        tag = hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
         return cls(f"{checkpoint_root(spark)}/salesmart/{tag}")
 
     def table_path(self, layer: str, batch_id: str, table: str) -> str:

@@ -202,3 +202,14 @@ def test_referential_integrity_counts_each_bad_row_once(spark):
     reps = spark.createDataFrame([(1,)], "sales_person_key int")
     # unknown customer, unknown customer and product, date outside the calendar, product not current
     assert referential_integrity(fact, dates, customers, products, territories, reps).first()[0] == 4
+
+
+def test_jdbc_source_selects_declared_columns_and_splits_large_tables():
+    from salesmart.sources.reader import JdbcSource
+    from salesmart.sources.schemas import COUNTRY_REGION
+    # connection details are made up for the test; nothing connects
+    src = JdbcSource("jdbc:sqlserver://db.example:1433;databaseName=sales", {"user": "loader"},
+                     {"order_detail": ("sales_order_detail_id", 1, 10_000_000, 64)})
+    assert src.table_query(COUNTRY_REGION) == (
+        '(SELECT "country_region_code", "name", "modified_date" FROM country_region) src')
+    assert src.partition_columns["order_detail"][3] == 64
