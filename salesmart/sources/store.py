@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Optional session setting: a warehouse folder shared by every application (the nightly load and the
+# reporting jobs). Without it, each application keeps its warehouse under its own checkpoint folder.
+WAREHOUSE_SETTING = "spark.salesmart.warehouse"
+
+
 class StorageNotConfigured(RuntimeError):
     """The session names no shared checkpoint folder."""
 
@@ -69,6 +74,9 @@ class Warehouse:
         """The warehouse loaded from ``source_dir`` (a folder or a JDBC source), under the checkpoint folder."""
         name = source_dir.url if hasattr(source_dir, "url") else source_dir.rstrip("/")
         tag = hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
+        shared = spark.conf.get(WAREHOUSE_SETTING, None)
+        if shared:
+            return cls(f"{shared.rstrip('/')}/{tag}")
         return cls(f"{checkpoint_root(spark)}/salesmart/{tag}")
 
     def table_path(self, layer: str, batch_id: str, table: str) -> str:

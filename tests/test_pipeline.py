@@ -112,3 +112,20 @@ def test_missing_column_is_refused_before_writing(spark, fresh):
     spark.read.parquet(path).drop("name").write.parquet(os.path.join(narrow, "country_region.parquet"))
     with pytest.raises(SourceError):
         read_source(spark, narrow, "country_region")
+
+
+def test_shared_warehouse_is_seen_by_a_later_reader(spark, odd_dir):
+    from salesmart.plans.star import forget, open_warehouse
+    from salesmart.sources.store import WAREHOUSE_SETTING
+    shared = tempfile.mkdtemp(prefix="salesmart-shared-")
+    spark.conf.set(WAREHOUSE_SETTING, shared)
+    try:
+        wh = Warehouse.for_source(spark, odd_dir)
+        assert wh.root.startswith(shared)
+        first = open_warehouse(spark, odd_dir)
+        forget(spark, odd_dir)
+        again = open_warehouse(spark, odd_dir)
+        assert again.gold == first.gold
+    finally:
+        spark.conf.unset(WAREHOUSE_SETTING)
+        forget(spark, odd_dir)
