@@ -1 +1 @@
-"""Sales warehouse and analytics on Spark."""
+"""salesmart: a sales warehouse (bronze, silver, gold) and its analytics as PySpark DataFrame jobs."""

@@ -1 +1 @@
-"""Sales warehouse and analytics on Spark."""
+"""Scalar column expressions and the named sales measures."""

@@ -1 +1 @@
-"""Sales warehouse and analytics on Spark."""
+"""Reusable star-schema operators: ranking, type 2 history, joins and rollups."""

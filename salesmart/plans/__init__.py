@@ -1 +1 @@
-"""Sales warehouse and analytics on Spark."""
+"""Warehouse stages, the pipeline runner and run log, quality checks, analytics, cube and reports."""

@@ -1 +1 @@
-"""Sales warehouse and analytics on Spark."""
+"""Source table schemas, reading with a column check, and batch storage of the warehouse layers."""

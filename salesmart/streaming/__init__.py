@@ -1 +1 @@
-"""Sales warehouse and analytics on Spark."""
+"""Incremental and streaming maintenance of the silver order lines."""
