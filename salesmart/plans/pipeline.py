@@ -174,9 +174,9 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
     fact = gold.fact_sales(s["sales_order"], d["dim_date"], d["dim_customer"], d["dim_product"],
                            d["dim_territory"], d["dim_sales_person"], dim_rows={**known, **rows})
     # range-partitioned on the day (line ID breaks ties, so a busy day still splits): each task writes
-    # one year folder, and every file covers a narrow day range that date filters can skip by
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    fact = (fact.repartitionByRange(parts, "order_date_key", "sales_order_detail_id")
+    # one year folder, and every file covers a narrow day range that date filters can skip by; no
+    # partition count is fixed, so adaptive execution can merge small neighbouring ranges
+    fact = (fact.repartitionByRange("order_date_key", "sales_order_detail_id")
             .withColumn(FACT_PARTITION, (F.col("order_date_key") / 10000).cast("int")))
     fpath, frows = _write_all(wh, "gold", batch_id, {"fact_sales": fact}, {"fact_sales": [FACT_PARTITION]})
     tables.update(fpath)
