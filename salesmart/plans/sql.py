@@ -2,7 +2,7 @@
 
 Each constant is a DuckDB query over the source tables registered as views
 under their own names. ``WAREHOUSE`` rebuilds the warehouse as a chain of
-CTEs the way the contracts of the tables define it (distinct rows, exact
+CTEs following the same table definitions as the Spark jobs (distinct rows, exact
 allocation rounded once, customer history replayed extract by extract,
 point-in-time customer keys, surrogate keys in natural-key order); each query
 appends its SELECT. Ratios are computed as double divisions of exact decimal
