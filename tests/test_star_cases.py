@@ -82,3 +82,16 @@ def test_shares_sum_to_one(spark, share):
                    products=[(1, "P1", "A", "S"), (2, "P2", "B", "S")])
     col = "pct_of_total" if share == "category_contribution" else "share_of_group"
     assert abs(getattr(analytics if share.startswith("cat") else cube, share)(star).agg(F.sum(col)).first()[0] - 1) < 1e-12
+
+
+def test_calendar_days_weekdays_and_iso_weeks(spark):
+    from salesmart.plans.gold import calendar
+    cal = calendar(spark)
+    assert cal.count() == 7670
+    r = cal.where(F.col("date_key") == 20100103).first()
+    assert (r["day_name"], r["day_of_week"], r["week_of_year"], r["is_weekend"], r["month_name"]) == (
+        "Sunday", 7, 53, True, "January")
+    # a rerun over a wider range adds only the missing days
+    wider = calendar(spark, 2009, 2030, existing=cal)
+    assert wider.count() == 7670 + 365
+    assert wider.select("date_key").distinct().count() == wider.count()
