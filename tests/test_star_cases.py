@@ -95,3 +95,28 @@ def test_calendar_days_weekdays_and_iso_weeks(spark):
     wider = calendar(spark, 2009, 2030, existing=cal)
     assert wider.count() == 7670 + 365
     assert wider.select("date_key").distinct().count() == wider.count()
+
+
+def test_stage_store_customer_without_person(spark):
+    import hashlib
+
+    from salesmart.plans.silver import stage_customers
+    night = dt.date(2025, 1, 1)
+    # customers, people, territories and countries are made up for the test
+    customers = spark.createDataFrame(
+        [(night, 1, 11, None, 5, "AC1"), (night, 2, None, 77, 5, "AC2"), (night, 2, None, 77, 5, "AC2")],
+        "snapshot_date date, customer_id bigint, person_id bigint, store_id bigint, territory_id bigint, "
+        "account_number string")
+    persons = spark.createDataFrame([(11, night, "IN", None, "Ann", None, "Lee", None, 2)],
+                                    "business_entity_id bigint, snapshot_date date, person_type string, title string, "
+                                    "first_name string, middle_name string, last_name string, suffix string, "
+                                    "email_promotion int")
+    territories = spark.createDataFrame([(5, "QV")], "territory_id bigint, country_region_code string")
+    countries = spark.createDataFrame([("QV", "Zalen")], "country_region_code string, name string")
+    rows = {r["customer_id"]: r for r in stage_customers(customers, persons, territories, countries).collect()}
+    assert len(rows) == 2
+    store = rows[2]
+    assert (store["first_name"], store["last_name"], store["email_promotion"], store["person_type"]) == ("", "", 0, None)
+    assert (store["country_region_code"], store["country_name"]) == ("QV", "Zalen")
+    assert store["attribute_hash"] == hashlib.sha256("2|AC2|5|||0|QV".encode("utf-8")).hexdigest()
+    assert rows[1]["attribute_hash"] == hashlib.sha256("1|AC1|5|Ann|Lee|2|QV".encode("utf-8")).hexdigest()
