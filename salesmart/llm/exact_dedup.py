@@ -95,8 +95,10 @@ def _compare_bytes(docs: DataFrame, found: DataFrame, tables: SharedTables) -> D
                         .select("doc_id", without_spaces(F.col("text")).alias("plain")).distinct())
     kept = texts.select(F.col("doc_id").alias("keep_id"), F.col("plain").alias("kept_plain"))
     same = F.max(F.col("plain") == F.col("kept_plain"))
+    # grouped by a pair, so that the rows of a large group needn't stay together after the join
     checked = (copies.select("doc_id", "keep_id").distinct().join(texts, "doc_id").join(kept, "keep_id")
-               .groupBy("doc_id", "keep_id").agg(same.alias("same")))
+               .groupBy(F.struct("doc_id", "keep_id").alias("pair")).agg(same.alias("same"))
+               .select("pair.doc_id", "pair.keep_id", "same"))
     copies = copies.join(checked, ["doc_id", "keep_id"], "left")
     differs = ~F.coalesce("same", F.lit(True))
     copies = copies.select("doc_id", F.when(differs, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
