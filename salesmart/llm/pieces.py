@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -10,19 +11,23 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 BLANK = "▁"  # stands for a blank in pieces
+LOWEST = float("-inf")
+NONE, SPELLED = -1, -2
+_STRETCH = re.compile(r"\n| *[^ \n]+| +")
 # Word encodings that a worker remembers at most; beyond, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 
 
 @dataclass
 class Pieces:
-    """A vocabulary: text and score of each piece, and the ids that stand for single bytes."""
+    """A vocabulary: its pieces as a tree of letters, and the ids that stand for single bytes."""
 
-    pieces: dict[str, tuple[int, float]]
+    tree: dict
     bytes_: dict[int, int]
     unknown: int
     longest: int
     penalty: float  # score of a character without a piece
+    parted: bool = False  # whether no piece goes on after a line end or from a letter into a blank
     texts: list[bytes] = field(default_factory=list)
     known: dict[str, bytes] = field(default_factory=dict)
 
@@ -47,50 +52,80 @@ def load_pieces(path: str) -> Pieces:
             pieces[piece] = (i, model.get_score(i))
             texts.append(piece.replace(BLANK, " ").encode())
     lowest = min(score for _, score in pieces.values())
-    return Pieces(pieces, single, model.unk_id(), max(map(len, pieces)), lowest - 10, texts)
+    parted = not any("\n" in piece or re.search(f"[^{BLANK}]{BLANK}", piece) for piece in pieces)
+    return Pieces(letter_tree(pieces, lowest - 10), single, model.unk_id(), max(map(len, pieces)), lowest - 10, parted, texts)
+
+
+def letter_tree(pieces: dict[str, tuple[int, float]], penalty: float) -> dict:
+    """The pieces by letter: ``{letter: [id, score, length, what may follow]}``.
+
+    Where no piece ends, the id is ``NONE``; a first letter that is no piece itself has the penalty and ``SPELLED``.
+    """
+    tree: dict = {}
+    for text, (i, score) in pieces.items():
+        follow = tree
+        for length, letter in enumerate(text, 1):
+            node = follow.setdefault(letter, [NONE, 0.0, length, {}] if length > 1 else [SPELLED, penalty, 1, {}])
+            follow = node[3]
+        node[:2] = i, score
+    return tree
 
 
-def segment(text: str, vocabulary: Pieces):
-    """Yield the ids of the best segmentation, by the sum of scores, as soon as they are certain.
+def segment(text: str, vocabulary: Pieces) -> list[int]:
+    """The ids of the best segmentation, by the sum of scores, which are settled as soon as they are certain.
 
     Only a window of positions is kept. Pieces have a longest length, so
     whatever comes later continues from one of the last positions. Once the
     best ways to all of these pass through one boundary, the ids before it are final.
     Of equal sums, the longer last piece wins. A character without a piece is spelled in bytes.
     """
-    pieces, longest = vocabulary.pieces, vocabulary.longest
-    best = {0: (0.0, 0, None)}  # position: score, start of the last piece, its id (None: bytes)
-    done, size = 0, len(text)
-
-    def path(end: int, start: int) -> list[int]:
-        ids: list[list[int]] = []
-        while end > start:
-            _, before, piece = best[end]
-            ids.append([piece] if piece is not None else _spelled(text[before:end], vocabulary))
-            end = before
-        return [i for part in reversed(ids) for i in part]
+    tree, longest = vocabulary.tree, vocabulary.longest
+    unknown = [SPELLED, vocabulary.penalty, 1, {}]
+    size, done, ids = len(text), 0, []
+    # by position from ``done``: the best sum, and the last piece on the way to it
+    room = min(size, 5 * longest) + 1
+    score, last = [0.0] + [LOWEST] * (room - 1), [unknown] * room
 
     for at in range(size):
-        score = best[at][0]
-        for end in range(at + 1, min(at + longest, size) + 1):
-            found = pieces.get(text[at:end])
-            if found is None:
-                if end > at + 1:
-                    continue
-                found = (None, vocabulary.penalty)
-            if end not in best or score + found[1] > best[end][0]:
-                best[end] = (score + found[1], at, found[0])
+        place, follow = at - done, tree
+        here = score[place]
+        for letter in text[at:at + longest]:
+            node = follow.get(letter)
+            if node is None:
+                if follow is not tree:
+                    break
+                node = unknown
+            place += 1
+            i, own, _, follow = node
+            if i != NONE and here + own > score[place]:
+                score[place], last[place] = here + own, node
         if at + 1 - done >= 4 * longest:
-            live = {end for end in best if end > at}
+            live = {place for place in range(at + 1 - done, room) if score[place] > LOWEST}
             while len(live) > 1:  # step back from the farthest until all ways meet
-                last = max(live)
-                live = live - {last} | {best[last][1]}
+                end = max(live)
+                live = live - {end} | {end - last[end][2]}
             meet = live.pop()
-            if done < meet <= at + 1:
-                yield from path(meet, done)
-                best = {end: way for end, way in best.items() if end >= meet}
-                done = meet
-    yield from path(size, done)
+            if meet:
+                ids += _way(text, done, meet, last, vocabulary)
+                score, last, done = score[meet:], last[meet:], done + meet
+            more = min(size - done, max(5 * longest, at + 1 + longest - done)) + 1 - len(score)
+            score, last = score + [LOWEST] * more, last + [unknown] * more
+            room = len(score)
+    return ids + _way(text, done, size - done, last, vocabulary)
+
+
+def _way(text: str, done: int, end: int, last: list, vocabulary: Pieces) -> list[int]:
+    """The ids on the best way to a position."""
+    ids = []
+    while end:
+        i, _, length, _ = last[end]
+        if i == SPELLED:
+            ids += reversed(_spelled(text[done + end - 1], vocabulary))
+        else:
+            ids.append(i)
+        end -= length
+    ids.reverse()
+    return ids
 
 
 def _spelled(text: str, vocabulary: Pieces) -> list[int]:
@@ -100,41 +135,32 @@ def _spelled(text: str, vocabulary: Pieces) -> list[int]:
 def encode_text(text: str, vocabulary: Pieces) -> np.ndarray:
     """Piece ids of a text, which gets a leading blank as the vocabulary expects.
 
-    No piece goes on after a line end or from a letter into a blank, so all
-    ways meet there: such stretches are encoded once and remembered. A
+    Where no piece goes on after a line end or from a letter into a blank, all
+    ways meet there, so such stretches are encoded once and remembered. A
     character that looks like the mark for blanks is spelled in bytes.
     """
     known = vocabulary.known
     if len(known) > REMEMBERED:
         known.clear()
     out = []
-    for word in stretches(" " + text, vocabulary):
+    for word in _STRETCH.findall(" " + text) if vocabulary.parted else (" " + text,):
         ids = known.get(word)
         if ids is None:
-            ids = b"".join(np.array(list(segment(part.replace(" ", BLANK), vocabulary)) if part != BLANK
-                                    else _spelled(part, vocabulary), np.int32).tobytes()
-                           for part in re.split(f"({BLANK})", word) if part)
+            ids = []
+            for part in re.split(f"({BLANK})", word) if BLANK in word else (word,):
+                ids += (_spelled(part, vocabulary) if part == BLANK
+                        else segment(part.replace(" ", BLANK), vocabulary))
+            ids = array("i", ids).tobytes()
             if len(word) <= 64:
                 known[word] = ids
         out.append(ids)
     return np.frombuffer(b"".join(out), np.int32)
 
 
-_STRETCH = re.compile(r"\n| *[^ \n]+| +")
-
-
-def stretches(text: str, vocabulary: Pieces) -> list[str]:
-    """Parts of a text that no piece of the vocabulary spans; the whole text if there are none."""
-    if "parts" not in vocabulary.__dict__:
-        vocabulary.__dict__["parts"] = not any(
-            "\n" in piece or re.search(f"[^{BLANK}]{BLANK}", piece) for piece in vocabulary.pieces)
-    return _STRETCH.findall(text) if vocabulary.__dict__["parts"] else [text]
-
-
 def decode_ids(ids: np.ndarray, vocabulary: Pieces) -> str:
     """The text of piece ids, without the leading blank."""
     texts = vocabulary.texts
-    return b"".join([texts[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+    return b"".join(map(texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
 def encoder(vocabulary: Pieces):
@@ -157,12 +183,13 @@ def decoder(vocabulary: Pieces):
     return decode
 
 
-def restores(vocabulary: Pieces):
-    """A function of a text and its ids: whether decoding the ids gives the text back."""
+def checked_encoder(vocabulary: Pieces):
+    """A function of a text column that gives ``struct(ids, restored)``: its piece ids, and whether they give it back."""
 
-    @F.pandas_udf("boolean")
-    def equal(texts: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([text is None or decode_ids(np.asarray(row), vocabulary) == text
-                          for text, row in zip(texts, ids)], dtype=bool)
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        ids = [None if text is None else encode_text(text, vocabulary) for text in texts]
+        same = [row is None or decode_ids(row, vocabulary) == text for text, row in zip(texts, ids)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
 
-    return equal
+    return encode

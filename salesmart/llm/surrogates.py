@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -119,39 +118,36 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     return tables.finish(done)
 
 
-def _spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = []
-        for doc_id, text_key, text in zip(frame["doc_id"], frame["text_key"], frame["text"]):
-            before = 0
-            for start, end, kind, entity in find_entities(text):
-                rows.append((doc_id, text_key, before, start, end, kind, entity))
-                before = end
-        if rows:
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "before", "start", "end", "kind", "entity"])
+def entities_of(texts: pd.Series) -> pd.Series:
+    """The entities of each text, with the end of the one before; null for a text without any."""
+    out = []
+    for text in texts:
+        found = find_entities(text) if text else []
+        before = [0, *(end for _, end, _, _ in found)]
+        out.append([dict(before=b, start=start, end=end, kind=kind, entity=entity)
+                    for b, (start, end, kind, entity) in zip(before, found)] or None)
+    return pd.Series(out, dtype=object)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs(doc_id, text)`` with personal data replaced, and the number of ``entities`` in each text.
 
     An entity has one surrogate in all documents, and two entities never share
-    one. Returns one row per input row: ``doc_id, text, entities``. Null texts
-    stay null; texts without personal data stay as they are. Rows without a
-    doc_id are treated like any other.
+    one. Texts are written once beside their entities; only those with any
+    are shuffled. Returns one row per input row: ``doc_id, text, entities``. Null texts
+    stay null; texts without personal data stay as they are.
     """
     tables = SharedTables(docs.sparkSession)
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    spans = tables.keep(texts.where("text is not null").mapInPandas(
-        _spans, "doc_id long, text_key long, before int, start int, end int, kind string, entity string"))
+    found = F.pandas_udf(entities_of, "array<struct<before:int,start:int,end:int,kind:string,entity:string>>")
+    texts = tables.keep(docs.select("doc_id", "text", found("text").alias("found"))
+                        .withColumn("row", F.monotonically_increasing_id()))
+    spans = texts.select("row", F.explode("found").alias("span")).select("row", "span.*")
     named = assign_surrogates(spans.select("kind", "entity"), key)
-    place = F.struct("start", "end", "before", "surrogate")
-    spans = tables.keep(spans.join(named, ["kind", "entity"])
-                        .groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"))
-                        .agg(F.array_sort(F.collect_set(place)).alias("spans")))
+    spans = tables.keep(spans.join(named, ["kind", "entity"]).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", "before", "surrogate"))).alias("spans")))
     parts = F.transform("spans", lambda s: F.concat(
         F.substring(F.col("text"), s["before"] + 1, s["start"] - s["before"]), s["surrogate"]))
     tail = F.substring(F.col("text"), F.element_at("spans", -1)["end"] + 1, F.length("text"))
-    found = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")
-    return found.select("doc_id", F.when(F.col("spans").isNull(), F.col("text"))
-                        .otherwise(F.concat(F.array_join(parts, ""), tail)).alias("text"),
-                        F.coalesce(F.size("spans"), F.lit(0)).alias("entities"))
+    changed = texts.where("found is not null").join(spans, "row").select(
+        "doc_id", F.concat(F.array_join(parts, ""), tail).alias("text"), F.size("spans").alias("entities"))
+    return texts.where("found is null").select("doc_id", "text", F.lit(0).alias("entities")).union(changed)

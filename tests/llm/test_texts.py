@@ -83,14 +83,14 @@ def test_pieces_equal_the_library_s_own_search_by_score(small_dir, spark, tmp_pa
 
 def test_streamed_ids_equal_those_of_a_full_search():
     score = {"a": -3.0, "b": -3.0, "ab": -4.0, "ba": -4.1, "aba": -5.5, "bb": -5.0, "aab": -6.5}
-    small = pieces.Pieces({p: (i, s) for i, (p, s) in enumerate(score.items())}, {}, 99, 3, -20.0)
+    small = pieces.Pieces(pieces.letter_tree({p: (i, s) for i, (p, s) in enumerate(score.items())}, -20.0), {}, 99, 3, -20.0)
     names, draw = list(score), random.Random(5)
     for _ in range(200):
         text = "".join(draw.choice("ab") for _ in range(draw.randrange(1, 60)))
         best = [0.0] + [-1e9] * len(text)
         for end in range(1, len(text) + 1):
             best[end] = max(best[s] + score[text[s:end]] for s in range(max(0, end - 3), end) if text[s:end] in score)
-        ids = list(pieces.segment(text, small))
+        ids = pieces.segment(text, small)
         assert "".join(names[i] for i in ids) == text
         assert abs(sum(score[names[i]] for i in ids) - best[-1]) < 1e-6
 
