@@ -14,8 +14,8 @@ BLANK = "▁"  # stands for a blank in pieces
 LOWEST = float("-inf")
 NONE, SPELLED = -1, -2
 _STRETCH = re.compile(r"\n| *[^ \n]+| +")
-# Word encodings that a worker remembers at most; beyond, it starts afresh.
-REMEMBERED = 600_000
+# Word encodings that a task remembers at most: frequent words come up early, others are searched again.
+REMEMBERED = 150_000
 
 
 @dataclass
@@ -140,8 +140,6 @@ def encode_text(text: str, vocabulary: Pieces) -> np.ndarray:
     character that looks like the mark for blanks is spelled in bytes.
     """
     known = vocabulary.known
-    if len(known) > REMEMBERED:
-        known.clear()
     out = []
     for word in _STRETCH.findall(" " + text) if vocabulary.parted else (" " + text,):
         ids = known.get(word)
@@ -151,7 +149,7 @@ def encode_text(text: str, vocabulary: Pieces) -> np.ndarray:
                 ids += (_spelled(part, vocabulary) if part == BLANK
                         else segment(part.replace(" ", BLANK), vocabulary))
             ids = array("i", ids).tobytes()
-            if len(word) <= 64:
+            if len(word) <= 64 and len(known) < REMEMBERED:
                 known[word] = ids
         out.append(ids)
     return np.frombuffer(b"".join(out), np.int32)
