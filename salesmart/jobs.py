@@ -208,18 +208,18 @@ def nightly_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rerun_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resume the latest batch from its failed stage; with nothing failed, rerun silver and gold.
+    """Resume the latest nightly batch from its failed stage; with nothing failed, rerun silver and gold.
 
     Customer history only advances by extracts it has not applied yet, so a
     rerun never adds versions twice.
     """
-    _pub(spark, source_dir)
     wh = Warehouse.for_source(spark, source_dir)
-    batch = runlog.last_batch(spark, wh)
+    batch = runlog.last_nightly_batch(spark, wh)
     states = runlog.stage_states(spark, wh, batch) if batch else {}
-    if any(s != "Success" for s in states.values()):
+    if batch and any(states.get(stage) != "Success" for stage in P.STAGES):
         result = P.resume(spark, source_dir, wh)
     else:
+        _pub(spark, source_dir)
         result = P.run_pipeline(spark, source_dir, wh, stages=("silver", "gold"))
     forget(spark, source_dir)
     return _batch_log(spark, wh, result.batch_id)

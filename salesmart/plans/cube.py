@@ -97,9 +97,9 @@ def territory_rollup(star: Star) -> DataFrame:
 
 
 def kpi_status(value: Column, goal: Column, warning: float) -> Column:
-    """1 at or above the goal, 0 at or above ``warning`` times the goal, else -1; NULL without a goal."""
+    """1 at or above the goal, 0 at or above ``warning`` times the goal, exactly, else -1; NULL without a goal."""
     return (F.when(goal.isNull() | value.isNull(), F.lit(None))
-            .when(value >= goal, 1).when(value >= goal * F.lit(warning), 0).otherwise(-1)).cast("int")
+            .when(value >= goal, 1).when(value >= goal * F.lit(warning).cast("decimal(10,4)"), 0).otherwise(-1)).cast("int")
 
 
 def revenue_target_kpi(star: Star) -> DataFrame:

@@ -86,7 +86,8 @@ def assert_unique(spark: SparkSession, checks: list[tuple[str, DataFrame, list[s
         found = dup if found is None else found.unionByName(dup)
     hits = found.limit(5).collect() if found is not None else []
     if hits:
-        raise StageFailed("key carried by more than one row: " + "; ".join(f"{r[0]} {r[1]}" for r in hits))
+        raise StageFailed(f"{found.count()} keys carried by more than one row, among them: "
+                          + "; ".join(f"{r[0]} {r[1]}" for r in hits))
 
 
 def bronze_stage(spark: SparkSession, wh: Warehouse, batch_id: str, source_dir: str,
@@ -207,22 +208,25 @@ def run_stage(spark: SparkSession, wh: Warehouse, batch_id: str, stage: str, sou
     """Run one stage on the latest published inputs, log it, and publish it on success.
 
     ``state`` maps each stage to its latest successful run; it is read from
-    the run log when not given and updated when this stage succeeds.
+    the run log when not given and updated when this stage succeeds. Each
+    attempt writes to a folder of its own, so what a failed one left behind
+    never stands in the way of the next.
     """
     state = runlog.latest_successes(spark, wh) if state is None else state
     start = runlog.utc_now()
     t0 = time.monotonic()
     runlog.append_event(spark, wh, batch_id, stage, "Running", start)
+    folder = f"{batch_id}/{new_batch_id()}"
     note = None
     try:
         if stage == "bronze":
-            out = bronze_stage(spark, wh, batch_id, source_dir, settings)
+            out = bronze_stage(spark, wh, folder, source_dir, settings)
         else:
             if "bronze" not in state:
                 raise StageFailed("no published bronze tables")
             bronze = state["bronze"]["outputs"]
             if stage == "silver":
-                out = silver_stage(spark, wh, batch_id, bronze, settings, state.get("silver"))
+                out = silver_stage(spark, wh, folder, bronze, settings, state.get("silver"))
                 vol = quality.volume_check(read_table(spark, bronze["tables"]["order_detail"]),
                                            read_table(spark, bronze["tables"]["customer_snapshot"]),
                                            read_table(spark, out["tables"]["sales_order"])).first()
@@ -230,19 +234,18 @@ def run_stage(spark: SparkSession, wh: Warehouse, batch_id: str, stage: str, sou
             else:
                 if "silver" not in state:
                     raise StageFailed("no published silver tables")
-                out = gold_stage(spark, wh, batch_id, bronze, state["silver"]["outputs"], settings,
+                out = gold_stage(spark, wh, folder, bronze, state["silver"]["outputs"], settings,
                                  state.get("gold"))
+                out["built_from"] = {"bronze": bronze, "silver": state["silver"]["outputs"]}
                 note = f"ri_violations={out['ri_violations']}"
+                _append_gold_audit(spark, wh, start, int((time.monotonic() - t0) * 1000), out["rows"]["fact_sales"],
+                                   out["ri_violations"])
+        runlog.append_event(spark, wh, batch_id, stage, "Success", start, runlog.utc_now(),
+                            rows=sum(out["rows"].values()), outputs=out, note=note)
     except Exception as exc:
         runlog.append_event(spark, wh, batch_id, stage, "Failed", start, runlog.utc_now(),
-                            error=f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=3)}"[:4000])
+                            error=f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}")
         raise
-    end = runlog.utc_now()
-    if stage == "gold":
-        _append_gold_audit(spark, wh, start, int((time.monotonic() - t0) * 1000), out["rows"]["fact_sales"],
-                           out["ri_violations"])
-    runlog.append_event(spark, wh, batch_id, stage, "Success", start, end, rows=sum(out["rows"].values()),
-                        outputs=out, note=note)
     state[stage] = {"batch_id": batch_id, "outputs": out, "note": note}
     return out
 
@@ -253,7 +256,8 @@ def run_pipeline(spark: SparkSession, source_dir: str, wh: Warehouse | None = No
     """Run ``stages`` in order under one batch, stopping at the first failure."""
     wh = wh or Warehouse.for_source(spark, source_dir)
     settings = settings or RunSettings()
-    batch_id = batch_id or new_batch_id()
+    nightly = runlog.NIGHTLY if set(stages) == set(STAGES) else ""
+    batch_id = batch_id or nightly + new_batch_id()
     state = runlog.latest_successes(spark, wh)
     statuses: dict[str, str] = {}
     for stage in [s for s in STAGES if s in stages]:
@@ -268,13 +272,14 @@ def run_pipeline(spark: SparkSession, source_dir: str, wh: Warehouse | None = No
 
 def resume(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
            settings: RunSettings | None = None) -> RunResult:
-    """Restart the latest batch from its first stage that did not succeed.
+    """Restart the latest nightly batch from its first stage that did not succeed.
 
     Stages that already succeeded in that batch are not run again; with no
-    failed stage a fresh full run starts.
+    failed stage a fresh full run starts. Jobs of single stages and
+    incremental runs since then make no difference.
     """
     wh = wh or Warehouse.for_source(spark, source_dir)
-    batch = runlog.last_batch(spark, wh)
+    batch = runlog.last_nightly_batch(spark, wh)
     if batch is None:
         return run_pipeline(spark, source_dir, wh, settings=settings)
     states = runlog.stage_states(spark, wh, batch)

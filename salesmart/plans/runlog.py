@@ -13,11 +13,15 @@ import datetime as dt
 import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.sources.store import Warehouse
 
+# What the IDs of batches that run all stages begin with.
+NIGHTLY = "nightly-"
+
 LOG_SCHEMA = (
     "log_id bigint, batch_id string, package_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "rows_processed bigint, status string, error_message string, outputs string, note string"
@@ -37,9 +41,12 @@ def append_event(spark: SparkSession, wh: Warehouse, batch_id: str, stage: str,
 
 
 def read_events(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """All events; none if no log was written yet. Any other trouble with the log is an error."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(wh.log_path("etl_log"))
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -76,6 +83,7 @@ def stage_states(spark: SparkSession, wh: Warehouse, batch_id: str) -> dict[str,
     return {r[0]: r[1] for r in rows}
 
 
-def last_batch(spark: SparkSession, wh: Warehouse) -> str | None:
-    row = read_events(spark, wh).agg(F.max_by("batch_id", "log_id")).first()
-    return None if row is None else row[0]
+def last_nightly_batch(spark: SparkSession, wh: Warehouse) -> str | None:
+    """The latest batch that was started as a run of all stages."""
+    nightly = read_events(spark, wh).where(F.col("batch_id").startswith(NIGHTLY))
+    return nightly.agg(F.max_by("batch_id", "log_id")).first()[0]

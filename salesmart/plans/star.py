@@ -86,8 +86,11 @@ def load_published(spark: SparkSession, wh: Warehouse, source_dir: str) -> Publi
     b, s, g = state.get("bronze"), state.get("silver"), state.get("gold")
     if not (b and s and g):
         return None
-    rows = {**b["outputs"]["rows"], **s["outputs"]["rows"], **g["outputs"]["rows"]}
-    return Published(wh, source_dir, b["outputs"]["tables"], s["outputs"]["tables"], g["outputs"]["tables"], rows,
+    # the layers that gold was built from, not newer ones that it hasn't taken in yet
+    built_from = g["outputs"].get("built_from") or {"bronze": b["outputs"], "silver": s["outputs"]}
+    bronze, silver = built_from["bronze"], built_from["silver"]
+    rows = {**bronze["rows"], **silver["rows"], **g["outputs"]["rows"]}
+    return Published(wh, source_dir, bronze["tables"], silver["tables"], g["outputs"]["tables"], rows,
                      int(g["outputs"].get("ri_violations", 0)))
 
 

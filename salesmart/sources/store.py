@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Optional session setting: a warehouse folder shared by every application (the nightly load and the
-# reporting jobs). Without it, each application keeps its warehouse under its own checkpoint folder.
+# Optional session setting: a folder for warehouses other than the one named in spark.checkpoint.dir.
 WAREHOUSE_SETTING = "spark.salesmart.warehouse"
 
 
@@ -77,7 +76,9 @@ class Warehouse:
         shared = spark.conf.get(WAREHOUSE_SETTING, None)
         if shared:
             return cls(f"{shared.rstrip('/')}/{tag}")
-        return cls(f"{checkpoint_root(spark)}/salesmart/{tag}")
+        # the configured folder, not the application's own one below it, so that later applications find the warehouse
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return cls(f"{(configured or checkpoint_root(spark)).rstrip('/')}/salesmart/{tag}")
 
     def table_path(self, layer: str, batch_id: str, table: str) -> str:
         return f"{self.root}/{layer}/{batch_id}/{table}"

@@ -92,7 +92,7 @@ def run_incremental(spark: SparkSession, wh: Warehouse, header: DataFrame, detai
         out = {"tables": {"sales_order": table_path}, "rows": {"sales_order": rows},
                "high_water_mark": mark.isoformat() if mark else None, "touched_orders": n_touched}
     except Exception as exc:
-        runlog.append_event(spark, wh, batch_id, STAGE, "Failed", start, runlog.utc_now(), error=str(exc)[:4000])
+        runlog.append_event(spark, wh, batch_id, STAGE, "Failed", start, runlog.utc_now(), error=str(exc))
         raise
     runlog.append_event(spark, wh, batch_id, STAGE, "Success", start, runlog.utc_now(), rows=rows, outputs=out,
                         note=f"touched_orders={n_touched}")

@@ -129,3 +129,29 @@ def test_shared_warehouse_is_seen_by_a_later_reader(spark, odd_dir):
     finally:
         spark.conf.unset(WAREHOUSE_SETTING)
         forget(spark, odd_dir)
+
+
+@pytest.mark.parametrize("stage", ["bronze", "silver", "gold"])
+def test_a_stage_that_fails_after_writing_is_resumed(spark, fresh, monkeypatch, stage):
+    """The first load ever fails when its tables are already written; a job of one stage runs in between."""
+    from salesmart import jobs
+    src, _ = fresh
+    wh = Warehouse.for_source(spark, src)
+    text = "disk lost " * 1000 + "root cause"
+    good = getattr(pipeline, f"{stage}_stage")
+
+    def bad(*args):
+        good(*args)
+        raise OSError(text)
+
+    monkeypatch.setattr(pipeline, f"{stage}_stage", bad)
+    failed = pipeline.run_pipeline(spark, src, wh)
+    assert failed.statuses[stage] == "Failed"
+    monkeypatch.undo()
+    log = {r["package_name"]: r for r in runlog.run_log(spark, wh).collect()}
+    assert text in log[stage]["error_message"]
+    if stage != "bronze":
+        pipeline.run_stage(spark, wh, "single", "bronze", src, pipeline.RunSettings())
+    rows = {r["package_name"]: r for r in jobs.rerun_after_failure(spark, src).collect()}
+    assert {r["batch_id"] for r in rows.values()} == {failed.batch_id}
+    assert {name: r["status"] for name, r in rows.items()} == {"bronze": "Success", "silver": "Success", "gold": "Success"}

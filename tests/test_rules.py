@@ -94,3 +94,10 @@ def test_history_laws(spark, nights, extracts):
     key = ("customer_id", "valid_from", "valid_to", "is_active", "silver_customer_sk")
     assert sorted(tuple(r[k] for k in key) for r in again.collect()) == sorted(
         tuple(v[k] for k in key) for v in versions)
+
+
+def test_kpi_status_at_exactly_nine_tenths_of_the_goal(spark):
+    rows = [(Decimal("295235.7300"), Decimal("328039.7000")), (Decimal("295235.7299"), Decimal("328039.7000"))]
+    df = spark.createDataFrame(rows, "revenue decimal(38,4), goal decimal(19,4)")
+    found = df.select(cube.kpi_status(F.col("revenue"), F.col("goal"), 0.9).alias("s")).collect()
+    assert [r["s"] for r in found] == [0, -1]
