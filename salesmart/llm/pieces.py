@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"  # stands for a blank in pieces
@@ -16,6 +19,7 @@ NONE, SPELLED = -1, -2
 _STRETCH = re.compile(r"\n| *[^ \n]+| +")
 # Word encodings that a task remembers at most: frequent words come up early, others are searched again.
 REMEMBERED = 150_000
+TEXTS_AT_ONCE = 500
 
 
 @dataclass
@@ -161,16 +165,6 @@ def decode_ids(ids: np.ndarray, vocabulary: Pieces) -> str:
     return b"".join(map(texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def encoder(vocabulary: Pieces):
-    """A function of a text column that gives its piece ids; null stays null, an empty text gives one blank's."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if text is None else encode_text(text, vocabulary) for text in texts], dtype=object)
-
-    return encode
-
-
 def decoder(vocabulary: Pieces):
     """A function of a column of piece ids that gives the text; null stays null."""
 
@@ -181,13 +175,25 @@ def decoder(vocabulary: Pieces):
     return decode
 
 
-def checked_encoder(vocabulary: Pieces):
-    """A function of a text column that gives ``struct(ids, restored)``: its piece ids, and whether they give it back."""
+def encode_texts(docs: DataFrame, vocabulary: Pieces) -> DataFrame:
+    """``doc_id, piece_ids, restored`` of every row of ``docs(doc_id, text)``.
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = [None if text is None else encode_text(text, vocabulary) for text in texts]
-        same = [row is None or decode_ids(row, vocabulary) == text for text, row in zip(texts, ids)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
+    ``restored`` tells whether decoding gives the text back. A null text has null ids; an
+    empty one has those of the leading blank. A task holds the ids of few texts at a time.
+    """
 
-    return encode
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                texts = part.column(1).to_pylist()
+                ids = [np.empty(0, np.int32) if text is None else encode_text(text, vocabulary) for text in texts]
+                same = [text is None or decode_ids(row, vocabulary) == text for text, row in zip(texts, ids)]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                missing = np.array([*(text is None for text in texts), False])
+                lists = pa.ListArray.from_arrays(pa.array(ends, mask=missing), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(same)],
+                                                 ["doc_id", "piece_ids", "restored"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece_ids array<int>, restored boolean")

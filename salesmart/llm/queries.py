@@ -78,9 +78,7 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode(docs: DataFrame) -> DataFrame:
     """``doc_id, piece_ids, n_pieces, restored`` of every row of ``docs(doc_id, text)``."""
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return docs.select("doc_id", pieces.checked_encoder(model)("text").alias("found")).select(
-        "doc_id", F.col("found.ids").alias("piece_ids"), F.size("found.ids").alias("n_pieces"),
-        F.col("found.restored").alias("restored"))
+    return pieces.encode_texts(docs, model).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
