@@ -32,9 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     sizes = SharedTables(spark).keep(docs.select("doc_id", "source", queries.word_count(F.col("text")).alias("size")))
-    taken = mixing.mix_sources(sizes, queries.source_weights(sizes)).where("repeats > 0").select("doc_id", "repeats")
-    return (docs.join(taken.distinct(), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))).select(*docs.columns))
+    taken = (mixing.mix_sources(sizes, queries.source_weights(sizes)).where("repeats > 0")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("repeats").alias("_repeats")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return (docs.join(taken, same)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_repeats"))).select(*docs.columns))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -43,8 +45,14 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def _only_kept(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents that ``found`` keeps; of repeated rows with one doc_id, one stays."""
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents that ``found`` keeps; of rows with one doc_id and one text, one stays.
+
+    Rows without a doc_id can't be named as copies, so all of them stay.
+    """
+    named = (docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+             .withColumn("_text", F.xxhash64(exact_dedup.without_spaces(F.col("text"))))
+             .dropDuplicates(["doc_id", "_text"]))
+    return named.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 STAGES = [

@@ -56,7 +56,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_TEXTS, hash_bits: i
     only if its text equals that of the row that stays.
 
     Returns one row per input row: ``doc_id, keep_id, group_size, kept,
-    text_sha256``. The longest original text stays, then the smallest doc_id.
+    text_sha256``. The longest original text stays, then the smallest doc_id, null last.
     Null and blank texts are equal. Repeated rows each count in the group size
     and share one ``kept``. Other columns are ignored.
     """
@@ -69,7 +69,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_TEXTS, hash_bits: i
         .withColumn("key", F.shiftrightunsigned("hash", 64 - hash_bits) if hash_bits < 64 else F.col("hash"))
         .drop("hash"))
     texts = tables.keep(rows.groupBy("key", "digest").agg(
-        F.min(F.struct((-F.col("chars")).alias("longest"), "doc_id")).alias("best"), F.count("*").alias("group_size")))
+        F.min(F.struct((-F.col("chars")).alias("longest"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
+        .alias("best"), F.count("*").alias("group_size")))
     slot = F.shiftrightunsigned("key", min(hash_bits, 64) - MAX_DEPTH) if hash_bits > MAX_DEPTH else F.col("key")
     counts = {r["slot"]: r["count"] for r in texts.groupBy(slot.alias("slot")).count().collect()}  # 65,536 at most
     directory = split_directory(counts, capacity)

@@ -102,3 +102,12 @@ def test_stages_take_effect_and_bear_odd_rows(spark, odd_docs, make_docs, small_
             found = stage(spark, odd, small_dir)
             assert name == "pieces" or found.columns == odd.columns
             found.count()
+
+
+def test_stages_lose_no_text_to_odd_doc_ids(spark, make_docs, small_dir):
+    one, two, three = (" ".join(f"{word}{i} and the" for i in range(40)) for word in ("river", "hill", "town"))
+    docs = make_docs([(1, one, "en", "a"), (1, two, "en", "a"), (None, three + " ", "en", "a"), (2, three, "en", "b"),
+                      (3, one, "en", "b"), (3, one, "en", "b")])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        found = {r["text"].strip() for r in stage(spark, docs, small_dir).collect()}
+        assert found == {one, two, three}, name
