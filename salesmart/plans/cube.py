@@ -14,7 +14,7 @@ from salesmart.functions import measures as M
 from salesmart.functions.scalar import MONEY_SUM, ratio
 from salesmart.operators.rollup import rollup_levels
 from salesmart.plans.analytics import by_customer, rev
-from salesmart.plans.star import Star, fact_in_days, fact_lines
+from salesmart.plans.star import DATE_ATTRS, Star, fact_in_days, fact_lines
 
 MARGIN_GOAL = 0.30
 MARGIN_WARNING = 0.20
@@ -54,46 +54,53 @@ def rollup_sums() -> dict[str, Column]:
     }
 
 
-def _rollup(lines: DataFrame, levels: list[str]) -> DataFrame:
-    return rollup_levels(lines, levels, rollup_sums(), {"order_count": "sales_order_id"})
+def order_totals(star: Star, key: str) -> DataFrame:
+    """Sums and the number of orders by a fact key that all lines of an order share (day, customer version, territory).
+
+    Each order counts under one key only, so these counts add up to those of any
+    subtotal. An order's lines meet first, so a key with very many orders is spread over tasks.
+    """
+    lines = fact_lines(star, measures=(key, "sales_order_id", "line_total", "order_quantity", "gross_margin"))
+    per_order = lines.groupBy(key, "sales_order_id").agg(*[e.alias(n) for n, e in rollup_sums().items()])
+    return per_order.groupBy(key).agg(*[F.sum(n).cast(per_order.schema[n].dataType).alias(n) for n in rollup_sums()],
+                                      F.count("sales_order_id").alias("order_count"))
+
+
+def _rollup_orders(totals: DataFrame, levels: list[str]) -> DataFrame:
+    sums = {n: F.sum(n).cast(totals.schema[n].dataType) for n in (*rollup_sums(), "order_count")}
+    return rollup_levels(totals, levels, sums)
 
 
 def calendar_rollup(star: Star) -> DataFrame:
     """Revenue, units, margin and distinct orders at year, quarter, month and day, with subtotals."""
-    lines = fact_lines(star, "calendar_year", "calendar_quarter", "calendar_month", "full_date",
-                       measures=("line_total", "order_quantity", "gross_margin", "sales_order_id"))
-    return _rollup(lines, ["calendar_year", "calendar_quarter", "calendar_month", "full_date"])
+    levels = ["calendar_year", "calendar_quarter", "calendar_month", "full_date"]
+    totals = order_totals(star, "order_date_key")
+    return _rollup_orders(totals.withColumns({a: DATE_ATTRS[a]("order_date_key") for a in levels}), levels)
 
 
 def product_rollup(star: Star) -> DataFrame:
     """Revenue, units, margin and distinct orders at category, subcategory and product name, with subtotals."""
     lines = fact_lines(star, "category_name", "subcategory_name", "product_name",
                        measures=("line_total", "order_quantity", "gross_margin", "sales_order_id"))
-    return _rollup(lines, ["category_name", "subcategory_name", "product_name"])
+    return rollup_levels(lines, ["category_name", "subcategory_name", "product_name"], rollup_sums(),
+                         {"order_count": "sales_order_id"})
 
 
 def customer_geo_rollup(star: Star) -> DataFrame:
     """Measures by country, territory and customer as of each order (the version's attributes), with subtotals.
 
-    Lines are reduced to one row per (customer version, order) before the
-    version attributes are joined, so the join carries orders, not lines.
+    Version attributes are joined to one row per customer version, not to lines or orders.
     """
-    f = fact_lines(star, measures=("customer_key", "sales_order_id", "line_total", "order_quantity",
-                                   "gross_margin"))
-    per_order = f.groupBy("customer_key", "sales_order_id").agg(
-        *[e.alias(n) for n, e in rollup_sums().items()])
-    dim = star.dim_customer.select("customer_key", "country_name", "territory_name", "customer_id")
-    joined = per_order.join(star.small("dim_customer", dim), "customer_key")
-    sums = {n: F.sum(n).cast(per_order.schema[n].dataType) for n in rollup_sums()}
-    return rollup_levels(joined, ["country_name", "territory_name", "customer_id"], sums,
-                         {"order_count": "sales_order_id"})
+    levels = ["country_name", "territory_name", "customer_id"]
+    dim = star.small("dim_customer", star.dim_customer.select("customer_key", *levels))
+    return _rollup_orders(order_totals(star, "customer_key").join(dim, "customer_key"), levels)
 
 
 def territory_rollup(star: Star) -> DataFrame:
     """Measures by region group, country and territory of the order's territory, with subtotals."""
-    lines = fact_lines(star, "region_group", "country_name", "territory_name",
-                       measures=("line_total", "order_quantity", "gross_margin", "sales_order_id"))
-    return _rollup(lines, ["region_group", "country_name", "territory_name"])
+    levels = ["region_group", "country_name", "territory_name"]
+    dim = star.small("dim_territory", star.dim_territory.select("territory_key", *levels))
+    return _rollup_orders(order_totals(star, "territory_key").join(dim, "territory_key"), levels)
 
 
 def kpi_status(value: Column, goal: Column, warning: float) -> Column:
