@@ -8,6 +8,8 @@ tables (categories, territories, product names) or by the number of months.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,25 @@ from pyspark.sql import functions as F
 from salesmart.functions.scalar import MONEY_SUM, month_label, ratio
 from salesmart.operators.rollup import rollup_levels
 from salesmart.plans.analytics import REPORT_AS_OF, by_customer, current_customers, orders, rev
-from salesmart.plans.star import Star, fact_lines
+from salesmart.plans.star import Star, fact_in_days, fact_lines
+
+
+def page_filter(star: Star, first: dt.date | None = None, last: dt.date | None = None,
+                categories: Collection[str] | None = None, region_groups: Collection[str] | None = None) -> Star:
+    """The star as a report page sees it with its filters set; pass it to any report instead of ``star``.
+
+    Keeps order lines from ``first`` to ``last`` (both included) whose product category and order
+    territory's region group are among those given. A filter left out keeps everything; an empty list keeps nothing.
+    """
+    key = lambda day: day and int(day.strftime("%Y%m%d"))
+    fact = fact_in_days(star, key(first), key(last))
+    if categories is not None:
+        chosen = star.dim_product.where(F.col("category_name").isin(*categories)).select("product_key")
+        fact = fact.join(star.small("dim_product", chosen), "product_key", "left_semi")
+    if region_groups is not None:
+        chosen = star.dim_territory.where(F.col("region_group").isin(*region_groups)).select("territory_key")
+        fact = fact.join(star.small("dim_territory", chosen), "territory_key", "left_semi")
+    return replace(star, fact=fact)
 
 
 def ytd_vs_prior_by_month(star: Star) -> DataFrame:

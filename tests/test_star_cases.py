@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import analytics, cube
+from salesmart.plans import analytics, cube, reports
 from salesmart.plans.star import Star
 
 D = Decimal
@@ -120,3 +120,26 @@ def test_stage_store_customer_without_person(spark):
     assert (store["country_region_code"], store["country_name"]) == ("QV", "Zalen")
     assert store["attribute_hash"] == hashlib.sha256("2|AC2|5|||0|QV".encode("utf-8")).hexdigest()
     assert rows[1]["attribute_hash"] == hashlib.sha256("1|AC1|5|Ann|Lee|2|QV".encode("utf-8")).hexdigest()
+
+
+def test_page_filters(spark):
+    star = star_of(spark, [(1, 20231231, 1, 1, 2, "1"), (2, 20240101, 1, 1, 2, "2"), (3, 20240131, 1, 2, 2, "4"),
+                           (4, 20240201, 1, 1, 2, "8")], [(1, "Road", "Bikes", "Sub"), (2, "Cap", "Clothing", "Sub")])
+
+    def revenue(**filters):
+        return {r["product_name"]: r["revenue"] for r in
+                reports.product_scatter(reports.page_filter(star, **filters)).collect()}
+
+    assert revenue() == {"Road": D(11), "Cap": D(4)}
+    assert revenue(first=dt.date(2024, 1, 1), last=dt.date(2024, 1, 31)) == {"Road": D(2), "Cap": D(4)}
+    assert revenue(categories=["Bikes"], last=dt.date(2024, 1, 1)) == {"Road": D(3)}
+    assert revenue(region_groups=["Group"]) == revenue()
+    assert revenue(region_groups=["Elsewhere"]) == {} == revenue(categories=[])
+
+
+def test_rollups_count_each_order_once(spark):
+    star = star_of(spark, [(1, 20240101, 1, 1, 2, "1"), (1, 20240101, 1, 2, 2, "2"), (2, 20240201, 2, 1, 2, "4")])
+    for rollup, last in ((cube.calendar_rollup, 4), (cube.customer_geo_rollup, 3), (cube.territory_rollup, 3)):
+        rows = rollup(star).collect()
+        assert [(r["revenue"], r["order_count"]) for r in rows if r["level"] == 0] == [(D(7), 2)]
+        assert sum(r["order_count"] for r in rows if r["level"] == last) == 2
