@@ -418,6 +418,11 @@ def territory_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.territory_rollup(open_star(spark, source_dir))
 
 
+def sales_quota_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of the reps' quotas by their territory."""
+    return C.sales_quota_total(open_star(spark, source_dir), ["territory_name"])
+
+
 def revenue_target_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.revenue_target_kpi(open_star(spark, source_dir))
 

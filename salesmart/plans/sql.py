@@ -323,6 +323,11 @@ SELECT r.business_entity_id, r.territory_name, r.sales_quota, a.revenue,
 FROM drep r LEFT JOIN agg a ON a.sales_person_key = r.sales_person_key WHERE r.business_entity_id <> -1
 """)
 
+SALES_QUOTA_TOTAL_SQL = _q("""
+SELECT territory_name, CAST(SUM(sales_quota) AS DECIMAL(38,4)) AS sales_quota_total
+FROM drep WHERE business_entity_id <> -1 GROUP BY territory_name
+""")
+
 CATEGORY_CONTRIBUTION_SQL = _q("""
 , g AS (SELECT category_name, CAST(SUM(line_total) AS DECIMAL(38,4)) AS revenue FROM fl GROUP BY 1)
 SELECT category_name, revenue, """ + _ratio("revenue", "(SELECT SUM(revenue) FROM g)") + """ AS pct_of_total FROM g
