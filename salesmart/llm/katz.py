@@ -1,10 +1,8 @@
 """Log probabilities of texts under a word bigram model with Katz backoff.
 
-Frequent words are predicted one by one from the word before; all others form
-one class, within which a word has its own discounted probability. The share
-that makes a word frequent bounds their number, so the bigram table has a
-proven size bound at any size of the corpus, while counts of all words stay in a
-partitioned table.
+Every word and every pair of words of the training texts is counted. Counts and
+backoff weights stay in partitioned tables that grow with the corpus; tasks
+hold only those of words and pairs so frequent that there can't be many of them.
 """
 
 from __future__ import annotations
@@ -13,19 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.shared import SharedTables
 
-# A word with this share of all tokens is predicted by itself: 2,000 words at most.
-FREQUENT = 1 / 2000
-# Words whose counts every task holds; those of all others are joined.
-HELD_WORDS = 200_000
+# Most frequent words, which are numbered and whose counts every task holds; those of all others are joined.
+CODE_BITS = 18
+# Pairs with this share of all tokens, five million at most, are held by every task too.
+HELD_PAIRS = 2e-7
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 
-END = np.array([0], np.int64)  # stands for the end of a text, which no word's hash is
+END = np.array([0], np.int64)  # stands for the end of a text; words have negative hashes
+_SIGN = np.int64(-2 ** 63)
 
 
 def tokens(text: bytes | None) -> np.ndarray:
@@ -33,7 +32,20 @@ def tokens(text: bytes | None) -> np.ndarray:
     words = (text or b"").lower().split()
     if not words:
         return END
-    return np.concatenate([pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64), END])
+    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64)
+    return np.concatenate([hashes | _SIGN, END])
+
+
+def before(keys: np.ndarray) -> np.ndarray:
+    """What precedes each token; a text begins as after an end."""
+    return np.concatenate([keys[-1:], keys[:-1]])
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key for each pair of codes: both numbers side by side, or a negative hash if either has none."""
+    mixed = (first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ second.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    return np.where((first >= 0) & (second >= 0), first << CODE_BITS | second, mixed.view(np.int64) | _SIGN)
 
 
 def good_turing(of_counts: dict[int, int]) -> np.ndarray:
@@ -51,30 +63,13 @@ def good_turing(of_counts: dict[int, int]) -> np.ndarray:
     return share
 
 
-def backoff_model(pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Probability of each class (column) after each class (row), from counts of pairs and of classes.
-
-    Seen pairs have their discounted share. What the discounts free goes to the unseen
-    ones in proportion to ``totals``, by a weight that makes each row sum to 1.
-    """
-    lower = totals / totals.sum()
-    share = good_turing({r: int((pairs == r).sum()) for r in range(1, DISCOUNTED + 2)})
-    kept = np.where(pairs <= DISCOUNTED, pairs * share[np.minimum(pairs, DISCOUNTED).astype(int)], pairs)
-    size, used = pairs.sum(axis=1), kept.sum(axis=1)
-    unseen = np.where(pairs > 0, 0.0, lower).sum(axis=1)
-    size = np.where(unseen > 0, np.where(size - used < 1e-9, size + 1, size), used)  # something must be left for them
-    out = np.divide(kept, size[:, None], out=np.zeros_like(kept), where=size[:, None] > 0)
-    weight = np.divide(1 - out.sum(axis=1), unseen, out=np.zeros_like(unseen), where=unseen > 0)
-    return np.where(pairs > 0, out, weight[:, None] * lower)
-
-
 def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
     return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
-def count_keys(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """How often each of the keys that ``keys_of(text)`` gives occurs; summed within each task first."""
+def count_keys(docs: DataFrame, keys_of) -> DataFrame:
+    """``key, n``: how often each of the keys that ``keys_of(text)`` gives occurs; summed within each task first."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
@@ -84,92 +79,147 @@ def count_keys(docs: DataFrame, keys_of, name: str) -> DataFrame:
                 part = np.unique(np.concatenate(keys), return_counts=True)
                 total = part if total is None else _counted([total, part])
                 if len(total[0]) > 3_000_000:  # bounds a task's memory; Spark sums the parts
-                    yield pd.DataFrame({name: total[0], "n": total[1]})
+                    yield pd.DataFrame({"key": total[0], "n": total[1]})
                     total = None
         if total is not None:
-            yield pd.DataFrame({name: total[0], "n": total[1]})
+            yield pd.DataFrame({"key": total[0], "n": total[1]})
+
+    return docs.select("text").mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    return docs.select("text").mapInPandas(run, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
 
+def _discounted(counts: DataFrame) -> Column:
+    """The discounted count of each row of a table of counts ``n``."""
+    few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
+    share = good_turing({r["n"]: r["count"] for r in few})
+    of_low = F.array(*map(F.lit, share.tolist()))[F.least("n", F.lit(DISCOUNTED)).cast("int")]
+    return F.col("n") * F.when(F.col("n") <= DISCOUNTED, of_low).otherwise(1.0)
+
+
+def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """``rows`` left-joined to ``words`` by ``code``; numbered words are few and never shuffled."""
+    numbered = rows.where("code >= 0").join(F.broadcast(words.where("code >= 0")), "code", "left")
+    return numbered.union(rows.where("code < 0").join(words.where("code < 0"), "code", "left"))
 
-def score(docs: DataFrame) -> DataFrame:
+
+def score(docs: DataFrame, held_pairs: float = HELD_PAIRS, numbers: int = 2 ** CODE_BITS) -> DataFrame:
     """Log10 probabilities of ``docs(doc_id, text, held_out)``, learned from those not held out.
 
+    A pair seen in training has its discounted share of the first word's count.
+    What the discounts free goes to the words never seen after it, in
+    proportion to their own discounted counts; one share of these is that of all unknown
+    words. After each word, all probabilities sum to 1.
+
     Returns one row per input row: ``doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score``. ``base_score`` is that of a smoothed
-    unigram model. Null and blank texts have one token, their end. Without training
-    texts, nothing is known and all words share one class.
+    unigram model. Null and blank texts have one token, their end. Rows whose ``held_out``
+    is null are scored like held-out ones. Without training texts, nothing is known and every
+    score is 0. ``held_pairs`` and ``numbers`` (of words) bound what tasks hold, not the result.
     """
     tables = SharedTables(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "held_out")
     training = docs.where("not held_out")
-    words = tables.keep(count_keys(training, tokens, "word"))
-    total, types = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    held = words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas().sort_values("word")
-    held_words, held_counts = held["word"].to_numpy(np.int64), held["n"].to_numpy(np.int64)
-    frequent = (held_counts >= FREQUENT * total) | (held_words == 0)
-    classes = int(frequent.sum()) + 1  # the last one is that of all other words
-    held_class = np.where(frequent, np.cumsum(frequent) - 1, classes - 1)
-    if not len(held):
-        held_words, held_counts, held_class, classes = END, np.zeros(1, np.int64), np.zeros(1, np.int64), 2
-    end = int(held_class[held_words == 0][0])
-
-    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place among the held words, and whether it is one of them."""
-        place = np.minimum(np.searchsorted(held_words, keys), len(held_words) - 1)
-        return place, held_words[place] == keys
-
-    def class_pairs(keys: np.ndarray) -> np.ndarray:
-        place, found = look_up(keys)
-        group = np.where(found, held_class[place], classes - 1)
-        return np.concatenate([[end], group[:-1]]) * classes + group  # a text begins as after an end
-
-    seen = count_keys(training, lambda text: class_pairs(tokens(text)), "pair").toPandas()  # classes ** 2 at most
-    pairs = np.zeros(classes * classes)
-    pairs[seen["pair"].to_numpy(np.int64)] = seen["n"].to_numpy()
-    pairs = pairs.reshape(classes, classes)
-    totals = pairs.sum(axis=0)
-    totals[-1] += 1  # a rare word can always come
-    totals[end] += not totals[end]
-    following = np.log10(backoff_model(pairs, totals)).ravel()
-
-    is_rare = (F.col("n") < FREQUENT * total) & (F.col("word") != 0)
-    few = words.where(is_rare & (F.col("n") <= DISCOUNTED + 1)).groupBy("n").count().collect()
-    share = good_turing({r["n"]: r["count"] for r in few})
-    freed = sum((1 - share[r["n"]]) * r["n"] * r["count"] for r in few if r["n"] <= DISCOUNTED)
-    rare = float(pairs[:, -1].sum()) + (freed == 0)
-    freed = freed or 1.0
+    counts = tables.keep(count_keys(training, tokens))
+    total, types = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
+    often = counts.where("key != 0").orderBy(F.desc("n"), "key").limit(numbers - 1).select("key").toPandas()
+    numbered = np.concatenate([np.sort(often["key"].to_numpy(np.int64)), END])
+
+    def codes(keys: np.ndarray) -> np.ndarray:
+        """The numbers of frequent words and of the end; other words keep their hash."""
+        place = np.searchsorted(numbered, keys)
+        return np.where(numbered[place] == keys, place, keys)
 
-    def own(counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of rare words within their class; all unknown words share what is freed."""
-        kept = counts * np.where(counts <= DISCOUNTED, share[np.minimum(counts, DISCOUNTED)], 1.0)
-        return np.log10(np.where(counts > 0, kept, freed) / rare)
+    code = F.pandas_udf(lambda keys: pd.Series(codes(keys.to_numpy(np.int64))), "long")
 
-    held_base = np.log10(held_counts + 0.1)
-    held_own = np.where(held_class == classes - 1, own(held_counts), 0.0)
-    held_known = held_counts > 0
+    # a pair's key tells both words if they have numbers; else they stand beside it
+    def pairs_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), 3000):
+                found = [codes(tokens(text)) for text in frame["text"].iloc[start:start + 3000]]
+                first, second = np.concatenate([before(keys) for keys in found]), np.concatenate(found)
+                keys, place, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+                rare = keys < 0
+                yield pd.DataFrame({"pair": keys, "first": np.where(rare, first[place], 0),
+                                    "second": np.where(rare, second[place], 0), "n": n})
+
+    pairs = tables.keep(training.select("text").mapInPandas(pairs_of, "pair long, first long, second long, n long")
+                        .groupBy("pair").agg(F.first("first").alias("first"), F.first("second").alias("second"),
+                                             F.sum("n").alias("n")))
+    kept, kept_pair = _discounted(counts), _discounted(pairs)
+
+    freed = counts.agg(F.sum(F.col("n") - kept)).first()[0] or 0.0
+    size = total + (freed == 0)  # something must be left for unknown words
+    unknown = (freed or 1.0) / size
+    lower = tables.keep(counts.select(code("key").alias("code"), "n", (kept / size).alias("low")))
+    both = F.col("pair") >= 0
+    follows = pairs.select(
+        F.when(both, F.shiftright("pair", CODE_BITS)).otherwise(F.col("first")).alias("first"),
+        F.when(both, F.col("pair").bitwiseAND(2 ** CODE_BITS - 1)).otherwise(F.col("second")).alias("code"),
+        (F.col("n") - kept_pair).alias("freed"))
+    after = (_with_words(follows, lower.select("code", "low")).groupBy(F.col("first").alias("code"))
+             .agg(F.sum("freed").alias("freed"), F.sum("low").alias("seen")))
+    # a word's size divides the counts of pairs it begins; ``open``, over that size, is its backoff weight
+    words = tables.keep(lower.join(after, "code").select(
+        "code", "n", F.log10("low").alias("low"),
+        F.log10(F.col("n") + F.when(F.col("freed") == 0, 1).otherwise(0)).alias("size"),
+        F.log10(F.when(F.col("freed") == 0, 1.0).otherwise(F.col("freed")) / (1 - F.col("seen"))).alias("open")))
+
+    held = words.where("code >= 0").select("code", "n", "size").toPandas()
+    held_base, held_size = np.full(2 ** CODE_BITS, -1.0), np.zeros(2 ** CODE_BITS)
+    held_known = np.zeros(2 ** CODE_BITS, bool)
+    held_base[held["code"]], held_size[held["code"]] = np.log10(held["n"] + 0.1), held["size"]
+    held_known[held["code"]] = True
+    often = pairs.where(F.col("n") >= held_pairs * total).select("pair", F.log10(kept_pair).alias("kept")).toPandas()
+    often = often.sort_values("pair")
+    often_pairs, often_kept = often["pair"].to_numpy(np.int64), often["kept"].to_numpy(float)
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for doc_id, text, held_out in zip(frame["doc_id"], frame["text"], frame["held_out"]):
-                keys = tokens(text)
-                place, found = look_up(keys)
-                mine = place[found]
-                out.append((doc_id, held_out, len(keys), int(held_known[mine].sum()), held_base[mine].sum(),
-                            following[class_pairs(keys)].sum() + held_own[mine].sum(), keys[~found]))
-            yield pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "others"]
-                               ).astype({"doc_id": "Int64"})
+            for start in range(0, len(frame), 2000):
+                out = []
+                for doc_id, text, held_out in frame.iloc[start:start + 2000][["doc_id", "text", "held_out"]].itertuples(
+                        index=False, name=None):
+                    second = codes(tokens(text))
+                    first = before(second)
+                    pair = pair_keys(first, second)
+                    rest, sum_kept = np.ones(len(pair), bool), 0.0
+                    if len(often_pairs):
+                        place = np.minimum(np.searchsorted(often_pairs, pair), len(often_pairs) - 1)
+                        rest = often_pairs[place] != pair
+                        sum_kept = often_kept[place[~rest]].sum()
+                    mine = second[second >= 0]
+                    # each token is also the one before another, so sizes are summed over the tokens themselves
+                    out.append((doc_id, held_out, len(second), int(held_known[mine].sum()), held_base[mine].sum(),
+                                sum_kept - held_size[mine].sum(), second[second < 0], pair[rest],
+                                *((None, None) if held_out is False else (first[rest], second[rest]))))
+                yield pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare",
+                                                 "pairs", "first", "second"]).astype({"doc_id": "Int64"})
 
     parts = tables.keep(docs.mapInPandas(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-                "others array<long>").withColumn("row", F.monotonically_increasing_id()))
-    kept = F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.array(*map(F.lit, share.tolist()))[F.col("n").cast("int")]
-                               ).otherwise(1.0)
-    others = (parts.select("row", F.explode("others").alias("word")).join(words, "word", "left")
-              .groupBy("row").agg(F.count("n").alias("known"),
-                                  F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_base"),
-                                  F.sum(F.log10(F.coalesce(kept, F.lit(freed)) / rare)).alias("more")))
+                "rare array<long>, pairs array<long>, first array<long>, second array<long>")
+        .withColumn("row", F.monotonically_increasing_id()))
+    none = F.lit(None).cast("long")
+    rare = (parts.select("row", F.explode("rare").alias("code")).join(words.where("code < 0"), "code", "left")
+            .select("row", F.col("n").isNotNull().cast("long").alias("known"),
+                    F.log10(F.coalesce("n", F.lit(0)) + 0.1).alias("more_base"),
+                    (-F.coalesce("size", F.lit(0.0))).alias("more")))
+    looked = (parts.where("not held_out").select("row", F.explode("pairs").alias("pair"), none.alias("first"),
+                                                 none.alias("second"))
+              .union(parts.where("held_out is null or held_out").select("row", F.explode(F.arrays_zip("pairs", "first", "second")).alias("p"))
+                     .select("row", "p.pairs", "p.first", "p.second"))
+              .join(pairs.select("pair", "n"), "pair", "left"))
+    found = tables.keep(looked.groupBy("row").agg(
+        F.sum(F.log10(kept_pair)).alias("more"),
+        F.collect_list(F.when(F.col("n").isNull(), F.struct("first", "second"))).alias("unseen")))
+    backed = found.select("row", F.explode("unseen").alias("p")).select("row", F.explode(F.array(
+        F.struct(F.col("p.first").alias("code"), F.lit(True).alias("is_first")),
+        F.struct(F.col("p.second").alias("code"), F.lit(False).alias("is_first")))).alias("w")).select("row", "w.*")
+    weight = F.when(F.col("is_first"), F.coalesce("open", F.lit(0.0))).otherwise(
+        F.coalesce("low", F.lit(float(np.log10(unknown)))))
+    nothing = (F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("more_base"))
+    others = (rare.union(found.select("row", *nothing, F.coalesce("more", F.lit(0.0))))
+              .union(_with_words(backed, words.select("code", "open", "low")).select("row", *nothing, weight))
+              .groupBy("row").agg(*[F.sum(name).alias(name) for name in ("known", "more_base", "more")]))
     zero = lambda name: F.coalesce(name, F.lit(0))
     spread = float(np.log10(total + 0.1 * (types + 1)))
     return tables.finish(parts.join(others, "row", "left").select(

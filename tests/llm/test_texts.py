@@ -101,11 +101,48 @@ def test_pieces_restore_every_text(odd_docs, make_docs):
     assert queries.encode(make_docs([])).count() == 0
 
 
-def test_backoff_probabilities_sum_to_one():
-    draw = np.random.default_rng(8)
-    for pairs in (draw.poisson(0.7, (30, 30)), draw.poisson(9, (5, 5)) + 6, np.zeros((4, 4)), np.diag([9, 8, 7, 0])):
-        chances = katz.backoff_model(pairs.astype(float), pairs.sum(axis=0) + 1.0)
-        assert np.allclose(chances.sum(axis=1), 1) and (chances > 0).all()
+def katz_by_hand(texts):
+    """Chance of a word after another (None is the end and what precedes a text), and all known words."""
+    follow = Counter(pair for text in texts for pair in zip([None, *text.split()], [*text.split(), None]))
+    count = Counter(w for text in texts for w in [*text.split(), None])
+
+    def discounted(counts):
+        share = katz.good_turing(Counter(counts.values()))
+        return {k: n * share[n] if n <= katz.DISCOUNTED else float(n) for k, n in counts.items()}
+
+    one, two, total = discounted(count), discounted(follow), sum(count.values())
+    left = total - sum(one.values())
+    size = total + (left < 1e-9)
+
+    def low(w):
+        return one.get(w, left if left > 1e-9 else 1.0) / size
+
+    def chance(first, second):
+        after = [w for v, w in follow if v == first]
+        if not after:
+            return low(second)
+        free = count[first] - sum(two[first, w] for w in after)
+        whole = count[first] + (free < 1e-9)
+        if (first, second) in two:
+            return two[first, second] / whole
+        return (free if free > 1e-9 else 1.0) / whole * low(second) / (1 - sum(map(low, after)))
+
+    return chance, set(count)
+
+
+@pytest.mark.parametrize("limits", [{}, {"held_pairs": 1.0, "numbers": 6}])
+def test_scores_equal_katz_by_hand(make_docs, words, limits):
+    draw = random.Random(11)
+    texts = [" ".join(draw.choice(words[:12] if draw.random() < 0.8 else words[:90]) for _ in range(draw.randrange(25)))
+             for _ in range(150)] + ["often often"] * 9
+    chance, known = katz_by_hand([text for i, text in enumerate(texts) if i % 5])
+    for first in [*list(known)[:20], "unheard"]:
+        assert abs(sum(chance(first, w) for w in [*known, "unheard"]) - 1) < 1e-9
+    docs = make_docs([(i, text, None, None) for i, text in enumerate(texts)]).withColumn("held_out", F.col("doc_id") % 5 == 0)
+    found = {r["doc_id"]: r["score"] for r in katz.score(docs, **limits).collect()}
+    for i, text in enumerate(texts):
+        mine = text.split()
+        assert abs(found[i] - sum(log10(chance(*p)) for p in zip([None, *mine], [*mine, None]))) < 1e-6, text
 
 
 def test_scores(make_docs, odd_docs, words):
