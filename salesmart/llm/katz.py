@@ -18,8 +18,8 @@ from salesmart.llm.shared import SharedTables
 
 # Most frequent words, which are numbered and whose counts every task holds; those of all others are joined.
 CODE_BITS = 18
-# Pairs with this share of all tokens, five million at most, are held by every task too.
-HELD_PAIRS = 2e-7
+# Most frequent pairs whose counts every task holds.
+HELD_PAIRS = 500_000
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -95,13 +95,26 @@ def _discounted(counts: DataFrame) -> Column:
     return F.col("n") * F.when(F.col("n") <= DISCOUNTED, of_low).otherwise(1.0)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest counts ``n``, ``most`` of them or fewer, found without ordering any."""
+    steps = (counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("rows"), F.min("n").alias("least"))
+             .orderBy(F.desc("step")).collect())  # a thousand at most
+    rows, least = 0, 2 ** 62
+    for step in steps:
+        rows += step["rows"]
+        if rows > most:
+            break
+        least = step["least"]
+    return counts.where(F.col("n") >= least)
+
+
 def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
     """``rows`` left-joined to ``words`` by ``code``; numbered words are few and never shuffled."""
     numbered = rows.where("code >= 0").join(F.broadcast(words.where("code >= 0")), "code", "left")
     return numbered.union(rows.where("code < 0").join(words.where("code < 0"), "code", "left"))
 
 
-def score(docs: DataFrame, held_pairs: float = HELD_PAIRS, numbers: int = 2 ** CODE_BITS) -> DataFrame:
+def score(docs: DataFrame, held_pairs: int = HELD_PAIRS, numbers: int = 2 ** CODE_BITS) -> DataFrame:
     """Log10 probabilities of ``docs(doc_id, text, held_out)``, learned from those not held out.
 
     A pair seen in training has its discounted share of the first word's count.
@@ -113,15 +126,15 @@ def score(docs: DataFrame, held_pairs: float = HELD_PAIRS, numbers: int = 2 ** C
     train_tokens, base_score, score``. ``base_score`` is that of a smoothed
     unigram model. Null and blank texts have one token, their end. Rows whose ``held_out``
     is null are scored like held-out ones. Without training texts, nothing is known and every
-    score is 0. ``held_pairs`` and ``numbers`` (of words) bound what tasks hold, not the result.
+    score is 0. ``held_pairs`` and ``numbers`` (of words) bound what tasks hold and change no result.
     """
     tables = SharedTables(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "held_out")
     training = docs.where("not held_out")
     counts = tables.keep(count_keys(training, tokens))
     total, types = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    often = counts.where("key != 0").orderBy(F.desc("n"), "key").limit(numbers - 1).select("key").toPandas()
-    numbered = np.concatenate([np.sort(often["key"].to_numpy(np.int64)), END])
+    often = _most_frequent(counts.where("key != 0"), numbers - 1).select("key").toArrow()
+    numbered = np.concatenate([np.sort(often["key"].to_numpy()), END])
 
     def codes(keys: np.ndarray) -> np.ndarray:
         """The numbers of frequent words and of the end; other words keep their hash."""
@@ -163,14 +176,13 @@ def score(docs: DataFrame, held_pairs: float = HELD_PAIRS, numbers: int = 2 ** C
         F.log10(F.col("n") + F.when(F.col("freed") == 0, 1).otherwise(0)).alias("size"),
         F.log10(F.when(F.col("freed") == 0, 1.0).otherwise(F.col("freed")) / (1 - F.col("seen"))).alias("open")))
 
-    held = words.where("code >= 0").select("code", "n", "size").toPandas()
+    held = words.where("code >= 0").select("code", "n", "size").toArrow()
     held_base, held_size = np.full(2 ** CODE_BITS, -1.0), np.zeros(2 ** CODE_BITS)
     held_known = np.zeros(2 ** CODE_BITS, bool)
-    held_base[held["code"]], held_size[held["code"]] = np.log10(held["n"] + 0.1), held["size"]
-    held_known[held["code"]] = True
-    often = pairs.where(F.col("n") >= held_pairs * total).select("pair", F.log10(kept_pair).alias("kept")).toPandas()
-    often = often.sort_values("pair")
-    often_pairs, often_kept = often["pair"].to_numpy(np.int64), often["kept"].to_numpy(float)
+    place = held["code"].to_numpy()
+    held_base[place], held_size[place], held_known[place] = np.log10(held["n"].to_numpy() + 0.1), held["size"].to_numpy(), True
+    often = _most_frequent(pairs, held_pairs).select("pair", F.log10(kept_pair).alias("kept")).toArrow().sort_by("pair")
+    often_pairs, often_kept = often["pair"].to_numpy(), often["kept"].to_numpy()
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
