@@ -241,31 +241,20 @@ def gold_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_by_year_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the fact split into one folder per order year; lines and revenue per written year."""
-    pub = _pub(spark, source_dir)
-    fact = pub.table(spark, "gold", "fact_sales").select(*GOLD_COLUMNS["fact_sales"])
-    fact = fact.withColumn("calendar_year", (F.col("order_date_key") / 10000).cast("int"))
-    path = _export_path(pub, "fact_by_year")
-    write_table(fact, path, ["calendar_year"])
-    written = read_table(spark, path)
-    return written.groupBy("calendar_year").agg(F.count(F.lit(1)).cast("long").alias("fact_rows"),
+    """Lines and revenue in each of the year folders that the published fact is split into."""
+    fact = _pub(spark, source_dir).table(spark, "gold", "fact_sales")
+    return fact.groupBy(F.col(P.FACT_PARTITION).alias("calendar_year")).agg(F.count(F.lit(1)).cast("long").alias("fact_rows"),
                                                 F.sum("line_total").cast("decimal(38,4)").alias("revenue"))
 
 
 def summary_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the year-by-category aggregate and return the stored rows."""
-    pub = _pub(spark, source_dir)
-    path = _export_path(pub, "summary_year_category")
-    write_table(C.summary_year_category(pub.star(spark)), path)
-    return read_table(spark, path)
+    """The year-by-category aggregate that each gold load stores."""
+    return _pub(spark, source_dir).table(spark, "gold", P.SUMMARY)
 
 
 def yearly_summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue, cost, margin, units and lines read from the stored year-by-category summary."""
-    pub = _pub(spark, source_dir)
-    path = _export_path(pub, "summary_year_category")
-    write_table(C.summary_year_category(pub.star(spark)), path)
-    return C.roll_up_summary(read_table(spark, path), ["calendar_year"])
+    return C.roll_up_summary(summary_year_category(spark, source_dir), ["calendar_year"])
 
 
 # Data quality

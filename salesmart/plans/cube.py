@@ -232,26 +232,14 @@ def executive_kpis(star: Star) -> DataFrame:
     return evaluate(star, ["total_revenue", "gross_margin_pct", "order_count", "customer_count"], [])
 
 
-def summary_year_category(star: Star) -> DataFrame:
-    """Year-by-category aggregate of the fact; only the additive columns may be summed further."""
-    f = fact_lines(star, "calendar_year", "category_name", measures=M.FACT_COLUMNS)
-    return f.groupBy("calendar_year", "category_name").agg(
-        rev().alias("revenue"), F.sum(M.line_cost()).cast(MONEY_SUM).alias("total_cost"),
-        rev("gross_margin").alias("gross_margin"), F.sum("order_quantity").cast("long").alias("units_sold"),
-        F.count_distinct("sales_order_id").cast("long").alias("order_count"),
-        F.count(F.lit(1)).cast("long").alias("line_count"))
-
-
 def approx_monthly_customers(star: Star, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct customer IDs per month, with a HyperLogLog++ sketch.
 
-    Lines are first reduced to distinct (month, customer version) pairs, the
-    version is mapped to its customer ID, and the sketch counts the IDs.
+    The fact stores each line's customer ID, so one scan fills the sketches
+    and only these are shuffled.
     """
-    f = fact_lines(star, "calendar_year", "calendar_month", measures=("customer_key",))
-    pairs = f.select("calendar_year", "calendar_month", "customer_key").distinct()
-    dim = star.small("dim_customer", star.dim_customer.select("customer_key", "customer_id"))
-    return pairs.join(dim, "customer_key").groupBy("calendar_year", "calendar_month").agg(
+    f = fact_lines(star, "calendar_year", "calendar_month", measures=("customer_id",))
+    return f.groupBy("calendar_year", "calendar_month").agg(
         F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("approx_customers"))
 
 

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.scalar import MONEY, date_key, full_name
+from salesmart.functions import measures
+from salesmart.functions.scalar import MONEY, MONEY_SUM, date_key, full_name, key_year
 from salesmart.operators.joins import hot_keys, lookup_or_unknown, point_in_time_join, sized_broadcast
 from salesmart.operators.ranking import assign_keys
 
@@ -108,13 +109,6 @@ def dim_customer(history: DataFrame, territories: DataFrame, rows: dict[str, int
     return _keyed(c, ["customer_id", "valid_from", "silver_customer_sk"], "customer_key", rows.get("customer"))
 
 
-FACT_COLUMNS = [
-    "sales_order_detail_id", "sales_order_id", "order_date_key", "customer_key", "product_key", "territory_key",
-    "sales_person_key", "order_quantity", "unit_price", "unit_price_discount", "line_total", "standard_cost",
-    "tax_amt", "freight", "gross_margin",
-]
-
-
 def resolve_lines(lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame,
                   territories: DataFrame, reps: DataFrame, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Silver lines with their five dimension keys; lines without a day, customer version or product drop out.
@@ -146,7 +140,10 @@ def resolve_lines(lines: DataFrame, dates: DataFrame, customers: DataFrame, prod
 
 def fact_sales(lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame,
                territories: DataFrame, reps: DataFrame, dim_rows: dict[str, int] | None = None) -> DataFrame:
-    """One fact row per resolved order line, with today's product cost and the gross margin."""
+    """One fact row per resolved order line, with today's product cost and the gross margin.
+
+    The customer ID is stored beside the key of the customer's version, so customers are counted without a join.
+    """
     r = resolve_lines(lines, dates, customers, products, territories, reps, dim_rows)
     return r.select(
         "sales_order_detail_id", "sales_order_id", "order_date_key",
@@ -155,4 +152,18 @@ def fact_sales(lines: DataFrame, dates: DataFrame, customers: DataFrame, product
         F.col("order_qty").cast("int").alias("order_quantity"), "unit_price", "unit_price_discount", "line_total",
         "standard_cost", F.col("allocated_tax_amt").alias("tax_amt"), F.col("allocated_freight").alias("freight"),
         (F.col("line_total") - F.col("standard_cost") * F.col("order_qty")).cast(MONEY).alias("gross_margin"),
+        "customer_id",
     )
+
+
+def summary_year_category(fact: DataFrame, products: DataFrame, dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Year-by-category aggregate of the fact; only the additive columns may be summed further."""
+    p = products.select("product_key", "category_name")
+    lines = fact.join(sized_broadcast(p, (dim_rows or {}).get("dim_product")), "product_key")
+    return lines.groupBy(key_year("order_date_key").alias("calendar_year"), "category_name").agg(
+        F.sum("line_total").cast(MONEY_SUM).alias("revenue"),
+        F.sum(measures.line_cost()).cast(MONEY_SUM).alias("total_cost"),
+        F.sum("gross_margin").cast(MONEY_SUM).alias("gross_margin"),
+        F.sum("order_quantity").cast("long").alias("units_sold"),
+        F.count_distinct("sales_order_id").cast("long").alias("order_count"),
+        F.count(F.lit(1)).cast("long").alias("line_count"))

@@ -32,6 +32,7 @@ STAGES = ("bronze", "silver", "gold")
 SILVER_TABLES = ("territory", "sales_person", "product", "sales_order", "customer")
 GOLD_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_territory", "dim_sales_person", "fact_sales")
 FACT_PARTITION = "order_year"
+SUMMARY = "summary_year_category"  # published with the gold tables, for reports that need no fact rows
 WRITERS = 8
 
 
@@ -183,6 +184,8 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
     tables.update(fpath)
     rows.update(frows)
     written = read_table(spark, fpath["fact_sales"])
+    summary = gold.summary_year_category(written, d["dim_product"], rows)
+    tables.update(_write_all(wh, "gold", batch_id, {SUMMARY: summary})[0])
     assert_unique(spark, [
         ("dim_territory", d["dim_territory"], ["territory_id"]),
         ("dim_sales_person", d["dim_sales_person"], ["business_entity_id"]),

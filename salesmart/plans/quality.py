@@ -31,9 +31,9 @@ def row_fingerprints(df: DataFrame, key: list[str], required: list[str]) -> Data
     for i, c in enumerate(cols[:63]):
         mask = mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
     if len(cols) > 63:
-        mask = F.concat_ws(",", mask.cast("string"), *[c.isNull().cast("int").cast("string") for c in cols[63:]])
+        mask = F.xxhash64(mask, *[c.isNull() for c in cols[63:]])
     return df.select(*[F.col(f"`{c}`") for c in key], F.xxhash64(*cols).alias("__fp1"),
-                     F.hash(*cols).alias("__fp2"), mask.cast("string").alias("__nulls"),
+                     F.hash(*cols).alias("__fp2"), mask.alias("__nulls"),
                      _any_null(key).alias("__null_key"), _any_null(required).alias("__null_req"))
 
 
@@ -43,20 +43,23 @@ def key_constraints(df: DataFrame, spec: SourceTable) -> DataFrame:
     ``null_keys`` counts rows with a NULL key part; ``repeated_keys`` counts key
     values held by more than one row; ``conflicting_keys`` counts key values
     held by rows that differ in some column; ``null_required`` counts rows
-    with a NULL in a NOT NULL column. Rows are first collapsed to distinct
-    row fingerprints with their multiplicity (combined map-side), so hot
-    repeated rows never reach one task whole.
+    with a NULL in a NOT NULL column. One shuffle by key does it all: rows of a
+    key differ if the smallest and the largest of their fingerprints do. Counts,
+    minima and maxima are combined map-side, so hot repeated rows never reach
+    one task whole.
     """
     key = list(spec.key)
-    variants = row_fingerprints(df, key, spec.required).groupBy(
-        *key, "__fp1", "__fp2", "__nulls", "__null_key", "__null_req").agg(F.count(F.lit(1)).alias("__copies"))
-    per_key = variants.groupBy(*key, "__null_key").agg(
-        F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__variants"),
-        F.sum(F.when(F.col("__null_req"), F.col("__copies")).otherwise(0)).alias("__req"))
+    prints = ("__fp1", "__fp2", "__nulls")
+    per_key = row_fingerprints(df, key, spec.required).groupBy(*key, "__null_key").agg(
+        F.count(F.lit(1)).alias("__rows"), F.count_if("__null_req").alias("__req"),
+        *[f(p).alias(f"{p}_{f.__name__}") for p in prints for f in (F.min, F.max)])
+    differ = F.lit(False)
+    for p in prints:
+        differ = differ | (F.col(f"{p}_min") < F.col(f"{p}_max"))
     return per_key.agg(
         F.coalesce(F.sum(F.when(F.col("__null_key"), F.col("__rows"))), F.lit(0)).cast("long").alias("null_keys"),
         F.count_if(~F.col("__null_key") & (F.col("__rows") > 1)).cast("long").alias("repeated_keys"),
-        F.count_if(~F.col("__null_key") & (F.col("__variants") > 1)).cast("long").alias("conflicting_keys"),
+        F.count_if(~F.col("__null_key") & differ).cast("long").alias("conflicting_keys"),
         F.coalesce(F.sum("__req"), F.lit(0)).cast("long").alias("null_required"),
     ).select(F.lit(spec.name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
              "null_keys", "repeated_keys", "conflicting_keys", "null_required")

@@ -80,21 +80,24 @@ SALES_ORDER_COLUMNS = [
 def order_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Distinct lines joined to their distinct header, with tax and freight allocated.
 
-    Exact repeats count once; lines without a header are dropped. Repeats are
+    Repeats count once; lines without a header are dropped. Only the columns
+    that lines carry are read and compared, so comments and GUIDs are never
+    shuffled; rows that differ in those alone are found by the key check of the
+    landed tables. Repeats are
     collapsed by an aggregation that combines them map-side before its
     shuffle, so even a huge group of identical rows never reaches one task
     whole. Both sides are then shuffled by order ID once: the join and the
     per-order window share that partitioning. An order's lines are bounded in
     number, so the window never holds a hot group.
     """
-    h = header.distinct().select(
+    h = header.select(
         F.col("sales_order_id").alias("__order_id"), "order_date", "due_date", "ship_date", "status",
         "online_order_flag", "customer_id", "sales_person_id", "territory_id", "bill_to_address_id",
         "ship_to_address_id", F.col("sub_total").alias("header_sub_total"),
-        F.col("tax_amt").alias("header_tax_amt"), F.col("freight").alias("header_freight"), "currency_rate_id")
-    d = detail.distinct().select(
+        F.col("tax_amt").alias("header_tax_amt"), F.col("freight").alias("header_freight"), "currency_rate_id").distinct()
+    d = detail.select(
         "sales_order_id", "sales_order_detail_id", "carrier_tracking_number", "order_qty", "product_id",
-        "special_offer_id", "unit_price", "unit_price_discount", "line_total", "modified_date")
+        "special_offer_id", "unit_price", "unit_price_discount", "line_total", "modified_date").distinct()
     lines = d.join(h, F.col("sales_order_id") == F.col("__order_id"), "inner").drop("__order_id")
     order_total = F.sum("line_total").over(Window.partitionBy("sales_order_id"))
     lines = lines.withColumn("__order_total", order_total)

@@ -30,6 +30,8 @@ from salesmart.plans import silver
 from salesmart.sources.schemas import ORDER_DETAIL, ORDER_HEADER
 
 BATCH = "batch_id"
+# Times keep their microseconds on the way through JSON.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 EMIT_SCHEMA = "sales_order_id long, header string, line string"
 STATE_SCHEMA = "header string, lines string"
 
@@ -40,7 +42,7 @@ def _event_stream(spark: SparkSession, path: str, schema, kind: str, max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.parquet(path)
     return df.select(F.lit(kind).alias("kind"), F.col("sales_order_id"),
-                     F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("payload"))
+                     F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()]), JSON_TIMES).alias("payload"))
 
 
 def order_merger():
@@ -48,8 +50,7 @@ def order_merger():
 
     It merges new header and line rows of one order into its state and emits
     the whole order once it has a header. Rows are kept as their JSON text,
-    so exact repeats collapse. Should two different headers arrive for one
-    order, the larger text is kept, which does not depend on arrival order.
+    so exact repeats collapse. Two different headers for one order are an error.
     The function imports what it needs itself: executors do not need this
     package installed.
     """
@@ -65,7 +66,9 @@ def order_merger():
         for pdf in batches:
             for kind, payload in zip(pdf["kind"], pdf["payload"]):
                 if kind == "header":
-                    header = payload if header is None else max(header, payload)
+                    if header not in (None, payload):
+                        raise ValueError(f"order {key[0]} has two different headers")
+                    header = payload
                 else:
                     lines.add(payload)
         ordered = sorted(lines)
@@ -79,14 +82,17 @@ def order_merger():
 
 def allocate_emitted(emitted: DataFrame, load_time: dt.datetime, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
     """Typed, allocated silver order lines of the orders in ``emitted`` (each order complete)."""
-    h = emitted.select(F.from_json("header", ORDER_HEADER.schema).alias("r")).select("r.*")
-    d = emitted.select(F.from_json("line", ORDER_DETAIL.schema).alias("r")).select("r.*")
+    h = emitted.select(F.from_json("header", ORDER_HEADER.schema, JSON_TIMES).alias("r")).select("r.*")
+    d = emitted.select(F.from_json("line", ORDER_DETAIL.schema, JSON_TIMES).alias("r")).select("r.*")
     return silver.silver_sales_order(h, d, load_time, as_of)
 
 
 def write_batch(emitted: DataFrame, batch_id: int, root: str) -> None:
     load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     out = allocate_emitted(emitted, load_time).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    twice = out.groupBy("sales_order_detail_id").count().where("count > 1").head(1)
+    if twice:
+        raise ValueError(f"sales_order_detail_id {twice[0][0]} carries two different rows")
     out.write.mode("overwrite").parquet(f"{root}/emitted/{BATCH}={batch_id}")
 
 

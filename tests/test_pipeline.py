@@ -155,3 +155,25 @@ def test_a_stage_that_fails_after_writing_is_resumed(spark, fresh, monkeypatch,
     rows = {r["package_name"]: r for r in jobs.rerun_after_failure(spark, src).collect()}
     assert {r["batch_id"] for r in rows.values()} == {failed.batch_id}
     assert {name: r["status"] for name, r in rows.items()} == {"bronze": "Success", "silver": "Success", "gold": "Success"}
+
+
+def test_a_failing_audit_fails_the_stage(spark, fresh, monkeypatch):
+    src, wh = fresh
+
+    def full(*args):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(pipeline, "_append_gold_audit", full)
+    assert pipeline.run_pipeline(spark, src, wh).statuses["gold"] == "Failed"
+    assert {r["status"] for r in runlog.run_log(spark, wh).collect()} == {"Success", "Failed"}
+    assert "gold" not in runlog.latest_successes(spark, wh)
+
+
+def test_an_unreadable_log_is_not_taken_for_an_empty_one(spark):
+    wh = Warehouse(tempfile.mkdtemp(prefix="salesmart-wh-"))
+    assert runlog.latest_successes(spark, wh) == {}
+    os.makedirs(wh.log_path("etl_log"))
+    with open(os.path.join(wh.log_path("etl_log"), "part-0.parquet"), "w") as file:
+        file.write("no Parquet file, made up for the test")
+    with pytest.raises(Exception, match="part-0"):
+        runlog.latest_successes(spark, wh)

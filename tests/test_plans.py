@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import silver
+from salesmart.sources.reader import read_source
 
 
 def _plan(df) -> str:
@@ -32,3 +34,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.revenue_by_year_region(spark, small_dir))
     fact_scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "line_total" in line][0]
     assert "gross_margin" not in fact_scan and "unit_price" not in fact_scan
+
+
+def test_order_lines_leave_free_text_unread(spark, small_dir):
+    lines = silver.order_lines(read_source(spark, small_dir, "order_header"), read_source(spark, small_dir, "order_detail"))
+    plan = _plan(lines)
+    assert "comment" not in plan and "rowguid" not in plan
+
+
+def test_customer_estimate_needs_no_join(spark, small_dir):
+    assert "Join" not in _plan(jobs.approx_monthly_customers(spark, small_dir))

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from salesmart.plans import silver
@@ -61,3 +63,23 @@ def test_stream_lines_before_headers_late_lines_and_restart(spark, odd_dir):
     q = ingest.start_ingest(spark, f"{hdir}/*/*.parquet", f"{ddir}/*/*.parquet", root, max_files=1)
     q.awaitTermination()
     _same(ingest.current_order_lines(spark, root), full)
+
+
+def _start(spark, base):
+    return ingest.start_ingest(spark, f"{base}/headers/*/*.parquet", f"{base}/lines/*/*.parquet", f"{base}/out")
+
+
+def test_stream_keeps_microseconds_and_refuses_a_second_version_of_a_line(spark, odd_dir):
+    later = F.expr("modified_date + interval 123 microseconds")
+    header = read_source(spark, odd_dir, "order_header")
+    detail = read_source(spark, odd_dir, "order_detail").withColumn("modified_date", later)
+    base = tempfile.mkdtemp(prefix="salesmart-stream-")
+    header.write.parquet(f"{base}/headers/0")
+    detail.write.parquet(f"{base}/lines/0")
+    _start(spark, base).awaitTermination()
+    _same(ingest.current_order_lines(spark, f"{base}/out"), silver.silver_sales_order(header, detail, dt.datetime(2025, 1, 1)))
+    # a changed copy of one line that has a header, made up for the test
+    line = detail.join(header.select("sales_order_id"), "sales_order_id", "left_semi").select(detail.columns).limit(1)
+    line.withColumn("order_qty", (F.col("order_qty") + 1).cast("smallint")).write.parquet(f"{base}/lines/1")
+    with pytest.raises(StreamingQueryException, match="two different rows"):
+        _start(spark, base).awaitTermination()
