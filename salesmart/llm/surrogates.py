@@ -22,9 +22,15 @@ ENDINGS = {("latin", "m"): "n", ("latin", "f"): "a", ("cyrillic", "m"): "н", ("
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _NAME = r"[^\W\d_a-zа-яà-ÿ][^\W\d_]+"
+# What a secret follows: a label such as api_key, authToken or "password", then = or a colon.
+_LABEL = (r"(?:(?i:token|secret|password)|(?<![^\W\d_])(?i:key)|(?<=[a-z])Key|(?i:(?<=api)key))"
+          r"\\?[\"'`]?[ \t]*[=:]+>?[ \t]*")
+# Every text with a secret has one of these in lower case.
+SECRET_HINTS = ("token", "key", "secret", "password", "akia")
 PATTERNS = (
     ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")),
-    ("secret", re.compile(r"(?<=password=)\S+|\bAKIA[0-9A-Z]{16}\b")),
+    ("secret", re.compile(_LABEL + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(\S*[^\W_]|\S+))"""
+                          r"|\bAKIA[0-9A-Z]{16}\b")),
     ("iban", re.compile(r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?\b")),
     ("ip", re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)")),
     ("card", re.compile(r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-])")),
@@ -37,16 +43,19 @@ PATTERNS = (
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, entity)`` of the personal data in a whole text, in order and without overlaps.
 
+    Whatever stands after a label such as ``token =`` or ``password:`` is a secret, with or
+    without quotes, as a plain word can be one too.
     Names are found after a title. Each word of a name is an entity: the last one a family
     name, one before it a given name with the title's gender, so later mentions agree.
     """
-    found = []
+    found, small = [], text.lower()
     for kind, pattern in PATTERNS:
-        if kind == "email" and "@" not in text:
+        if kind == "email" and "@" not in text or kind == "secret" and not any(hint in small for hint in SECRET_HINTS):
             continue
         for match in pattern.finditer(text):
             if kind != "name":
-                found.append((match.start(), match.end(), kind, match[0]))
+                value = match.lastindex or 0
+                found.append((*match.span(value), kind, match[value]))
                 continue
             gender = "m" if match[1] in TITLES["m"] else "f"
             if match[3]:

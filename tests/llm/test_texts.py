@@ -54,6 +54,22 @@ def test_surrogates_hide_entities_and_keep_their_form(make_docs):
     assert surrogates.pseudonymise(make_docs([]), "k").count() == 0
 
 
+def test_labelled_secrets_are_replaced(make_docs):
+    """All secrets are made up for the test."""
+    secret = "95017526fc608ad71587f8ea5418b66ff2e6d38a"
+    rows = {f'so token = "{secret}" it': secret, f"TOKEN: {secret}, then": secret, "api_key='a b-7' end": "a b-7",
+            '{"clientSecret": "Xy9\\"z", "n": 1}': "Xy9", "Password: letmein.": "letmein", "apiKey=q1w2e3&n=1": "q1w2e3",
+            "dbpassword=hunter2x": "hunter2x"}
+    docs = make_docs([(i, text, None, None) for i, text in enumerate(rows)] + [(99, "monkey: banana, 3 tokens", None, None)])
+    found = {r["doc_id"]: r for r in surrogates.pseudonymise(docs, "k").collect()}
+    for i, (text, value) in enumerate(rows.items()):
+        new = found[i]["text"]
+        assert value not in new and found[i]["entities"] == 1 and len(new) == len(text), new
+        assert new.startswith(text[:text.index(value)])
+    assert found[0]["text"][12:52] == found[1]["text"][7:47] and found[0]["text"].endswith('" it')
+    assert found[99]["text"] == "monkey: banana, 3 tokens"
+
+
 def test_surrogates_never_collide(spark):
     names = [(kind, entity) for kind, entity in
              [("email", f"{a}@{b}.com") for a in "abcdefghijklmnop" for b in "xyzuvw"]
