@@ -21,7 +21,14 @@ SYLLABLES = {"latin": ("ba", "da", "fe", "go", "ka", "li", "mo", "na", "pe", "ri
 ENDINGS = {("latin", "m"): "n", ("latin", "f"): "a", ("cyrillic", "m"): "н", ("cyrillic", "f"): "а"}
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
-_NAME = r"[^\W\d_a-zа-яà-ÿ][^\W\d_]+"
+_UPPER, _LETTER = r"[^\W\d_a-zа-яà-ÿ]", r"[^\W\d_]"
+# A capitalised word that is no title itself.
+_NAME = rf"(?<!{_LETTER})(?!(?:{_TITLE}|Dr|Prof)(?!{_LETTER})){_UPPER}{_LETTER}+"
+# What can stand before a word of a name: a degree, an initial, the O' of O'Neill, or particles.
+_BEFORE = (rf"(?:(?:Dr|Prof)\.? |{_UPPER}(?:\. ?|['’]| )"
+           r"|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|zu|ten|ter)[ -])*")
+NAME = re.compile(_NAME)
+TITLED = re.compile(rf"\b({_TITLE})\.? ({_BEFORE}{_NAME}(?:[ -]{_BEFORE}{_NAME})*)")
 # What a secret follows: a label such as api_key, authToken or "password", then = or a colon.
 _LABEL = (r"(?:(?i:token|secret|password)|(?<![^\W\d_])(?i:key)|(?<=[a-z])Key|(?i:(?<=api)key))"
           r"\\?[\"'`]?[ \t]*[=:]+>?[ \t]*")
@@ -36,32 +43,58 @@ PATTERNS = (
     ("card", re.compile(r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-])")),
     ("phone", re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
                          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)")),
-    ("name", re.compile(rf"\b({_TITLE})\.? ({_NAME})(?: ({_NAME}))?")),
 )
 
 
+def find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """``(start, end, kind, name)`` of every mention of the names that follow a title somewhere in the text.
+
+    All capitalised words after the title belong to the name. The last one is a family name,
+    those before it are given names with the title's gender. Mentions in capitals have the
+    name's usual spelling as ``name``.
+    """
+    full, alone, given, family, spelling = {}, {}, {}, {}, {}
+    for match in TITLED.finditer(text):
+        words = NAME.findall(match[2])
+        for word in words:
+            if not word.isupper():
+                spelling[word.upper()] = word
+        *first, last = [word.upper() for word in words]
+        kind = "given m" if match[1] in TITLES["m"] else "given f"
+        if first:
+            full[*first, last] = [kind] * len(first) + ["family"]
+            given |= {word: given.get(word, kind) for word in first}
+        (family if first else alone)[last] = "family"
+    if not alone and not full:
+        return []
+    kinds = alone | given | family  # a name seen only alone may be one that is given elsewhere
+    mentions = [match for match in NAME.finditer(text) if match[0].upper() in kinds]
+    words, out = [match[0].upper() for match in mentions], []
+    lengths = sorted({len(name) for name in full}, reverse=True)
+    while len(out) < len(words):
+        at = len(out)
+        name = next((key for n in lengths if (key := tuple(words[at:at + n])) in full), None)
+        for kind in full[name] if name else [kinds[words[at]]]:
+            match, word = mentions[len(out)], words[len(out)]
+            out.append((*match.span(), kind, spelling.get(word, word.title())))
+    return out
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, entity)`` of the personal data in a whole text, in order and without overlaps.
 
     Whatever stands after a label such as ``token =`` or ``password:`` is a secret, with or
     without quotes, as a plain word can be one too.
-    Names are found after a title. Each word of a name is an entity: the last one a family
-    name, one before it a given name with the title's gender, so later mentions agree.
+    Names are those that follow a title somewhere in the text. Each word of a name is an entity, so
+    that all mentions agree.
     """
-    found, small = [], text.lower()
+    found, small = find_names(text), text.lower()
     for kind, pattern in PATTERNS:
         if kind == "email" and "@" not in text or kind == "secret" and not any(hint in small for hint in SECRET_HINTS):
             continue
         for match in pattern.finditer(text):
-            if kind != "name":
-                value = match.lastindex or 0
-                found.append((*match.span(value), kind, match[value]))
-                continue
-            gender = "m" if match[1] in TITLES["m"] else "f"
-            if match[3]:
-                found.append((match.start(2), match.end(2), f"given {gender}", match[2]))
-            last = 3 if match[3] else 2
-            found.append((match.start(last), match.end(last), "family", match[last]))
+            value = match.lastindex or 0
+            found.append((*match.span(value), kind, match[value]))
     found.sort(key=lambda span: (span[0], -span[1]))
     out = []
     for span in found:
@@ -128,12 +161,16 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def entities_of(texts: pd.Series) -> pd.Series:
-    """The entities of each text, with the end of the one before; null for a text without any."""
+    """The entities of each text, with the end of the one before; null for a text without any.
+
+    ``capitals`` marks mentions of a name in capitals.
+    """
     out = []
     for text in texts:
         found = find_entities(text) if text else []
         before = [0, *(end for _, end, _, _ in found)]
-        out.append([dict(before=b, start=start, end=end, kind=kind, entity=entity)
+        out.append([dict(before=b, start=start, end=end, kind=kind, entity=entity,
+                         capitals=entity != text[start:end] and text[start:end].isupper())
                     for b, (start, end, kind, entity) in zip(before, found)] or None)
     return pd.Series(out, dtype=object)
 
@@ -147,13 +184,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     stay null; texts without personal data stay as they are.
     """
     tables = SharedTables(docs.sparkSession)
-    found = F.pandas_udf(entities_of, "array<struct<before:int,start:int,end:int,kind:string,entity:string>>")
+    found = F.pandas_udf(
+        entities_of, "array<struct<before:int,start:int,end:int,kind:string,entity:string,capitals:boolean>>")
     texts = tables.keep(docs.select("doc_id", "text", found("text").alias("found"))
                         .withColumn("row", F.monotonically_increasing_id()))
     spans = texts.select("row", F.explode("found").alias("span")).select("row", "span.*")
     named = assign_surrogates(spans.select("kind", "entity"), key)
+    written = F.when(F.col("capitals"), F.upper("surrogate")).otherwise(F.col("surrogate")).alias("surrogate")
     spans = tables.keep(spans.join(named, ["kind", "entity"]).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "before", "surrogate"))).alias("spans")))
+        F.array_sort(F.collect_list(F.struct("start", "end", "before", written))).alias("spans")))
     parts = F.transform("spans", lambda s: F.concat(
         F.substring(F.col("text"), s["before"] + 1, s["start"] - s["before"]), s["surrogate"]))
     tail = F.substring(F.col("text"), F.element_at("spans", -1)["end"] + 1, F.length("text"))

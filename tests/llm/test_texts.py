@@ -54,6 +54,26 @@ def test_surrogates_hide_entities_and_keep_their_form(make_docs):
     assert surrogates.pseudonymise(make_docs([]), "k").count() == 0
 
 
+def test_every_mention_of_a_titled_name_is_replaced(make_docs):
+    """All names are made up for the test."""
+    docs = ["Ann rang. Mrs Ann Lee called. Ann Lee said: LEE, Ann's Leeds; Miss Ann left.",
+            "Mr John Paul Smith, so Paul Smith and John.", "Herr Dr. J. Weber-Roth met Frau von der Aue. Roth, Aue, Weber.",
+            "Ann Lee has no title here.", "Mr Kim Lee and Mrs Kim Roe: Kim Roe."]
+    rows = surrogates.pseudonymise(make_docs([(i, text, None, None) for i, text in enumerate(docs)]), "k").collect()
+    new = {r["doc_id"]: r["text"] for r in rows}
+    ann, lee = new[0].split("Mrs ")[1].split()[:2]
+    assert new[0] == f"{ann} rang. Mrs {ann} {lee} called. {ann} {lee} said: {lee.upper()}, {ann}'s Leeds; Miss {ann} left."
+    john, paul, smith = new[1][3:].split(",")[0].split()
+    assert new[1] == f"Mr {john} {paul} {smith}, so {paul} {smith} and {john}."
+    weber, roth = new[2].split("J. ")[1].split()[0].split("-")
+    aue = new[2].split("der ")[1].split(".")[0]
+    assert new[2] == f"Herr Dr. J. {weber}-{roth} met Frau von der {aue}. {roth}, {aue}, {weber}."
+    assert not {ann, lee, john, paul, smith, weber, roth, aue} & set("Ann Lee John Paul Smith Weber Roth Aue".split())
+    assert new[3] == docs[3]
+    kim, roe = new[4].split("Mrs ")[1].split(":")[0].split()
+    assert new[4].split()[1].endswith("n") and kim.endswith("a") and new[4].endswith(f": {kim} {roe}.")
+
+
 def test_labelled_secrets_are_replaced(make_docs):
     """All secrets are made up for the test."""
     secret = "95017526fc608ad71587f8ea5418b66ff2e6d38a"
