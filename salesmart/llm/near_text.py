@@ -80,7 +80,8 @@ def plausible(registers: np.ndarray, sizes: np.ndarray, threshold: float) -> np.
 
     seen = np.minimum(equal / REGISTERS, most)
     near = (seen >= threshold) | (likelihood(seen) - likelihood(np.minimum(threshold, most)) <= MARGIN)
-    return near & (most >= threshold)
+    # in integers, as a quotient of sizes can be rounded to just below the threshold
+    return near & (100 * np.minimum(a, b) >= round(100 * threshold) * np.maximum(a, b))
 
 
 def overlapping(sets: list[np.ndarray], percent: int) -> np.ndarray:

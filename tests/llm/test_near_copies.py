@@ -80,6 +80,15 @@ def test_likelihood_keeps_similar_and_drops_unlike_sets():
     assert (union == np.maximum(*map(near_text.sketch, sets[:2]))).all()
 
 
+def test_a_set_in_another_at_the_threshold_is_compared():
+    words = [f"w{i}".encode() for i in range(504)]
+    for k in (1, 2, 7, 100):  # 4k of 5k shingles
+        sets = [near_text.shingles(b" ".join(words[:n * k + 4])) for n in (4, 5)]
+        sizes = np.array([len(s) for s in sets])
+        assert list(sizes) == [4 * k, 5 * k] and near_text.overlapping(sets, 80)[0, 1]
+        assert near_text.plausible(np.stack([near_text.sketch(s) for s in sets]), sizes, 0.8)[0, 1]
+
+
 def test_exact_copies_match_a_direct_grouping(odd_docs, make_docs):
     for bits in (64, 17, 3):  # few bits make different texts collide
         found = exact_duplicates(odd_docs, capacity=2, hash_bits=bits).collect()
