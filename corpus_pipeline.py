@@ -26,7 +26,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only_kept(docs, near_text.near_duplicates(docs))
+    found = near_text.near_duplicates(docs).withColumnRenamed("text_hash", "_hash")
+    hashed = docs.withColumn("_hash", near_text.text_hash(F.col("text")))
+    return _only_kept(hashed, found, "_hash").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -44,12 +46,13 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     return queries.encode(docs)
 
 
-def _only_kept(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents that ``found`` keeps; of rows with one doc_id and one text, one stays.
+def _only_kept(docs: DataFrame, found: DataFrame, *same: str) -> DataFrame:
+    """The documents that ``found`` keeps, by doc_id and the columns ``same``.
 
+    Of rows with one doc_id and one text, one stays.
     Rows without a doc_id can't be named as copies, so all of them stay.
     """
-    named = (docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+    named = (docs.join(found.where("kept").select("doc_id", *same), ["doc_id", *same], "left_semi")
              .withColumn("_text", F.xxhash64(exact_dedup.without_spaces(F.col("text"))))
              .dropDuplicates(["doc_id", "_text"]))
     return named.select(*docs.columns).union(docs.where("doc_id is null"))

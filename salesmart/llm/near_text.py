@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.shared import SharedTables, by_group, connected_components, in_blocks
@@ -120,25 +120,30 @@ def tree(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         out = []
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
+        for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
             found = shingles(text)
             mixed = found * (found >> np.uint64(7) | np.uint64(1))
             one, two = found.sum(dtype=np.uint64), mixed.sum(dtype=np.uint64)
-            out.append((doc_id, len(found), int(one.astype(np.int64)), int(two.astype(np.int64)),
+            out.append((doc_id, text_hash, len(found), int(one.astype(np.int64)), int(two.astype(np.int64)),
                         sketch(found).tobytes() if len(found) else None))
-        yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "one", "two", "sketch"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(out, columns=["doc_id", "text_hash", "n_shingles", "one", "two", "sketch"]).astype({"doc_id": "Int64"})
 
 
 def _links(frame: pd.DataFrame, compare) -> pd.DataFrame:
     """Trees of the links that ``compare`` finds within each group of the frame."""
     found = []
     for _, rows in frame.groupby("group", sort=False):
-        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
+        rows = rows.drop_duplicates("set_id").sort_values("set_id")
         if len(rows) > 1:
-            found.append(tree(rows["doc_id"].to_numpy(), compare(rows)))
+            found.append(tree(rows["set_id"].to_numpy(), compare(rows)))
     return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
 
+def text_hash(text: Column) -> Column:
+    """Tells apart the texts of rows with one doc_id."""
+    return F.xxhash64(text.cast("binary"))
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """Components of ``docs(doc_id, text)`` that share at least ``threshold`` percent of their shingles.
 
@@ -149,48 +154,58 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     3. Within each cluster, full shingle sets are compared. Large clusters are split into
        blocks, every pair of which is one task's work; only a tree of the links found leaves it.
 
-    Returns one row per input row: ``doc_id, n_shingles, component_id, kept``.
+    Returns one row per input row: ``doc_id, text_hash, n_shingles, component_id, kept``.
+    The component is named by its smallest doc_id, whose text is kept. Different texts of one doc_id are
+    compared like any others, so one can be kept without the other.
     Texts without words are linked with nothing. Rows without a doc_id can't be
     named as part of a component and stay alone unless their set equals another's.
     """
     tables = SharedTables(docs.sparkSession)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.col("text").cast("binary").alias("text"))
     rows = tables.keep(texts.mapInPandas(
-        _signatures, "doc_id long, n_shingles long, one long, two long, sketch binary"))
+        _signatures, "doc_id long, text_hash long, n_shingles long, one long, two long, sketch binary"))
     filled = rows.where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
     sets = tables.keep(filled.groupBy("one", "two", "n_shingles")
-                       .agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch")))
+                       .agg(first.alias("first"), F.first("sketch").alias("sketch"))
+                       .withColumn("set_id", F.monotonically_increasing_id()))
 
     bands = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 1 + 2 * ROWS * i, 2 * ROWS))
                                 for i in range(BANDS)]))
-    named = sets.where("first is not null")
-    banded = named.select(F.col("first").alias("doc_id"), bands.alias("band"))
+    named = sets.where("first.doc_id is not null")
+    banded = named.select("set_id", bands.alias("band"))
     # pairs of near copies agree in many bands: of bands with the same rows, one is enough
-    alike = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)"))
+    alike = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)"))
                                        .alias("who")).where("n > 1")
     single = tables.keep(alike.groupBy("n", "who").agg(F.min("band").alias("band")).select("band"))
-    members = (banded.join(single, "band")
-               .join(named.select(F.col("first").alias("doc_id"), "n_shingles", "sketch"), "doc_id"))
+    members = banded.join(single, "band").join(named.select("set_id", "n_shingles", "sketch"), "set_id")
 
     def estimate(rows: pd.DataFrame) -> np.ndarray:
         registers = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(len(rows), REGISTERS)
         return plausible(registers, rows["n_shingles"].to_numpy(), threshold / 100)
 
-    candidates = by_group(in_blocks(members, "band", "doc_id", BLOCK),
+    candidates = by_group(in_blocks(members, "band", "set_id", BLOCK),
                           lambda frame: _links(frame, estimate), "a long, b long")
     cluster = connected_components(candidates)
-    cluster = tables.keep(cluster.union(cluster.select("component", "component").distinct()))
+    cluster = tables.keep(cluster.union(cluster.select("component", "component").distinct())
+                          .withColumnRenamed("id", "set_id")
+                          .join(named.select("set_id", "first.doc_id", "first.text_hash"), "set_id"))
 
     def verify(rows: pd.DataFrame) -> np.ndarray:
         return overlapping([shingles(text) for text in rows["text"]], threshold)
 
-    clustered = cluster.withColumnRenamed("id", "doc_id").join(texts, "doc_id")
-    links = by_group(in_blocks(clustered, "component", "doc_id", BLOCK),
+    clustered = cluster.join(texts, ["doc_id", "text_hash"]).select("set_id", "component", "text")
+    links = by_group(in_blocks(clustered, "component", "set_id", BLOCK),
                      lambda frame: _links(frame, verify), "a long, b long")
-    component = connected_components(links)
-
-    sets = sets.drop("sketch").join(component, F.col("first") == F.col("id"), "left").select(
-        "one", "two", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    own = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    out = filled.join(sets, ["one", "two", "n_shingles"]).select("doc_id", "n_shingles", "component_id").union(own)
-    return tables.finish(out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    linked = connected_components(links).withColumnRenamed("id", "set_id")
+
+    sets = tables.keep(sets.drop("sketch").join(linked, "set_id", "left")
+                       .withColumn("component", F.coalesce("component", "set_id")))
+    best = sets.groupBy("component").agg(F.min("first").alias("best"))
+    sets = sets.join(best, "component").select("one", "two", "n_shingles", "best")
+    kept = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash"))
+    out = filled.join(sets, ["one", "two", "n_shingles"]).select(
+        "doc_id", "text_hash", "n_shingles", F.col("best.doc_id").alias("component_id"), kept.alias("kept"))
+    own = rows.where("n_shingles = 0").select(
+        "doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return tables.finish(out.union(own))

@@ -36,7 +36,7 @@ def word_count(text: Column) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents linked by sharing at least 85% of their five-word shingles."""
-    return near_text.near_duplicates(read(spark, source_dir, "documents"), threshold=85)
+    return near_text.near_duplicates(read(spark, source_dir, "documents"), threshold=85).drop("text_hash")
 
 
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:

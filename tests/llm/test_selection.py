@@ -111,3 +111,11 @@ def test_stages_lose_no_text_to_odd_doc_ids(spark, make_docs, small_dir):
     for name, stage in corpus_pipeline.STAGES[1:3]:
         found = {r["text"].strip() for r in stage(spark, docs, small_dir).collect()}
         assert found == {one, two, three}, name
+
+
+def test_a_near_copy_leaves_without_the_other_text_of_its_doc_id(spark, make_docs, small_dir):
+    one, two, three = (" ".join(f"{word}{i} and the" for i in range(40)) for word in ("river", "hill", "town"))
+    docs = make_docs([(1, one, "en", "a"), (2, one + " more", "en", "a"), (2, two, "en", "a"),
+                      (3, three, "en", "b"), (3, three + " more", "en", "b")])
+    found = [r["text"] for r in dict(corpus_pipeline.STAGES)["near copies"](spark, docs, small_dir).collect()]
+    assert len(found) == 3 and {one, two} < set(found)
