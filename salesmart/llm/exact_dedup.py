@@ -1,4 +1,4 @@
-"""Exact deduplication with an extendible-hash index on shared files."""
+"""Exact deduplication by grouping hashes; an extendible-hash directory lays out the table of distinct texts."""
 
 from __future__ import annotations
 
@@ -50,10 +50,10 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_TEXTS, hash_bits: i
 
     Every row is hashed once; rows of one text are counted before they are
     shuffled, so a text that holds a third of all rows adds one index record a
-    task. The index, one record per distinct text, is dealt out by its
-    directory: each bucket, a range of hash keys, belongs to one task, which
-    chains texts whose keys collide. Bytes are then compared: a row leaves
-    only if its text equals that of the row that stays.
+    task. Key and digest make the groups, and rows find theirs by a join on
+    both. The directory only sets which task writes which range of keys of the
+    table of distinct texts. Bytes are then compared: a row leaves only if its
+    text equals that of the row that stays.
 
     Returns one row per input row: ``doc_id, keep_id, group_size, kept,
     text_sha256``. The longest original text stays, then the smallest doc_id, null last.
