@@ -64,7 +64,7 @@ class Star:
 
 
 _LOCK = threading.Lock()
-_OPEN: dict[tuple[str, str], Published] = {}
+_OPEN: dict[tuple[str, str, str], Published] = {}
 
 
 def _app_id(spark: SparkSession) -> str:
@@ -97,11 +97,11 @@ def load_published(spark: SparkSession, wh: Warehouse, source_dir: str) -> Publi
 def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> Published:
     """Published warehouse of ``source_dir``; loads it once per application when needed."""
     source_dir = _normal(source_dir)
-    key = (_app_id(spark), str(source_dir))
+    wh = Warehouse.for_source(spark, source_dir)
+    key = (_app_id(spark), str(source_dir), wh.root)
     with _LOCK:
         if not refresh and key in _OPEN:
             return _OPEN[key]
-        wh = Warehouse.for_source(spark, source_dir)
         pub = None if refresh else load_published(spark, wh, source_dir)
         if pub is None:
             result = pipeline.run_pipeline(spark, source_dir, wh)
@@ -115,8 +115,9 @@ def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False)
 def forget(spark: SparkSession, source_dir: str) -> None:
     """Drop the cached handle so the next call re-reads the run log."""
     source_dir = _normal(source_dir)
+    root = Warehouse.for_source(spark, source_dir).root
     with _LOCK:
-        _OPEN.pop((_app_id(spark), str(source_dir)), None)
+        _OPEN.pop((_app_id(spark), str(source_dir), root), None)
 
 
 def open_star(spark: SparkSession, source_dir: str) -> Star:
