@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import SharedTables, by_group, connected_components, in_blocks
+from salesmart.llm.shared import SharedTables, connected_components, links_by_rounds, may_be_among
 
 WORDS = 5
 # Registers grow by one when the smallest draw of a set shrinks by this factor.
@@ -152,13 +152,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     2. Sketches that agree in a band of registers are compared by likelihood. What may
        be similar forms clusters.
     3. Within each cluster, full shingle sets are compared. Large clusters are split into
-       blocks, every pair of which is one task's work; only a tree of the links found leaves it.
+       blocks; only a tree of the links found leaves a task, and what is linked already isn't compared again.
 
     Returns one row per input row: ``doc_id, text_hash, n_shingles, component_id, kept``.
     The component is named by its smallest doc_id, whose text is kept. Different texts of one doc_id are
     compared like any others, so one can be kept without the other.
     Texts without words are linked with nothing. Rows without a doc_id can't be
-    named as part of a component and stay alone unless their set equals another's.
+    named as part of a component and stay alone unless their set equals another's. Repeated rows share one
+    result, texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     tables = SharedTables(docs.sparkSession)
     texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.col("text").cast("binary").alias("text"))
@@ -184,8 +185,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
         registers = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(len(rows), REGISTERS)
         return plausible(registers, rows["n_shingles"].to_numpy(), threshold / 100)
 
-    candidates = by_group(in_blocks(members, "band", "set_id", BLOCK),
-                          lambda frame: _links(frame, estimate), "a long, b long")
+    candidates = links_by_rounds(members, "band", "set_id", BLOCK, lambda frame: _links(frame, estimate))
     cluster = connected_components(candidates)
     cluster = tables.keep(cluster.union(cluster.select("component", "component").distinct())
                           .withColumnRenamed("id", "set_id")
@@ -194,9 +194,10 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     def verify(rows: pd.DataFrame) -> np.ndarray:
         return overlapping([shingles(text) for text in rows["text"]], threshold)
 
-    clustered = cluster.join(texts, ["doc_id", "text_hash"]).select("set_id", "component", "text")
-    links = by_group(in_blocks(clustered, "component", "set_id", BLOCK),
-                     lambda frame: _links(frame, verify), "a long, b long")
+    # most texts are in no cluster and needn't be shuffled
+    near = may_be_among(texts, "doc_id", cluster).where("among").drop("among")
+    clustered = tables.keep(cluster.join(near, ["doc_id", "text_hash"]).select("set_id", "component", "text"))
+    links = links_by_rounds(clustered, "component", "set_id", BLOCK, lambda frame: _links(frame, verify))
     linked = connected_components(links).withColumnRenamed("id", "set_id")
 
     sets = tables.keep(sets.drop("sketch").join(linked, "set_id", "left")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.store import checkpoint_root
 
+# Slots of the filter that tells which rows a small share of ids may belong to: 8 MB as a bitmap, however many ids.
+FILTER_SLOTS = 2 ** 26
 # Characters that separate words: the blank and the ASCII controls from tab to carriage return.
 SPACES = "\\x20\\x09-\\x0D"
 
@@ -61,8 +63,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        low = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+        # the centre of a large component has a great share of all rows, but there are 2,000 such nodes at most
+        centre = F.col("n") > max(1000, state[0] // 1000)
+        marked = both.join(F.broadcast(low.where(centre).select("a", "m")), "a", "left")
+        moved = marked.where("m is not null").union(marked.where("m is null").drop("m").join(low.where(~centre).drop("n"), "a"))
+        large = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
                                             .alias("a"), F.col("m").alias("b"))
@@ -93,6 +99,57 @@ def in_blocks(members: DataFrame, key: str, row: str, size: int) -> DataFrame:
             .drop("rows", "own", "other"))
 
 
+def links_by_rounds(members: DataFrame, key: str, row: str, size: int, compare) -> DataFrame:
+    """``a, b``: links that join the same rows as all links ``compare`` finds between rows of one ``key``.
+
+    ``compare`` gets pandas frames that hold whole groups of at most about ``2 * size`` rows and returns
+    links. First each block of a key is compared within itself and with one common block. Only rows that
+    are not yet linked to the largest part of their key then meet all others, so a key whose rows are all alike costs work in
+    proportion to its rows.
+    """
+    tables = SharedTables(members.sparkSession)
+    counts = members.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1")
+    blocks = F.ceil(F.col("rows") / size)
+    dealt = members.join(counts, key).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64(row), "blocks"))
+    met = F.when(F.col("own") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))
+    near = dealt.withColumn("met", F.explode(met)).withColumn("group", F.xxhash64(key, "met")).drop("rows", "blocks", "own", "met")
+    found = tables.keep(by_group(near, compare, "a long, b long"))
+    if counts.where(blocks > 2).isEmpty():
+        return found
+    label = connected_components(found).select(F.col("id").alias(row), F.col("component").alias("label"))
+    named = (dealt.where("blocks > 2").select(key, row).join(label, row, "left")
+             .select(key, row, F.coalesce("label", row).alias("label")))
+    parts = named.groupBy(key, "label").agg(F.count("*").alias("n"))
+    main = (parts.groupBy(key).agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+            .where("others > 0"))
+    named = tables.keep(named.distinct().join(main, key).select(
+        key, row, (F.col("label") != F.col("main")).alias("other"), F.ceil(F.col("others") / size).alias("chunks")))
+    group = lambda block, chunk: F.xxhash64(key, block, chunk)
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda chunk: group(F.col("own"), chunk))
+    mine = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                       lambda block: group(block, F.pmod(F.xxhash64(row), "chunks")))
+    far = (dealt.where("blocks > 2").join(named, [key, row])
+           .withColumn("group", F.explode(F.when(F.col("other"), F.array_distinct(F.concat(every, mine))).otherwise(every)))
+           .drop("rows", "blocks", "own", "other", "chunks"))
+    return found.union(by_group(far, compare, "a long, b long"))
+
+
+def may_be_among(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``df`` with a boolean ``among``, which is true for every row whose ``key`` is in ``ids`` and for few others.
+
+    A bitmap of fixed size goes to every task, so the other rows need no shuffle to be told apart.
+    The more ids there are, the more other rows pass; a join has to follow. A null key is never among them.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+    bitmap = (ids.where(F.col(key).isNotNull()).select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket", "left")
+            .withColumn("among", F.coalesce(F.col(key).isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1), F.lit(False)))
+            .drop("_bucket", "_bits"))
+
+
 def by_group(df: DataFrame, function, schema: str) -> DataFrame:
     """Apply ``function`` to pandas frames that hold whole ``group``s, several at a time."""
 

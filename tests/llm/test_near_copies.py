@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 
 from salesmart.llm import near_text, near_vectors, shared
 from salesmart.llm.exact_dedup import exact_duplicates, split_directory
@@ -34,6 +35,35 @@ def test_components_of_a_path_a_ring_and_a_star(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == {i: c for i, c in expected.items() if i != c}
 
 
+def test_rounds_join_the_same_rows_as_all_pairs_of_a_key(spark):
+    """One key whose rows are nearly all alike, one with many parts, and small ones; blocks hold four rows."""
+    draw = random.Random(12)
+    rows = [(1, i, 7 if i % 9 else draw.randrange(20)) for i in range(120)]
+    rows += [(2, 200 + i, draw.randrange(12)) for i in range(60)] + [(3, 300, 1), (3, 301, 1), (4, 302, 1)]
+
+    def equal(frame):
+        links = []
+        for _, group in frame.groupby("group"):
+            assert len(group) <= 40
+            for (a, x), (b, y) in combinations(zip(group["id"], group["value"]), 2):
+                links += [(max(a, b), min(a, b))] if x == y and a != b else []
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    found = shared.links_by_rounds(spark.createDataFrame(rows, "key long, id long, value long"), "key", "id", 4, equal)
+    links = [(a, b) for (k, a, x), (j, b, y) in combinations(rows, 2) if (k, x) == (j, y)]
+    ids = [i for _, i, _ in rows]
+    assert components(ids, [tuple(r) for r in found.collect()]) == components(ids, links)
+
+
+def test_the_filter_passes_all_listed_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, null, id) as id", "'x' as value")
+    found = shared.may_be_among(rows, "id", spark.range(0, 20_000, 50)).collect()
+    assert len(found) == 20_000
+    passed = {r["id"] for r in found if r["among"]}
+    assert passed >= set(range(50, 20_000, 50)) and len(passed) < 420 and None not in passed
+    assert shared.may_be_among(rows, "id", spark.range(0)).where("among").count() == 0
+
+
 def test_near_texts_match_brute_force(spark, make_docs, words):
     draw = random.Random(3)
     texts = []
