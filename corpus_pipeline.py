@@ -6,11 +6,11 @@ written and read again as the next stage's ``docs``. All stages but the last kee
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import exact_dedup, language, mixing, near_text, queries
-from salesmart.llm.shared import SharedTables
+from salesmart.llm.shared import SharedTables, may_be_among
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -21,14 +21,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of texts that are equal but for white space."""
-    return _only_kept(docs, exact_dedup.exact_duplicates(docs))
+    digest = F.sha2(exact_dedup.without_spaces(F.col("text")), 256)
+    return _only_kept(docs, exact_dedup.exact_duplicates(docs).withColumnRenamed("text_sha256", "_hash"), digest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     found = near_text.near_duplicates(docs).withColumnRenamed("text_hash", "_hash")
-    hashed = docs.withColumn("_hash", near_text.text_hash(F.col("text")))
-    return _only_kept(hashed, found, "_hash").select(*docs.columns)
+    return _only_kept(docs, found, near_text.text_hash(F.col("text")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -46,16 +46,20 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     return queries.encode(docs)
 
 
-def _only_kept(docs: DataFrame, found: DataFrame, *same: str) -> DataFrame:
-    """The documents that ``found`` keeps, by doc_id and the columns ``same``.
+def _only_kept(docs: DataFrame, found: DataFrame, text_hash: Column) -> DataFrame:
+    """The documents that ``found(doc_id, _hash, kept)`` keeps; ``text_hash`` gives a document's ``_hash``.
 
     Of rows with one doc_id and one text, one stays.
     Rows without a doc_id can't be named as copies, so all of them stay.
+    Only documents that may have to go are shuffled, not the whole corpus.
     """
-    named = (docs.join(found.where("kept").select("doc_id", *same), ["doc_id", *same], "left_semi")
-             .withColumn("_text", F.xxhash64(exact_dedup.without_spaces(F.col("text"))))
-             .dropDuplicates(["doc_id", "_text"]))
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    doubted = (found.where("doc_id is not null").groupBy("doc_id", "_hash")
+               .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("rows > 1 or not kept"))
+    doubted = SharedTables(docs.sparkSession).keep(doubted)
+    marked = may_be_among(docs, "doc_id", doubted)
+    left = (marked.where("among").withColumn("_hash", text_hash)
+            .join(doubted.where("not kept"), ["doc_id", "_hash"], "left_anti").dropDuplicates(["doc_id", "_hash"]))
+    return marked.where("not among").select(*docs.columns).union(left.select(*docs.columns))
 
 
 STAGES = [
