@@ -166,7 +166,7 @@ def katz_by_hand(texts):
     return chance, set(count)
 
 
-@pytest.mark.parametrize("limits", [{}, {"held_pairs": 3, "numbers": 6}])
+@pytest.mark.parametrize("limits", [{}, {"hot_share": 0.1, "numbers": 6, "part_pairs": 300}, {"hot_share": 1.0}])
 def test_scores_equal_katz_by_hand(make_docs, words, limits):
     draw = random.Random(11)
     texts = [" ".join(draw.choice(words[:12] if draw.random() < 0.8 else words[:90]) for _ in range(draw.randrange(25)))
