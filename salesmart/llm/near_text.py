@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import SharedTables, connected_components, links_by_rounds, may_be_among
+from salesmart.llm.shared import SharedTables, linked_by_rounds, may_be_among
 
 WORDS = 5
 # Registers grow by one when the smallest draw of a set shrinks by this factor.
@@ -179,14 +179,13 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     alike = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)"))
                                        .alias("who")).where("n > 1")
     single = tables.keep(alike.groupBy("n", "who").agg(F.min("band").alias("band")).select("band"))
-    members = banded.join(single, "band").join(named.select("set_id", "n_shingles", "sketch"), "set_id")
+    members = tables.keep(banded.join(single, "band").join(named.select("set_id", "n_shingles", "sketch"), "set_id"))
 
     def estimate(rows: pd.DataFrame) -> np.ndarray:
         registers = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(len(rows), REGISTERS)
         return plausible(registers, rows["n_shingles"].to_numpy(), threshold / 100)
 
-    candidates = links_by_rounds(members, "band", "set_id", BLOCK, lambda frame: _links(frame, estimate))
-    cluster = connected_components(candidates)
+    cluster = linked_by_rounds(members, "band", "set_id", BLOCK, lambda frame: _links(frame, estimate))
     cluster = tables.keep(cluster.union(cluster.select("component", "component").distinct())
                           .withColumnRenamed("id", "set_id")
                           .join(named.select("set_id", "first.doc_id", "first.text_hash"), "set_id"))
@@ -197,8 +196,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     # most texts are in no cluster and needn't be shuffled
     near = may_be_among(texts, "doc_id", cluster).where("among").drop("among")
     clustered = tables.keep(cluster.join(near, ["doc_id", "text_hash"]).select("set_id", "component", "text"))
-    links = links_by_rounds(clustered, "component", "set_id", BLOCK, lambda frame: _links(frame, verify))
-    linked = connected_components(links).withColumnRenamed("id", "set_id")
+    linked = (linked_by_rounds(clustered, "component", "set_id", BLOCK, lambda frame: _links(frame, verify))
+              .withColumnRenamed("id", "set_id"))
 
     sets = tables.keep(sets.drop("sketch").join(linked, "set_id", "left")
                        .withColumn("component", F.coalesce("component", "set_id")))

@@ -13,6 +13,8 @@ from salesmart.sources.store import checkpoint_root
 
 # Slots of the filter that tells which rows a small share of ids may belong to: 8 MB as a bitmap, however many ids.
 FILTER_SLOTS = 2 ** 26
+# Links of a node from which on they are spread over tasks.
+CENTRE_LINKS = 100_000
 # Characters that separate words: the blank and the ASCII controls from tab to carriage return.
 SPACES = "\\x20\\x09-\\x0D"
 
@@ -50,12 +52,13 @@ class SharedTables:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, centre: int = CENTRE_LINKS) -> DataFrame:
     """``id, component`` for every id in ``links(a, b)`` that is not itself the smallest of its component.
 
     Alternates two steps until nothing changes: every node's larger neighbours
     move to its smallest neighbour, then its smaller neighbours do. All steps
-    are joins and minima by key, so no component is gathered anywhere.
+    are joins and minima by key, so no component is gathered anywhere. Nodes with more than ``centre`` links are not
+    shuffled to one task.
     """
     tables = SharedTables(links.sparkSession)
     edges = tables.keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -64,10 +67,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select("a", F.least("a", "m").alias("m"), "n")
-        # the centre of a large component has a great share of all rows, but there are 2,000 such nodes at most
-        centre = F.col("n") > max(1000, state[0] // 1000)
-        marked = both.join(F.broadcast(low.where(centre).select("a", "m")), "a", "left")
-        moved = marked.where("m is not null").union(marked.where("m is null").drop("m").join(low.where(~centre).drop("n"), "a"))
+        moved = both.join(low.drop("n"), "a")
+        if state[0] > centre:
+            # the centre of a large component has a great share of all rows, but there are 2,000 such nodes at most
+            many = F.col("n") > max(centre, state[0] // 1000)
+            marked = both.join(F.broadcast(low.where(many).drop("n")), "a", "left")
+            moved = marked.where("m is not null").union(
+                marked.where("m is null").drop("m").join(low.where(~many).drop("n"), "a"))
         large = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
@@ -99,39 +105,43 @@ def in_blocks(members: DataFrame, key: str, row: str, size: int) -> DataFrame:
             .drop("rows", "own", "other"))
 
 
-def links_by_rounds(members: DataFrame, key: str, row: str, size: int, compare) -> DataFrame:
-    """``a, b``: links that join the same rows as all links ``compare`` finds between rows of one ``key``.
+def linked_by_rounds(members: DataFrame, key: str, row: str, size: int, compare) -> DataFrame:
+    """``id, component`` of the rows of ``members``, a stored table, that ``compare`` links within one ``key``.
 
     ``compare`` gets pandas frames that hold whole groups of at most about ``2 * size`` rows and returns
-    links. First each block of a key is compared within itself and with one common block. Only rows that
-    are not yet linked to the largest part of their key then meet all others, so a key whose rows are all alike costs work in
-    proportion to its rows.
+    links ``a, b``. First each block of a key is compared within itself and with one common block. Only rows that
+    are not yet linked to the largest part of their key then meet all others, so a key whose rows are all alike
+    costs work in proportion to its rows. Rows that are alone or the smallest of their component are left out.
     """
     tables = SharedTables(members.sparkSession)
     counts = members.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1")
-    blocks = F.ceil(F.col("rows") / size)
-    dealt = members.join(counts, key).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64(row), "blocks"))
+    counts = tables.keep(counts.select(key, F.ceil(F.col("rows") / size).alias("blocks")))
+    dealt = members.join(counts, key).withColumn("own", F.pmod(F.xxhash64(row), "blocks"))
     met = F.when(F.col("own") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))
-    near = dealt.withColumn("met", F.explode(met)).withColumn("group", F.xxhash64(key, "met")).drop("rows", "blocks", "own", "met")
-    found = tables.keep(by_group(near, compare, "a long, b long"))
-    if counts.where(blocks > 2).isEmpty():
+    near = dealt.withColumn("met", F.explode(met)).withColumn("group", F.xxhash64(key, "met")).drop("blocks", "own", "met")
+    found = connected_components(by_group(near, compare, "a long, b long"))
+    large = counts.where("blocks > 2")
+    if large.isEmpty():
         return found
-    label = connected_components(found).select(F.col("id").alias(row), F.col("component").alias("label"))
-    named = (dealt.where("blocks > 2").select(key, row).join(label, row, "left")
-             .select(key, row, F.coalesce("label", row).alias("label")))
+    label = found.select(F.col("id").alias(row), F.col("component").alias("label"))
+    named = (members.select(key, row).distinct().join(large, key).join(label, row, "left")
+             .withColumn("label", F.coalesce("label", row)))
     parts = named.groupBy(key, "label").agg(F.count("*").alias("n"))
     main = (parts.groupBy(key).agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
             .where("others > 0"))
-    named = tables.keep(named.distinct().join(main, key).select(
-        key, row, (F.col("label") != F.col("main")).alias("other"), F.ceil(F.col("others") / size).alias("chunks")))
+    named = tables.keep(named.join(main, key).select(
+        key, row, "blocks", F.pmod(F.xxhash64(row), "blocks").alias("own"), (F.col("label") != F.col("main")).alias("other"),
+        F.ceil(F.col("others") / size).alias("chunks")))
+    if named.isEmpty():
+        return found
     group = lambda block, chunk: F.xxhash64(key, block, chunk)
     every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda chunk: group(F.col("own"), chunk))
     mine = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                        lambda block: group(block, F.pmod(F.xxhash64(row), "chunks")))
-    far = (dealt.where("blocks > 2").join(named, [key, row])
+    far = (members.join(named, [key, row])
            .withColumn("group", F.explode(F.when(F.col("other"), F.array_distinct(F.concat(every, mine))).otherwise(every)))
-           .drop("rows", "blocks", "own", "other", "chunks"))
-    return found.union(by_group(far, compare, "a long, b long"))
+           .drop("blocks", "own", "other", "chunks"))
+    return connected_components(found.toDF("a", "b").union(by_group(far, compare, "a long, b long")))
 
 
 def may_be_among(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
@@ -151,7 +161,11 @@ def may_be_among(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
 
 
 def by_group(df: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to pandas frames that hold whole ``group``s, several at a time."""
+    """Apply ``function`` to pandas frames that hold whole ``group``s, several at a time; it returns a frame or yields some."""
+
+    def results(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        out = function(frame)
+        yield from (out,) if isinstance(out, pd.DataFrame) else out
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -160,9 +174,9 @@ def by_group(df: DataFrame, function, schema: str) -> DataFrame:
             if len(frame):
                 cut = int(frame["group"].searchsorted(frame["group"].iloc[-1]))
                 if cut:
-                    yield function(frame.iloc[:cut])
+                    yield from results(frame.iloc[:cut])
                 rest = frame.iloc[cut:]
         if rest is not None and len(rest):
-            yield function(rest)
+            yield from results(rest)
 
     return df.repartition("group").sortWithinPartitions("group").mapInPandas(run, schema)

@@ -30,9 +30,10 @@ def components(ids, links):
 def test_components_of_a_path_a_ring_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(i, 5 + i % 9) for i in range(5, 14)] + [(1, i) for i in range(50, 99)]
     random.Random(2).shuffle(links)
-    found = shared.connected_components(spark.createDataFrame(links, "a long, b long"))
     expected = components({i for link in links for i in link}, links)
-    assert {r["id"]: r["component"] for r in found.collect()} == {i: c for i, c in expected.items() if i != c}
+    for centre in (shared.CENTRE_LINKS, 8):
+        found = shared.connected_components(spark.createDataFrame(links, "a long, b long"), centre)
+        assert {r["id"]: r["component"] for r in found.collect()} == {i: c for i, c in expected.items() if i != c}
 
 
 def test_rounds_join_the_same_rows_as_all_pairs_of_a_key(spark):
@@ -49,7 +50,7 @@ def test_rounds_join_the_same_rows_as_all_pairs_of_a_key(spark):
                 links += [(max(a, b), min(a, b))] if x == y and a != b else []
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    found = shared.links_by_rounds(spark.createDataFrame(rows, "key long, id long, value long"), "key", "id", 4, equal)
+    found = shared.linked_by_rounds(spark.createDataFrame(rows, "key long, id long, value long"), "key", "id", 4, equal)
     links = [(a, b) for (k, a, x), (j, b, y) in combinations(rows, 2) if (k, x) == (j, y)]
     ids = [i for _, i, _ in rows]
     assert components(ids, [tuple(r) for r in found.collect()]) == components(ids, links)
