@@ -24,9 +24,9 @@ CODE_BITS = 18
 # Pairs of words that each make up more than this share of the tokens are counted ahead: a million at most.
 HOT_SHARE = 0.001
 # Pairs of words in one part, about.
-PART_PAIRS = 2_000_000
+PART_PAIRS = 1_000_000
 # A task works on texts of so many bytes at once, or on one text.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -237,20 +237,19 @@ def _dealer(words: Numbered, between_hot: np.ndarray, parts: int, part_pairs: in
 def _counter(words: Numbered) -> Callable:
     """Counts the pairs of whole parts and answers the texts; what is answered already passes through."""
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
+    def run(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         asked = frame["row"].isna() & frame["n"].isna()
-        out = [frame[~asked]]
+        yield frame[~asked]
         for _, part in frame[asked].groupby("group", sort=False):
             first, second, doc = (unpacked(part[name]) for name in ("first", "second", "doc"))
             keys, index, place = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
             n = np.bincount(place, doc & 1, len(keys)).astype(np.int64)
             seen = index[n > 0]
-            out += _after(first[seen], second[seen], n[n > 0], words)
+            yield from _after(first[seen], second[seen], n[n > 0], words)
             n, doc = n[place], doc >> 1
             end = np.cumsum([int.from_bytes(blob[:8], "big") for blob in part["doc"]])
             answers = [{"doc": packed(doc[a:b]), **_answer(first[a:b], second[a:b], n[a:b])} for a, b in zip([0, *end], end)]
-            out.append(_rows(len(part), block=part["block"].array, **{name: [a[name] for a in answers] for name in answers[0]}))
-        return pd.concat([rows.astype(object) for rows in out])
+            yield _rows(len(part), block=part["block"].array, **{name: [a[name] for a in answers] for name in answers[0]})
 
     return run
 
@@ -324,8 +323,7 @@ def score(docs: DataFrame, numbers: int = 2 ** CODE_BITS, hot_share: float = HOT
     opening[held["code"]], low[held["code"]] = held["open"], held["low"]
     of_low = np.log10(np.maximum(share * np.arange(DISCOUNTED + 1), 1e-300))
 
-    def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        out = []
+    def add_up(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for _, block in frame.groupby("group", sort=False):
             texts = block[block["row"].notna()].sort_values("row")
             doc, n, first, second = (unpacked(block["doc"].dropna() if name == "doc" else block[name].dropna())
@@ -342,8 +340,7 @@ def score(docs: DataFrame, numbers: int = 2 ** CODE_BITS, hot_share: float = HOT
                 order = np.argsort(doc[which], kind="stable")
                 ends = np.cumsum(np.bincount(doc[which], minlength=len(texts)))
                 texts[name] = np.split(codes[which][order], ends[:-1])
-            out.append(texts)
-        return pd.concat(out)
+            yield texts
 
     answers = counted.where("block is not null").select(F.col("block").alias("group"), *_NAMES[2:13])
     parts = tables.keep(by_group(answers, add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
