@@ -12,12 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import SharedTables, by_group
+from salesmart.llm.shared import SharedTables, by_group, count_keys, most_frequent, packed, text_slices, unpacked
 
 # Most frequent words, which are numbered and whose counts every task holds; those of all others are joined.
 CODE_BITS = 18
@@ -25,8 +24,6 @@ CODE_BITS = 18
 HOT_SHARE = 0.001
 # Pairs of words in one part, about.
 PART_PAIRS = 1_000_000
-# A task works on texts of so many bytes at once, or on one text.
-SLICE_BYTES = 2_000_000
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -70,36 +67,6 @@ def good_turing(of_counts: dict[int, int]) -> np.ndarray:
     return share
 
 
-def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The frames cut up into pieces of at most about ``SLICE_BYTES`` of text."""
-    for frame in frames:
-        place = np.cumsum([len(text or b"") for text in frame["text"]]) // SLICE_BYTES
-        for _, part in frame.groupby(place, sort=False):
-            yield part
-
-
-def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-
-def count_keys(docs: DataFrame, keys_of) -> DataFrame:
-    """``key, n``: how often each of the keys that ``keys_of(text)`` gives occurs; summed within each task first."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for part in _slices(frames):
-            part = np.unique(np.concatenate([keys_of(text) for text in part["text"]]), return_counts=True)
-            total = part if total is None else _counted([total, part])
-            if len(total[0]) > 1_000_000:  # bounds a task's memory; Spark sums the parts
-                yield pd.DataFrame({"key": total[0], "n": total[1]})
-                total = None
-        if total is not None:
-            yield pd.DataFrame({"key": total[0], "n": total[1]})
-
-    return docs.select("text").mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def _discounted(counts: DataFrame) -> Column:
     """The discounted count of each row of a table of counts ``n``."""
     few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
@@ -108,19 +75,6 @@ def _discounted(counts: DataFrame) -> Column:
     return F.col("n") * F.when(F.col("n") <= DISCOUNTED, of_low).otherwise(1.0)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows with the highest counts ``n``, ``most`` of them or fewer, found without ordering any."""
-    steps = (counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("rows"), F.min("n").alias("least"))
-             .orderBy(F.desc("step")).collect())  # a thousand at most
-    rows, least = 0, 2 ** 62
-    for step in steps:
-        rows += step["rows"]
-        if rows > most:
-            break
-        least = step["least"]
-    return counts.where(F.col("n") >= least)
-
-
 @dataclass
 class Numbered:
     """The most frequent words, numbered by falling count, and what tasks need to know of them."""
@@ -138,7 +92,7 @@ class Numbered:
 
 def _numbered(words: DataFrame, most: int) -> Numbered:
     """The ``most`` frequent of ``words(key, n, low)``, the end always among them."""
-    often = _most_frequent(words.where("key != 0"), most - 1).union(words.where("key = 0")).toPandas()
+    often = most_frequent(words.where("key != 0"), most - 1).union(words.where("key = 0")).toPandas()
     if not (often["key"] == 0).any():
         often = pd.concat([often, pd.DataFrame({"key": [0], "n": [0], "low": [0.0]})])
     often = often.sort_values(["n", "key"], ascending=[False, True]).reset_index(drop=True)
@@ -146,22 +100,6 @@ def _numbered(words: DataFrame, most: int) -> Numbered:
     return Numbered(often["key"].to_numpy(np.int64)[order], order, often["n"].to_numpy(np.int64), often["low"].to_numpy(float))
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed bytes, those of one rank side by side."""
-    planes = np.ascontiguousarray(np.asarray(values, np.int64).view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "big") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(blobs: pd.Series) -> np.ndarray:
-    """The numbers of several ``packed`` arrays."""
-    out = [np.empty(0, np.int64)]
-    for blob in blobs:
-        size = int.from_bytes(blob[:8], "big")
-        planes = pa.decompress(blob[8:], decompressed_size=8 * size, codec="zstd", asbytes=True)
-        out.append(np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view(np.int64).ravel())
-    return np.concatenate(out)
-
-
 _LOW_COUNTS = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
 # What tasks hand on: a text's own sums, its pairs (doc, n, first, second), or what is known of a word as the first of pairs.
 _MIXED = ("group long, block long, row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
@@ -206,7 +144,7 @@ def _dealer(words: Numbered, between_hot: np.ndarray, parts: int, part_pairs: in
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 32
-        for texts in _slices(frames):
+        for texts in text_slices(frames):
             block += 1
             found = [words.codes(tokens(text)) for text in texts["text"]]
             length = np.array([len(codes) for codes in found])

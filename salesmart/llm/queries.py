@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm import (exact_dedup, katz, language, mixing, near_text, near_vectors, pieces, sharding, surrogates,
-                           url_filter)
+from salesmart.llm import (alignment, exact_dedup, filter_audit, katz, language, mixing, near_text, near_vectors, pieces,
+                           sharding, surrogates, url_filter, vector_search)
 from salesmart.llm.shared import SPACES, SharedTables
 
 SHARDS = 24
@@ -17,6 +17,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -110,3 +111,23 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
                                     .select("doc_id", "source", word_count(F.col("text")).alias("size")))
     return mixing.mix_sources(docs, source_weights(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, at every step of every order."""
+    labels = read(spark, source_dir, "labels")
+    return filter_audit.audit(read(spark, source_dir, "documents"), labels).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product, for every fiftieth embedding."""
+    return vector_search.top_k(read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_counts(read(spark, source_dir, "documents"),
+                                      alignment.BytePairs.load(os.path.join(folder, BYTE_PAIR_MODEL)),
+                                      alignment.Pieces.load(os.path.join(folder, PIECE_MODEL)))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from salesmart.sources.store import checkpoint_root
 
 # Slots of the filter that tells which rows a small share of ids may belong to: 8 MB as a bitmap, however many ids.
 FILTER_SLOTS = 2 ** 26
+# A task works on texts of so many bytes at once, or on one text.
+SLICE_BYTES = 2_000_000
 # Links of a node from which on they are spread over tasks.
 CENTRE_LINKS = 100_000
 # Characters that separate words: the blank and the ASCII controls from tab to carriage return.
@@ -180,3 +184,71 @@ def by_group(df: DataFrame, function, schema: str) -> DataFrame:
             yield from results(rest)
 
     return df.repartition("group").sortWithinPartitions("group").mapInPandas(run, schema)
+
+
+def text_slices(frames: Iterator[pd.DataFrame], size: int = SLICE_BYTES) -> Iterator[pd.DataFrame]:
+    """The frames cut up into pieces of at most about ``size`` bytes or letters of text."""
+    for frame in frames:
+        place = np.cumsum([len(text or b"") for text in frame["text"]]) // size
+        for _, part in frame.groupby(place, sort=False):
+            yield part
+
+
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
+def sum_keys(df: DataFrame, parts_of) -> DataFrame:
+    """``key, n``: sums over the arrays ``(keys, n)`` that ``parts_of(frames)`` yields; summed within each task first."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for part in parts_of(frames):
+            total = _counted([part] if total is None else [total, part])
+            if len(total[0]) > 1_000_000:  # bounds a task's memory; Spark sums the parts
+                yield pd.DataFrame({"key": total[0], "n": total[1]})
+                total = None
+        if total is not None:
+            yield pd.DataFrame({"key": total[0], "n": total[1]})
+
+    return df.mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def count_keys(docs: DataFrame, keys_of) -> DataFrame:
+    """``key, n``: how often each of the keys that ``keys_of(text)`` gives occurs."""
+
+    def parts_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in text_slices(frames):
+            yield np.unique(np.concatenate([keys_of(text) for text in part["text"]]), return_counts=True)
+
+    return sum_keys(docs.select("text"), parts_of)
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest counts ``n``, ``most`` of them or fewer, found without ordering any."""
+    steps = (counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("rows"), F.min("n").alias("least"))
+             .orderBy(F.desc("step")).collect())  # a thousand at most
+    rows, least = 0, 2 ** 62
+    for step in steps:
+        rows += step["rows"]
+        if rows > most:
+            break
+        least = step["least"]
+    return counts.where(F.col("n") >= least)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, those of one rank side by side."""
+    planes = np.ascontiguousarray(np.asarray(values, np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "big") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(blobs: Iterable[bytes]) -> np.ndarray:
+    """The numbers of several ``packed`` arrays."""
+    out = [np.empty(0, np.int64)]
+    for blob in blobs:
+        size = int.from_bytes(blob[:8], "big")
+        planes = pa.decompress(blob[8:], decompressed_size=8 * size, codec="zstd", asbytes=True)
+        out.append(np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view(np.int64).ravel())
+    return np.concatenate(out)
