@@ -19,17 +19,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.scalar import MONEY_SUM
 from salesmart.operators.history import as_of as versions_as_of
 from salesmart.plans import analytics as A
 from salesmart.plans import cube as C
 from salesmart.plans import pipeline as P
 from salesmart.plans import quality as Q
+from salesmart.plans import baskets, churn, retention
 from salesmart.plans import reports as R
 from salesmart.plans import runlog, silver
 from salesmart.plans.star import Published, forget, open_star, open_warehouse
 from salesmart.sources.reader import read_source
 from salesmart.sources.schemas import BY_NAME, SOURCE_TABLES
-from salesmart.sources.store import Warehouse, new_batch_id, read_table, write_table
+from salesmart.sources.store import Warehouse, checkpoint_root, new_batch_id, read_table, write_table
 from salesmart.streaming import incremental, ingest
 
 SILVER_COLUMNS = {
@@ -90,6 +92,18 @@ def _run_stage(spark: SparkSession, source_dir: str, stage: str) -> tuple[Wareho
 
 # Pipeline stages and their tables
 
+def retire_old_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a new warehouse twice and remove the superseded copies; copies and rows left of each table."""
+    wh = Warehouse(f"{checkpoint_root(spark)}/salesmart-{uuid.uuid4().hex}")
+    for _ in range(2):
+        result = P.run_pipeline(spark, source_dir, wh)
+        if result.error:
+            raise P.StageFailed(f"nightly load failed: {result.error}")
+    retention.retire(spark, wh)
+    return retention.stored_copies(spark, wh, {"bronze": [t.name for t in SOURCE_TABLES], "silver": list(P.SILVER_TABLES),
+                                               "gold": list(P.GOLD_TABLES)})
+
+
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the twelve source tables unchanged and stamped; rows landed per table."""
     _, out = _run_stage(spark, source_dir, "bronze")
@@ -377,6 +391,25 @@ def category_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.category_yoy(open_star(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than chance."""
+    return baskets.products_bought_together(open_star(spark, source_dir))
+
+
+def churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that each buying customer of 2023 buys nothing in the year after."""
+    return churn.churn_scoring(open_star(spark, source_dir))
+
+
+def publish_sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the five analytical views for SQL users; rows and revenue that each answers."""
+    pub = _pub(spark, source_dir)
+    views = A.register_views(pub.star(spark), pub.table(spark, "gold", P.SEGMENTS))
+    return spark.sql("\nUNION ALL\n".join(
+        f"SELECT '{view}' AS view_name, count(*) AS row_count, CAST(sum({revenue}) AS {MONEY_SUM}) AS revenue FROM {view}"
+        for view, revenue in views.items()))
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.customer_retention(open_star(spark, source_dir))
 
@@ -416,6 +449,11 @@ def revenue_target_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.revenue_target_kpi(open_star(spark, source_dir))
 
 
+def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue against quota and margin against 30%, for the company and each rep territory, by year and quarter."""
+    return C.kpi_scorecard(open_star(spark, source_dir))
+
+
 def margin_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.margin_kpi(open_star(spark, source_dir))
 
@@ -505,6 +543,13 @@ def new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.new_vs_returning(open_star(spark, source_dir))
 
 
+def export_report_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the tables of all report pages for April to September 2024, two categories and two region groups."""
+    pub = _pub(spark, source_dir)
+    pages = R.report_pages(pub.star(spark), dt.date(2024, 4, 1), dt.date(2024, 9, 30), ["Cycles", "Wear"], ["Boreal", "Orient"])
+    return R.export_pages(pages, _export_path(pub, "pages"))
+
+
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.top_customers(open_star(spark, source_dir))
 

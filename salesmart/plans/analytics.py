@@ -262,25 +262,21 @@ def subcategory_margin(star: Star) -> DataFrame:
     return g.withColumn("margin_pct", ratio("gross_margin", "revenue"))
 
 
-def register_views(star: Star) -> list[str]:
-    """Expose the star and the analytical views to SQL users as temporary views; returns their names.
+def register_views(star: Star, segments: DataFrame) -> dict[str, str]:
+    """Expose the star and the five analytical views to SQL users of the session.
 
-    The views stay lazy: each SQL query over them is planned by Catalyst
-    together with the view's own plan.
+    Returns each analytical view's name with that of its revenue column. ``segments`` is the stored result of
+    ``customer_rfm``. No view is computed here: Catalyst plans each SQL query together with the plan of the view.
     """
+    tables = {"fact_sales": star.fact, "dim_date": star.dim_date, "dim_customer": star.dim_customer,
+              "dim_product": star.dim_product, "dim_territory": star.dim_territory, "dim_sales_person": star.dim_sales_person}
     views = {
-        "fact_sales": star.fact,
-        "dim_date": star.dim_date,
-        "dim_customer": star.dim_customer,
-        "dim_product": star.dim_product,
-        "dim_territory": star.dim_territory,
-        "dim_sales_person": star.dim_sales_person,
-        "sales_by_region": sales_by_region(star),
-        "top_products": top_products(star),
-        "customer_segmentation": customer_rfm(star),
-        "sales_rep_performance": rep_performance(star),
-        "monthly_sales_trend": monthly_sales_trend(star),
+        "vw_SalesByRegion": (sales_by_region(star), "revenue"),
+        "vw_TopProducts": (top_products(star), "revenue"),
+        "vw_CustomerSegmentation": (segments, "monetary"),
+        "vw_SalesRepPerformance": (rep_performance(star), "revenue_all"),
+        "vw_MonthlySalesTrend": (monthly_sales_trend(star), "revenue"),
     }
-    for name, df in views.items():
+    for name, df in {**tables, **{name: df for name, (df, _) in views.items()}}.items():
         df.createOrReplaceTempView(name)
-    return list(views)
+    return {name: revenue for name, (_, revenue) in views.items()}

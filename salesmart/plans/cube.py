@@ -138,6 +138,14 @@ def _ratio_at_least(num: Column, den: Column, bound: float) -> Column:
     return F.when(den > 0, num >= den * b).otherwise(num <= den * b)
 
 
+def _margin_status(margin: str, revenue: str) -> Column:
+    """1 for a margin ratio of at least 30%, 0 for one of at least 20%, else -1; NULL without revenue."""
+    return (F.when(F.col(revenue) == 0, F.lit(None))
+            .when(_ratio_at_least(F.col(margin), F.col(revenue), MARGIN_GOAL), 1)
+            .when(_ratio_at_least(F.col(margin), F.col(revenue), MARGIN_WARNING), 0)
+            .otherwise(-1)).cast("int")
+
+
 def margin_kpi(star: Star) -> DataFrame:
     """Gross margin ratio per category against a fixed 30% goal, with a three-state status.
 
@@ -146,12 +154,38 @@ def margin_kpi(star: Star) -> DataFrame:
     """
     f = fact_lines(star, "category_name", measures=("line_total", "gross_margin"))
     g = f.groupBy("category_name").agg(rev().alias("revenue"), rev("gross_margin").alias("__margin"))
-    status = (F.when(F.col("revenue") == 0, F.lit(None))
-              .when(_ratio_at_least(F.col("__margin"), F.col("revenue"), MARGIN_GOAL), 1)
-              .when(_ratio_at_least(F.col("__margin"), F.col("revenue"), MARGIN_WARNING), 0)
-              .otherwise(-1)).cast("int")
     return g.select("category_name", "revenue", ratio("__margin", "revenue").alias("margin_pct"),
-                    F.lit(MARGIN_GOAL).alias("goal"), status.alias("status"))
+                    F.lit(MARGIN_GOAL).alias("goal"), _margin_status("__margin", "revenue").alias("status"))
+
+
+def kpi_scorecard(star: Star) -> DataFrame:
+    """Revenue against quota and margin against 30%, for the company and each rep territory, by year and quarter.
+
+    Lines are summed by rep and quarter once; all levels and periods come from these sums. Quotas are summed over
+    the reps of a territory, each once. A quarter has its year's quota.
+    """
+    f = fact_lines(star, "calendar_year", "calendar_quarter", measures=("line_total", "gross_margin", "sales_person_key"))
+    per_rep = f.groupBy("sales_person_key", "calendar_year", "calendar_quarter").agg(
+        F.sum("line_total").alias("revenue"), F.sum("gross_margin").alias("margin"))
+    reps = star.dim_sales_person.select("sales_person_key", "territory_name", "sales_quota")
+    periods = per_rep.join(star.small("dim_sales_person", reps.drop("sales_quota")), "sales_person_key").groupingSets(
+        [["calendar_year"], ["calendar_year", "calendar_quarter"], ["territory_name", "calendar_year"],
+         ["territory_name", "calendar_year", "calendar_quarter"]],
+        "territory_name", "calendar_year", "calendar_quarter").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("margin").cast(MONEY_SUM).alias("margin"),
+        (1 - F.grouping("territory_name")).cast("int").alias("level"))
+    quotas = reps.groupingSets([[], ["territory_name"]], "territory_name").agg(
+        F.sum("sales_quota").cast(MONEY_SUM).alias("quota_total"), (1 - F.grouping("territory_name")).cast("int").alias("of_level"))
+    same = (F.col("level") == F.col("of_level")) & F.col("territory_name").eqNullSafe(F.col("member"))
+    table = periods.join(star.small("dim_sales_person", quotas.withColumnRenamed("territory_name", "member")), same, "left")
+    year_before = (Window.partitionBy("level", "territory_name", "calendar_quarter").orderBy("calendar_year")
+                   .rangeBetween(-1, -1))
+    trend = F.signum(F.col("revenue") - F.max("revenue").over(year_before)).cast("int")
+    return table.select(
+        "level", "territory_name", F.col("calendar_year").cast("int").alias("calendar_year"),
+        F.col("calendar_quarter").cast("int").alias("calendar_quarter"), "revenue", "quota_total",
+        kpi_status(F.col("revenue"), F.col("quota_total"), TARGET_WARNING).alias("target_status"), trend.alias("trend"),
+        ratio("margin", "revenue").alias("margin_pct"), _margin_status("margin", "revenue").alias("margin_status"))
 
 
 def year_vs_prior(star: Star, year: int = 2024) -> DataFrame:

@@ -33,6 +33,7 @@ SILVER_TABLES = ("territory", "sales_person", "product", "sales_order", "custome
 GOLD_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_territory", "dim_sales_person", "fact_sales")
 FACT_PARTITION = "order_year"
 SUMMARY = "summary_year_category"  # published with the gold tables, for reports that need no fact rows
+SEGMENTS = "customer_segments"  # published with them too, so that SQL users needn't wait for the ranking
 WRITERS = 8
 
 
@@ -160,6 +161,9 @@ def silver_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict
 def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict, silver_out: dict,
                settings: RunSettings, previous: dict | None) -> dict:
     """Ensure the calendar, rebuild the four dimensions, reload the fact, check integrity."""
+    from salesmart.plans.analytics import customer_rfm  # these build on this module
+    from salesmart.plans.star import Star
+
     b = _read_layer(spark, bronze)
     s = _read_layer(spark, silver_out)
     known = {**bronze["rows"], **silver_out["rows"]}
@@ -184,17 +188,24 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
     tables.update(fpath)
     rows.update(frows)
     written = read_table(spark, fpath["fact_sales"])
-    summary = gold.summary_year_category(written, d["dim_product"], rows)
-    tables.update(_write_all(wh, "gold", batch_id, {SUMMARY: summary})[0])
-    assert_unique(spark, [
-        ("dim_territory", d["dim_territory"], ["territory_id"]),
-        ("dim_sales_person", d["dim_sales_person"], ["business_entity_id"]),
-        ("dim_product", d["dim_product"], ["product_id"]),
-        ("dim_date", d["dim_date"], ["date_key"]),
-        ("dim_customer", d["dim_customer"], ["customer_key"]),
-    ])
-    violations = quality.referential_integrity(written, d["dim_date"], d["dim_customer"], d["dim_product"],
-                                               d["dim_territory"], d["dim_sales_person"], rows).first()[0]
+    star = Star(written, *(d[name] for name in ("dim_date", "dim_customer", "dim_product", "dim_territory",
+                                                "dim_sales_person")), rows)
+    # what follows only reads the written tables, so it runs at once; the stage publishes after all of it
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        more = [pool.submit(lambda: _write_all(wh, "gold", batch_id, {SUMMARY: gold.summary_year_category(written, d["dim_product"], rows)})),
+                pool.submit(lambda: _write_all(wh, "gold", batch_id, {SEGMENTS: customer_rfm(star)}))]
+        unique = pool.submit(assert_unique, spark, [
+            ("dim_territory", d["dim_territory"], ["territory_id"]),
+            ("dim_sales_person", d["dim_sales_person"], ["business_entity_id"]),
+            ("dim_product", d["dim_product"], ["product_id"]),
+            ("dim_date", d["dim_date"], ["date_key"]),
+            ("dim_customer", d["dim_customer"], ["customer_key"]),
+        ])
+        violations = quality.referential_integrity(written, d["dim_date"], d["dim_customer"], d["dim_product"],
+                                                   d["dim_territory"], d["dim_sales_person"], rows).first()[0]
+        unique.result()
+        for table in more:
+            tables.update(table.result()[0])
     return {"tables": tables, "rows": rows, "ri_violations": int(violations)}
 
 

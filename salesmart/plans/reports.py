@@ -9,20 +9,27 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.scalar import MONEY_SUM, month_label, ratio
 from salesmart.operators.rollup import rollup_levels
 from salesmart.plans.analytics import REPORT_AS_OF, by_customer, current_customers, orders, rev
+from salesmart.plans.cube import executive_kpis
 from salesmart.plans.star import Star, fact_in_days, fact_lines
+from salesmart.sources.store import read_table, write_table
 
 
 def page_filter(star: Star, first: dt.date | None = None, last: dt.date | None = None,
                 categories: Collection[str] | None = None, region_groups: Collection[str] | None = None) -> Star:
-    """The star as a report page sees it with its filters set; pass it to any report instead of ``star``.
+    """The star as a report page sees it with its filters set; pass it to a report instead of ``star``.
+
+    Year-to-date, prior-year and earlier-purchase figures need the lines outside the dates: give
+    ``ytd_vs_prior_by_month``, ``category_waterfall`` and ``new_vs_returning`` a star filtered without dates and
+    let them apply the dates. ``report_pages`` does so for all reports.
 
     Keeps order lines from ``first`` to ``last`` (both included) whose product category and order
     territory's region group are among those given. A filter left out keeps everything; an empty list keeps nothing.
@@ -38,9 +45,18 @@ def page_filter(star: Star, first: dt.date | None = None, last: dt.date | None =
     return replace(star, fact=fact)
 
 
-def ytd_vs_prior_by_month(star: Star) -> DataFrame:
+def _shown(first: dt.date | None, last: dt.date | None) -> Column:
+    """Whether any day of a month lies between both days."""
+    month = F.col("calendar_year") * 12 + F.col("calendar_month")
+    number = lambda day: F.lit(day.year * 12 + day.month)
+    return (month >= number(first) if first else F.lit(True)) & (month <= number(last) if last else F.lit(True))
+
+
+def ytd_vs_prior_by_month(star: Star, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Every month from the first to the last year with lines: revenue, YTD, same month last year, prior YTD.
 
+    ``first`` and ``last`` only choose the months shown; the figures count all lines of ``star``.
+
     Months are matched by (year, month). The month spine is generated by Spark
     from the first and last year of the monthly aggregate.
     """
@@ -62,7 +78,7 @@ def ytd_vs_prior_by_month(star: Star) -> DataFrame:
     return m.select(
         "calendar_year", "calendar_month", "revenue", "ytd_revenue",
         F.coalesce(F.lag("revenue").over(same_month), zero).alias("pytd_revenue"),
-        F.coalesce(F.lag("ytd_revenue").over(same_month), zero).alias("prior_ytd_revenue"))
+        F.coalesce(F.lag("ytd_revenue").over(same_month), zero).alias("prior_ytd_revenue")).where(_shown(first, last))
 
 
 def revenue_breakdown(star: Star) -> DataFrame:
@@ -182,12 +198,21 @@ def customer_months(star: Star) -> DataFrame:
     return per_key.join(dim, "customer_key").select("customer_id", "calendar_year", "calendar_month").distinct()
 
 
-def new_vs_returning(star: Star) -> DataFrame:
-    """Per month: customers buying for the first time, and customers who also bought in an earlier month."""
-    cm = customer_months(star).withColumn("__m", F.col("calendar_year") * 12 + F.col("calendar_month"))
-    first = F.min("__m").over(Window.partitionBy("customer_id"))
-    cm = cm.withColumn("__first", first)
-    g = cm.groupBy("calendar_year", "calendar_month").agg(
+def new_vs_returning(star: Star, first: dt.date | None = None, last: dt.date | None = None,
+                     history: Star | None = None) -> DataFrame:
+    """Per month: customers buying for the first time, and customers who also bought in an earlier month.
+
+    ``first`` and ``last`` only choose the months shown. Whether a purchase is a customer's first is judged by
+    all lines of ``history``, which is ``star`` itself if left out.
+    """
+    number = F.col("calendar_year") * 12 + F.col("calendar_month")
+    cm = customer_months(star).withColumn("__m", number)
+    if history is None:
+        cm = cm.withColumn("__first", F.min("__m").over(Window.partitionBy("customer_id")))
+    else:
+        begun = customer_months(history).groupBy("customer_id").agg(F.min(number).alias("__first"))
+        cm = cm.join(begun, "customer_id")
+    g = cm.where(_shown(first, last)).groupBy("calendar_year", "calendar_month").agg(
         F.count_if(F.col("__m") == F.col("__first")).cast("long").alias("new_customers"),
         F.count_if(F.col("__m") > F.col("__first")).cast("long").alias("returning_customers"))
     return g.select(month_label("calendar_year", "calendar_month").alias("month_label"), "new_customers",
@@ -206,3 +231,42 @@ def top_customers(star: Star, n: int = 20) -> DataFrame:
     out = top.join(cur, "customer_id", "left")
     return out.select("customer_id", "customer_name", "country_name", "revenue", "order_count",
                       ratio("__margin", "revenue", on_zero=0.0).alias("gross_margin_pct"))
+
+
+def report_pages(star: Star, first: dt.date | None = None, last: dt.date | None = None,
+                 categories: Collection[str] | None = None, region_groups: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """The tables of all report pages under one choice of filters, by report name.
+
+    The dates remove no lines from year-to-date, prior-year and earlier-purchase figures: they only choose the months shown,
+    and the last day is the as-of day of the waterfall.
+    """
+    chosen = page_filter(star, None, None, categories, region_groups)
+    page = page_filter(chosen, first, last)
+    return {
+        "executive_kpis": executive_kpis(page),
+        "ytd_vs_prior_by_month": ytd_vs_prior_by_month(chosen, first, last),
+        "revenue_breakdown": revenue_breakdown(page),
+        "sales_matrix": sales_matrix(page),
+        "product_scatter": product_scatter(page),
+        "category_waterfall": category_waterfall(chosen, last or REPORT_AS_OF),
+        "revenue_leaders": revenue_leaders(page),
+        "geography_table": geography_table(page),
+        "product_matrix": product_matrix(page),
+        "revenue_histogram": revenue_histogram(page),
+        "new_vs_returning": new_vs_returning(chosen, first, last, history=star),
+        "top_customers": top_customers(page),
+    }
+
+
+def export_pages(pages: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each page's table below ``folder``; one row per table with its rows and the sum of its revenue column."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = dict(zip(pages, pool.map(lambda name: write_table(pages[name], f"{folder}/{name}"), pages)))
+    out = None
+    for name, page in pages.items():
+        column = next((c for c in ("revenue", "total_revenue", "ytd_revenue") if c in page.columns), None)
+        revenue = F.sum(column) if column else F.lit(None)
+        row = read_table(page.sparkSession, f"{folder}/{name}").agg(revenue.cast(MONEY_SUM).alias("revenue")).select(
+            F.lit(name).alias("report_name"), F.lit(rows[name]).cast("long").alias("row_count"), "revenue")
+        out = row if out is None else out.union(row)
+    return out

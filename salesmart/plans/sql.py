@@ -681,3 +681,39 @@ SELECT calendar_year, CAST(SUM(line_total) AS DECIMAL(38,4)) AS revenue,
        CAST(count(*) AS BIGINT) AS line_count
 FROM fl GROUP BY 1
 """)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q("""
+, b AS (SELECT DISTINCT sales_order_id, product_name FROM fl WHERE order_quantity > 0),
+one AS (SELECT product_name, count(*) AS n FROM b GROUP BY 1),
+every AS (SELECT count(DISTINCT sales_order_id) AS n FROM b),
+two AS (SELECT x.product_name AS product_a, y.product_name AS product_b, count(*) AS n
+        FROM b x JOIN b y ON y.sales_order_id = x.sales_order_id AND x.product_name < y.product_name GROUP BY 1, 2)
+SELECT product_a, product_b, t.n AS orders_together, a.n AS orders_a, c.n AS orders_b,
+       CAST(t.n AS DOUBLE) / every.n AS support, CAST(t.n AS DOUBLE) / a.n AS confidence_a_to_b,
+       CAST(t.n AS DOUBLE) / c.n AS confidence_b_to_a, CAST(t.n * every.n AS DOUBLE) / (a.n * c.n) AS lift
+FROM two t JOIN one a ON a.product_name = product_a JOIN one c ON c.product_name = product_b, every
+""")
+
+KPI_SCORECARD_SQL = _q("""
+, g AS (
+  SELECT CAST(1 - grouping(r.territory_name) AS INTEGER) AS level, r.territory_name, calendar_year,
+         calendar_quarter, CAST(SUM(line_total) AS DECIMAL(38,4)) AS revenue, SUM(gross_margin) AS m
+  FROM fl JOIN (SELECT sales_person_key, territory_name FROM drep) r USING (sales_person_key)
+  GROUP BY GROUPING SETS ((calendar_year), (calendar_year, calendar_quarter), (r.territory_name, calendar_year),
+                          (r.territory_name, calendar_year, calendar_quarter))),
+q AS (
+  SELECT CAST(1 - grouping(territory_name) AS INTEGER) AS level, territory_name,
+         CAST(SUM(sales_quota) AS DECIMAL(38,4)) AS quota_total
+  FROM drep GROUP BY GROUPING SETS ((), (territory_name)))
+SELECT g.level, g.territory_name, g.calendar_year, g.calendar_quarter, g.revenue, q.quota_total,
+       CAST(CASE WHEN q.quota_total IS NULL THEN NULL WHEN g.revenue >= q.quota_total THEN 1
+                 WHEN g.revenue * 10 >= q.quota_total * 9 THEN 0 ELSE -1 END AS INTEGER) AS target_status,
+       CAST(sign(g.revenue - p.revenue) AS INTEGER) AS trend,
+       """ + _ratio("g.m", "g.revenue") + """ AS margin_pct,
+       CAST(CASE WHEN g.revenue = 0 THEN NULL
+                 WHEN (g.m * 10 - g.revenue * 3) * sign(g.revenue) >= 0 THEN 1
+                 WHEN (g.m * 10 - g.revenue * 2) * sign(g.revenue) >= 0 THEN 0 ELSE -1 END AS INTEGER) AS margin_status
+FROM g JOIN q ON q.level = g.level AND q.territory_name IS NOT DISTINCT FROM g.territory_name
+LEFT JOIN g p ON p.level = g.level AND p.territory_name IS NOT DISTINCT FROM g.territory_name
+  AND p.calendar_quarter IS NOT DISTINCT FROM g.calendar_quarter AND p.calendar_year = g.calendar_year - 1
+""")

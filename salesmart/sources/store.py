@@ -117,6 +117,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def made_here(path: str) -> bool:
+    """Whether this process has written the table in that folder and not removed it."""
+    return path.rstrip("/") in _WRITTEN_SCHEMAS
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove the folder of a table that this process has written; any other is refused."""
+    if not made_here(path):
+        raise ValueError(f"not written by this application: {path}")
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+    del _WRITTEN_SCHEMAS[path.rstrip("/")]
+
+
 class LazyTables(dict):
     """Tables of a layer by name, each read on first use."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.plans import analytics, cube
 from salesmart.plans.star import open_star
 
@@ -67,9 +68,11 @@ def test_approx_monthly_customers_within_five_percent(spark, small_dir):
 
 
 def test_registered_views_answer_sql(spark, small_dir):
-    star = open_star(spark, small_dir)
-    names = analytics.register_views(star)
-    assert "sales_by_region" in names
-    via_sql = spark.sql("SELECT SUM(revenue) FROM sales_by_region").first()[0]
-    direct = star.fact.agg(F.sum("line_total")).first()[0]
-    assert via_sql == direct
+    found = {r["view_name"]: r for r in jobs.publish_sql_views(spark, small_dir).collect()}
+    total = open_star(spark, small_dir).fact.agg(F.sum("line_total")).first()[0]
+    for view in ("vw_SalesByRegion", "vw_CustomerSegmentation", "vw_MonthlySalesTrend"):
+        assert found[view]["revenue"] == total
+    assert found["vw_TopProducts"]["row_count"] <= 100 and len(found) == 5
+    assert spark.sql("SELECT count(*) FROM VW_SALESREPPERFORMANCE").first()[0] == found["vw_SalesRepPerformance"]["row_count"]
+    stored = spark.table("vw_customersegmentation")
+    assert stored.exceptAll(jobs.customer_rfm(spark, small_dir)).isEmpty()
