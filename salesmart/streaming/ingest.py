@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -114,11 +115,13 @@ def start_ingest(spark: SparkSession, header_path: str, detail_path: str, root:
 
 
 def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per order, the rows of the latest batch that emitted it."""
+    """Per order, the rows of the latest batch that emitted it; none before the first batch. Any other trouble is an error."""
     cols = silver.SALES_ORDER_COLUMNS + ["silver_load_date", "is_active", "valid_from", "valid_to"]
     try:
         emitted = spark.read.parquet(f"{root}/emitted")
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty_h = spark.createDataFrame([], ORDER_HEADER.schema)
         empty_d = spark.createDataFrame([], ORDER_DETAIL.schema)
         return silver.silver_sales_order(empty_h, empty_d, dt.datetime(2000, 1, 1)).select(*cols)

@@ -83,3 +83,11 @@ def test_stream_keeps_microseconds_and_refuses_a_second_version_of_a_line(spark,
     line.withColumn("order_qty", (F.col("order_qty") + 1).cast("smallint")).write.parquet(f"{base}/lines/1")
     with pytest.raises(StreamingQueryException, match="two different rows"):
         _start(spark, base).awaitTermination()
+
+
+def test_unreadable_batches_are_not_taken_for_an_empty_table(spark, tmp_path):
+    assert ingest.current_order_lines(spark, str(tmp_path)).count() == 0
+    (tmp_path / "emitted").mkdir()
+    (tmp_path / "emitted" / "part-0.parquet").write_text("no Parquet file, made up for the test")
+    with pytest.raises(Exception, match="part-0"):
+        ingest.current_order_lines(spark, str(tmp_path))
