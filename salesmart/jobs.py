@@ -25,7 +25,7 @@ from salesmart.plans import analytics as A
 from salesmart.plans import cube as C
 from salesmart.plans import pipeline as P
 from salesmart.plans import quality as Q
-from salesmart.plans import baskets, churn, retention
+from salesmart.plans import baskets, churn, forecast, retention
 from salesmart.plans import reports as R
 from salesmart.plans import runlog, silver
 from salesmart.plans.star import Published, forget, open_star, open_warehouse
@@ -92,13 +92,40 @@ def _run_stage(spark: SparkSession, source_dir: str, stage: str) -> tuple[Wareho
 
 # Pipeline stages and their tables
 
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse beside the published one, for jobs that show how a warehouse develops."""
+    return Warehouse(f"{checkpoint_root(spark)}/salesmart-{uuid.uuid4().hex}")
+
+
+def _load(spark: SparkSession, source_dir: str, wh: Warehouse, settings: P.RunSettings | None = None) -> None:
+    result = P.run_pipeline(spark, source_dir, wh, settings=settings)
+    if result.error:
+        raise P.StageFailed(f"nightly load failed: {result.error}")
+
+
+def backfill_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a new warehouse night by night from its whole past; the state after each night's load."""
+    return P.backfill(spark, source_dir, _new_warehouse(spark))
+
+
+def refresh_changed_years(spark: SparkSession, source_dir: str,
+                          cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Load a new warehouse as of ``cutoff``, then bring it up to date by replacing only the years that changed."""
+    wh, known = _new_warehouse(spark), f"modified_date < TIMESTAMP_NTZ'{cutoff}'"
+    _load(spark, source_dir, wh, P.RunSettings(source_rows={"order_header": known, "order_detail": known}))
+    _load(spark, source_dir, wh, P.RunSettings(changed_years_only=True))
+    gold = runlog.latest_success(spark, wh, "gold")["outputs"]
+    replaced, year = gold["replaced_years"], F.col(P.FACT_PARTITION)
+    return read_table(spark, gold["tables"]["fact_sales"]).groupBy(year.alias("calendar_year")).agg(
+        F.count(F.lit(1)).alias("fact_lines"), F.sum("line_total").cast("decimal(38,4)").alias("revenue")).withColumn(
+        "replaced", F.lit(True) if replaced is None else F.col("calendar_year").isin(replaced))
+
+
 def retire_old_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a new warehouse twice and remove the superseded copies; copies and rows left of each table."""
-    wh = Warehouse(f"{checkpoint_root(spark)}/salesmart-{uuid.uuid4().hex}")
+    wh = _new_warehouse(spark)
     for _ in range(2):
-        result = P.run_pipeline(spark, source_dir, wh)
-        if result.error:
-            raise P.StageFailed(f"nightly load failed: {result.error}")
+        _load(spark, source_dir, wh)
     retention.retire(spark, wh)
     return retention.stored_copies(spark, wh, {"bronze": [t.name for t in SOURCE_TABLES], "silver": list(P.SILVER_TABLES),
                                                "gold": list(P.GOLD_TABLES)})
@@ -263,7 +290,12 @@ def fact_by_year_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def summary_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The year-by-category aggregate that each gold load stores."""
-    return _pub(spark, source_dir).table(spark, "gold", P.SUMMARY)
+    return _pub(spark, source_dir).table(spark, "gold", P.SUMMARY).drop("customer_sketch")
+
+
+def customers_from_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers of every span of years and category, from the stored summary alone."""
+    return C.customers_by_span(_pub(spark, source_dir).table(spark, "gold", P.SUMMARY))
 
 
 def yearly_summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,6 +433,11 @@ def churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_scoring(open_star(spark, source_dir))
 
 
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue expected in each month of 2024 per product category, from sales up to the end of 2023."""
+    return forecast.revenue_forecast(open_star(spark, source_dir))
+
+
 def publish_sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the five analytical views for SQL users; rows and revenue that each answers."""
     pub = _pub(spark, source_dir)

@@ -323,6 +323,27 @@ def sales_quota_total(star: Star, by: list[str] | None = None) -> DataFrame:
     return reps.groupBy(*(by or [])).agg(F.sum("sales_quota").cast(MONEY_SUM).alias("sales_quota_total"))
 
 
+def customers_by_span(summary: DataFrame) -> DataFrame:
+    """Estimated distinct customers of every span of years, in all (level 0) and by category (level 1).
+
+    Only the stored summary is read. Each of its rows joins the spans that its year lies in, and the customer
+    sketches of a span are united, so a customer found in several years or categories counts once.
+    """
+    cells = summary.select("calendar_year", "category_name", "customer_sketch",
+                           summary.agg(F.min("calendar_year")).scalar().alias("from_year"),
+                           summary.agg(F.max("calendar_year")).scalar().alias("to_year"))
+    for name, span in (("first_year", F.sequence("from_year", "calendar_year")), ("last_year", F.sequence("calendar_year", "to_year"))):
+        sold = summary.select(F.col("calendar_year").alias(name)).distinct()
+        cells = cells.withColumn(name, F.explode(span)).join(sold, name, "left_semi")
+    united = F.hll_union_agg("customer_sketch").alias("customer_sketch")
+    by_category = cells.groupBy("first_year", "last_year", "category_name").agg(united)
+    overall = by_category.groupBy("first_year", "last_year").agg(united)
+    estimate = F.hll_sketch_estimate("customer_sketch").cast("double").alias("approx_customers")
+    span = [F.col(c).cast("int").alias(c) for c in ("first_year", "last_year")]
+    return overall.select(*span, F.lit(0).alias("level"), F.lit(None).cast("string").alias("category_name"), estimate).union(
+        by_category.select(*span, F.lit(1).alias("level"), "category_name", estimate))
+
+
 def roll_up_summary(summary: DataFrame, by: list[str]) -> DataFrame:
     """Additive measures of the stored year-by-category summary, re-aggregated to coarser ``by`` columns.
 

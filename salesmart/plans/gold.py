@@ -15,6 +15,8 @@ from salesmart.operators.ranking import assign_keys
 
 CALENDAR_START = 2010
 CALENDAR_END = 2030
+# Customer sketches have 2^14 registers (16 KB at most): united ones are off by about 0.8%.
+SKETCH_BITS = 14
 
 
 def calendar(spark: SparkSession, start_year: int = CALENDAR_START, end_year: int = CALENDAR_END,
@@ -157,13 +159,31 @@ def fact_sales(lines: DataFrame, dates: DataFrame, customers: DataFrame, product
 
 
 def summary_year_category(fact: DataFrame, products: DataFrame, dim_rows: dict[str, int] | None = None) -> DataFrame:
-    """Year-by-category aggregate of the fact; only the additive columns may be summed further."""
+    """Year-by-category aggregate of the fact, with a sketch of the customers behind each row.
+
+    Sums and counts of lines may be added up further, and the sketches united; ``order_count`` may not, as
+    an order can have lines of several categories. Lines are first reduced to one row per order and
+    category, so that orders are counted, and their customers sketched, without a distinct aggregate.
+    """
     p = products.select("product_key", "category_name")
     lines = fact.join(sized_broadcast(p, (dim_rows or {}).get("dim_product")), "product_key")
-    return lines.groupBy(key_year("order_date_key").alias("calendar_year"), "category_name").agg(
-        F.sum("line_total").cast(MONEY_SUM).alias("revenue"),
-        F.sum(measures.line_cost()).cast(MONEY_SUM).alias("total_cost"),
+    orders = lines.groupBy(key_year("order_date_key").alias("calendar_year"), "category_name", "sales_order_id").agg(
+        F.sum("line_total").alias("revenue"), F.sum(measures.line_cost()).alias("total_cost"),
+        F.sum("gross_margin").alias("gross_margin"), F.sum("order_quantity").alias("units_sold"),
+        F.count(F.lit(1)).alias("line_count"), F.min("customer_id").alias("customer_id"))
+    return orders.groupBy("calendar_year", "category_name").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("total_cost").cast(MONEY_SUM).alias("total_cost"),
         F.sum("gross_margin").cast(MONEY_SUM).alias("gross_margin"),
-        F.sum("order_quantity").cast("long").alias("units_sold"),
-        F.count_distinct("sales_order_id").cast("long").alias("order_count"),
-        F.count(F.lit(1)).cast("long").alias("line_count"))
+        F.sum("units_sold").cast("long").alias("units_sold"),
+        F.count(F.lit(1)).cast("long").alias("order_count"),
+        F.sum("line_count").cast("long").alias("line_count"),
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customer_sketch"))
+
+
+def year_fingerprints(fact: DataFrame, year: str) -> dict[int, tuple[int, Decimal]]:
+    """Lines and a sum of row hashes for each ``year`` of the fact: equal for the same lines in any order."""
+    columns = sorted(fact.columns)
+    row = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+    found = fact.groupBy(year).agg(F.count(F.lit(1)).alias("lines"), F.sum(row.cast("decimal(20,0)")).alias("hashes"))
+    return {r[year]: (r["lines"], r["hashes"]) for r in found.collect()}  # one row per calendar year

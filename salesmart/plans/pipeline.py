@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.scalar import ntz
 from salesmart.plans import gold, quality, runlog, silver
-from salesmart.sources.reader import read_sources
+from salesmart.sources.reader import read_source, read_sources
 from salesmart.sources.schemas import SOURCE_TABLES
 from salesmart.sources.store import LazyTables, Warehouse, new_batch_id, read_table, write_table
 
@@ -51,6 +51,10 @@ class RunSettings:
     history_start: dt.date = silver.HISTORY_START
     calendar_start: int = gold.CALENDAR_START
     calendar_end: int = gold.CALENDAR_END
+    # SQL conditions by source table: the run sees only the rows that meet them, as on an earlier night.
+    source_rows: dict[str, str] = field(default_factory=dict)
+    # Write only those years of the fact whose lines changed since the last gold load.
+    changed_years_only: bool = False
 
 
 @dataclass
@@ -104,6 +108,7 @@ def bronze_stage(spark: SparkSession, wh: Warehouse, batch_id: str, source_dir:
     stamp = [ntz(settings.load_time).alias("bronze_load_date"),
              F.lit(settings.source_name).alias("bronze_source")]
     sources = read_sources(spark, source_dir, SOURCE_TABLES)
+    sources |= {name: sources[name].where(seen) for name, seen in settings.source_rows.items()}
     frames = {name: df.select("*", *stamp) for name, df in sources.items()}
     # the key check reads the same rows as the landing writes, so both run as concurrent jobs;
     # the stage publishes only after both have finished
@@ -179,15 +184,10 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
     d = LazyTables(spark, tables)
     fact = gold.fact_sales(s["sales_order"], d["dim_date"], d["dim_customer"], d["dim_product"],
                            d["dim_territory"], d["dim_sales_person"], dim_rows={**known, **rows})
-    # range-partitioned on the day (line ID breaks ties, so a busy day still splits): each task writes
-    # one year folder, and every file covers a narrow day range that date filters can skip by; no
-    # partition count is fixed, so adaptive execution can merge small neighbouring ranges
-    fact = (fact.repartitionByRange("order_date_key", "sales_order_detail_id")
-            .withColumn(FACT_PARTITION, (F.col("order_date_key") / 10000).cast("int")))
-    fpath, frows = _write_all(wh, "gold", batch_id, {"fact_sales": fact}, {"fact_sales": [FACT_PARTITION]})
-    tables.update(fpath)
-    rows.update(frows)
-    written = read_table(spark, fpath["fact_sales"])
+    fact = fact.withColumn(FACT_PARTITION, (F.col("order_date_key") / 10000).cast("int"))
+    stored = previous["outputs"]["tables"]["fact_sales"] if previous and settings.changed_years_only else None
+    tables["fact_sales"], rows["fact_sales"], replaced = _write_fact(spark, wh, batch_id, fact, stored)
+    written = read_table(spark, tables["fact_sales"])
     star = Star(written, *(d[name] for name in ("dim_date", "dim_customer", "dim_product", "dim_territory",
                                                 "dim_sales_person")), rows)
     # what follows only reads the written tables, so it runs at once; the stage publishes after all of it
@@ -206,7 +206,38 @@ def gold_stage(spark: SparkSession, wh: Warehouse, batch_id: str, bronze: dict,
         unique.result()
         for table in more:
             tables.update(table.result()[0])
-    return {"tables": tables, "rows": rows, "ri_violations": int(violations)}
+    return {"tables": tables, "rows": rows, "ri_violations": int(violations), "replaced_years": replaced}
+
+
+def _write_fact(spark: SparkSession, wh: Warehouse, batch_id: str, fact: DataFrame,
+                stored: str | dict | None) -> tuple[str | dict, int, list[int] | None]:
+    """Write the fact by order year; returns where it lies, its rows, and the years written (None: all).
+
+    With a ``stored`` fact, each year's lines are compared with the stored ones by their fingerprint. Years that
+    are the same stay in the files they have, in whatever batch wrote them. Dimension keys are part of the
+    comparison, so a year is also written when the keys of its members moved.
+    """
+    changed, kept, lines = None, {}, 0
+    if stored is not None:
+        old = read_table(spark, stored)
+        if set(old.columns) == set(fact.columns):
+            now, before = gold.year_fingerprints(fact, FACT_PARTITION), gold.year_fingerprints(old, FACT_PARTITION)
+            changed = sorted(year for year in now if now[year] != before.get(year))
+            same = sorted(now.keys() - set(changed))
+            lines = sum(now[year][0] for year in same)
+            places = stored if isinstance(stored, dict) else {stored: same}
+            kept = {folder: [y for y in years if y in same] for folder, years in places.items()}
+            kept = {folder: years for folder, years in kept.items() if years}
+            if kept and not changed:
+                return kept, lines, changed
+            fact = fact.where(F.col(FACT_PARTITION).isin(changed))
+    # range-partitioned on the day (line ID breaks ties, so a busy day still splits): each task writes
+    # one year folder, and every file covers a narrow day range that date filters can skip by; no
+    # partition count is fixed, so adaptive execution can merge small neighbouring ranges
+    fact = fact.repartitionByRange("order_date_key", "sales_order_detail_id")
+    path, rows = _write_all(wh, "gold", batch_id, {"fact_sales": fact}, {"fact_sales": [FACT_PARTITION]})
+    place = {path["fact_sales"]: changed, **kept} if kept else path["fact_sales"]
+    return place, lines + rows["fact_sales"], changed
 
 
 def _append_gold_audit(spark: SparkSession, wh: Warehouse, started: dt.datetime, duration_ms: int,
@@ -284,6 +315,37 @@ def run_pipeline(spark: SparkSession, source_dir: str, wh: Warehouse | None = No
     return RunResult(batch_id, statuses)
 
 
+def backfill(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+    """Run the nightly load for every customer extract in date order; the state after each night.
+
+    The load of a night sees the extracts up to that night and the orders placed before it. Each night is a batch
+    named for its date, so a backfill that was stopped goes on with the first stage that did not succeed.
+    """
+    snapshots = read_source(spark, source_dir, "customer_snapshot")
+    nights = [r[0] for r in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]  # dates
+    out = None
+    for night in nights:
+        batch = f"{runlog.NIGHTLY}{night}"
+        done = runlog.stage_outputs(spark, wh, batch)
+        todo = tuple(stage for stage in STAGES if stage not in done)
+        if todo:
+            seen = {"customer_snapshot": f"snapshot_date <= DATE'{night}'", "person_snapshot": f"snapshot_date <= DATE'{night}'",
+                    "order_header": f"order_date < DATE'{night}'"}
+            result = run_pipeline(spark, source_dir, wh, todo, RunSettings(source_rows=seen), batch)
+            if result.error:
+                raise StageFailed(f"load of {night} failed: {result.error}")
+            done = runlog.stage_outputs(spark, wh, batch)
+        row = read_table(spark, done["gold"]["tables"][SUMMARY]).agg(
+            F.coalesce(F.sum("line_count"), F.lit(0)).alias("fact_lines"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue")).select(
+            F.lit(night).alias("snapshot_date"), F.lit(done["silver"]["rows"]["customer"]).cast("long").alias("customer_versions"),
+            F.lit(done["silver"]["rows"]["sales_order"]).cast("long").alias("silver_lines"), "fact_lines", "revenue")
+        out = row if out is None else out.union(row)
+    if out is None:
+        raise StageFailed("no customer extracts to load")
+    return out
+
+
 def resume(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
            settings: RunSettings | None = None) -> RunResult:
     """Restart the latest nightly batch from its first stage that did not succeed.

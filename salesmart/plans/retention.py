@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import runlog
-from salesmart.sources.store import Warehouse, made_here, read_table, remove_table
+from salesmart.sources.store import Warehouse, folders, made_here, read_table, remove_table
 
 
-def published_copies(spark: SparkSession, wh: Warehouse) -> dict[tuple[str, str], list[str]]:
-    """For each layer and table the folders of its published copies, latest first, removed ones included.
+def published_copies(spark: SparkSession, wh: Warehouse) -> dict[tuple[str, str], list[str | dict[str, list]]]:
+    """For each layer and table where its published copies lie, latest first, removed ones included.
 
     Reads the run log only, which has one row per stage and load.
     """
     events = runlog.read_events(spark, wh).where("status = 'Success'").orderBy(F.desc("log_id")).select("package_name", "outputs").collect()
-    copies: dict[tuple[str, str], list[str]] = {}
+    copies: dict[tuple[str, str], list[str | dict[str, list]]] = {}
     for event in events:
         for table, path in json.loads(event["outputs"])["tables"].items():
             paths = copies.setdefault((event["package_name"], table), [])
@@ -41,11 +41,12 @@ def retire(spark: SparkSession, wh: Warehouse, keep: int = 1) -> list[str]:
     for layer in ((gold or {}).get("outputs", {}).get("built_from") or {}).values():
         needed |= set(layer["tables"].values())
     removed = []
-    for paths in published_copies(spark, wh).values():
-        for path in paths[keep:]:
-            if path not in needed and made_here(path):
-                remove_table(spark, path)
-                removed.append(path)
+    copies = published_copies(spark, wh).values()
+    needed |= {folder for paths in copies for path in paths[:keep] for folder in folders(path)}
+    for folder in dict.fromkeys(folder for paths in copies for path in paths[keep:] for folder in folders(path)):
+        if folder not in needed and made_here(folder):
+            remove_table(spark, folder)
+            removed.append(folder)
     return removed
 
 
@@ -55,7 +56,8 @@ def stored_copies(spark: SparkSession, wh: Warehouse, tables: dict[str, list[str
     files = spark._jvm.org.apache.hadoop.fs
     for layer, names in tables.items():
         for name in names:
-            done = [files.Path(f"{path}/_SUCCESS") for path in published[layer, name]]
+            stored = dict.fromkeys(folder for path in published[layer, name] for folder in folders(path))
+            done = [files.Path(f"{folder}/_SUCCESS") for folder in stored]
             copies = sum(path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path) for path in done)
             row = read_table(spark, published[layer, name][0]).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(copies).cast("int").alias("copies"), "row_count")

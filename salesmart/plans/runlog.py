@@ -83,6 +83,12 @@ def stage_states(spark: SparkSession, wh: Warehouse, batch_id: str) -> dict[str,
     return {r[0]: r[1] for r in rows}
 
 
+def stage_outputs(spark: SparkSession, wh: Warehouse, batch_id: str) -> dict[str, dict]:
+    """What each stage of one batch that succeeded has written."""
+    done = read_events(spark, wh).where((F.col("batch_id") == batch_id) & (F.col("status") == "Success"))
+    return {r["package_name"]: json.loads(r["outputs"]) for r in done.orderBy("log_id").collect()}
+
+
 def last_nightly_batch(spark: SparkSession, wh: Warehouse) -> str | None:
     """The latest batch that was started as a run of all stages."""
     nightly = read_events(spark, wh).where(F.col("batch_id").startswith(NIGHTLY))

@@ -17,6 +17,7 @@ import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +110,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return int(obs.get["rows"])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a warehouse table; a table written by this process is read with its known schema."""
+def folders(path: str | dict[str, list]) -> list[str]:
+    """The folders that hold a table."""
+    return list(path) if isinstance(path, dict) else [path]
+
+
+def read_table(spark: SparkSession, path: str | dict[str, list]) -> DataFrame:
+    """Read a warehouse table; a table written by this process is read with its known schema.
+
+    A partitioned table can lie in the folders of several batches. Its ``path`` then
+    names the partitions to read from each folder, ``{folder: [value, ...]}``.
+    """
+    if isinstance(path, dict):
+        parts = [read_table(spark, folder) for folder in path]
+        parts = [part.where(F.col(part.columns[-1]).isin(values)) for part, values in zip(parts, path.values())]
+        return reduce(DataFrame.unionByName, parts)  # the partition column comes last
     schema = _WRITTEN_SCHEMAS.get(path.rstrip("/"))
     if schema is not None:
         return spark.read.schema(schema).parquet(path)
