@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.shared import SharedTables
 
-# Titles before a name, by the gender they show.
+# Titles before a name, by the gender they show (n: none).
 TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"),
-          "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")}
+          "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"),
+          "n": ("Dr", "Prof", "Professor")}
 # Syllables of invented names by script, and what given names end in by gender.
 SYLLABLES = {"latin": ("ba", "da", "fe", "go", "ka", "li", "mo", "na", "pe", "ri", "so", "tu", "va", "wi", "ze"),
              "cyrillic": ("ба", "ва", "га", "до", "зе", "ко", "ли", "мо", "на", "пе", "ри", "со", "ту", "фе", "ша")}
@@ -23,9 +26,9 @@ ENDINGS = {("latin", "m"): "n", ("latin", "f"): "a", ("cyrillic", "m"): "н", ("
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _UPPER, _LETTER = r"[^\W\d_a-zа-яà-ÿ]", r"[^\W\d_]"
 # A capitalised word that is no title itself.
-_NAME = rf"(?<!{_LETTER})(?!(?:{_TITLE}|Dr|Prof)(?!{_LETTER})){_UPPER}{_LETTER}+"
+_NAME = rf"(?<!{_LETTER})(?!(?:{_TITLE})(?!{_LETTER})){_UPPER}{_LETTER}+"
 # What can stand before a word of a name: a degree, an initial, the O' of O'Neill, or particles.
-_BEFORE = (rf"(?:(?:Dr|Prof)\.? |{_UPPER}(?:\. ?|['’]| )"
+_BEFORE = (rf"(?:(?:Dr|Prof|Professor)\.? |{_UPPER}(?:\. ?|['’]| )"
            r"|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|zu|ten|ter)[ -])*")
 NAME = re.compile(_NAME)
 TITLED = re.compile(rf"\b({_TITLE})\.? ({_BEFORE}{_NAME}(?:[ -]{_BEFORE}{_NAME})*)")
@@ -60,10 +63,11 @@ def find_names(text: str) -> list[tuple[int, int, str, str]]:
             if not word.isupper():
                 spelling[word.upper()] = word
         *first, last = [word.upper() for word in words]
-        kind = "given m" if match[1] in TITLES["m"] else "given f"
+        kind = "given " + next(gender for gender, titles in TITLES.items() if match[1] in titles)
         if first:
-            full[*first, last] = [kind] * len(first) + ["family"]
-            given |= {word: given.get(word, kind) for word in first}
+            if kind != "given n" or (*first, last) not in full:  # Dr Ann Lee may be Mrs Ann Lee elsewhere in the text
+                full[*first, last] = [kind] * len(first) + ["family"]
+            given |= {word: kind for word in first if given.get(word, "given n") == "given n"}
         (family if first else alone)[last] = "family"
     if not alone and not full:
         return []
@@ -107,6 +111,16 @@ def _luhn(digits: list[int]) -> int:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+@lru_cache(maxsize=1024)
+def syllables_of(letter: str) -> tuple[str, tuple[str, ...]]:
+    """The script of a letter and what names in it are made of: syllables, or else letters that stand near it in Unicode."""
+    script = unicodedata.name(letter, "LATIN").split()[0].lower()
+    if script in SYLLABLES:
+        return script, SYLLABLES[script]
+    near = [c for c in map(chr, range(ord(letter) & ~63, (ord(letter) | 63) + 1)) if c.isalpha() and not c.isupper()]
+    return script, tuple(c for c in near if unicodedata.name(c, "").lower().startswith(script)) or SYLLABLES["latin"]
+
+
 def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
     """A stand-in of the same kind and form, fixed by the key, the entity and the attempt.
 
@@ -121,8 +135,9 @@ def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(draw.randrange(1, 255)) for _ in range(4))
     if kind == "family" or kind.startswith("given"):
-        script = "cyrillic" if re.match("[а-яё]", entity.lower()) else "latin"
-        name = "".join(draw.choice(SYLLABLES[script]) for _ in range(draw.randrange(2, 4) + len(more)))
+        script, syllables = syllables_of(entity[0])
+        length = draw.randrange(2, 4) if script in SYLLABLES else len(entity)
+        name = "".join(draw.choice(syllables) for _ in range(length + len(more)))
         name = name.capitalize() + ENDINGS.get((script, kind[-1]), "") * (kind != "family")
         return name.upper() if entity.isupper() else name
     keep = {"phone": re.match(r"\+\d{1,3}(?=\D)|", entity).end(), "iban": 2, "card": 1,

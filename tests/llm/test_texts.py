@@ -90,6 +90,21 @@ def test_labelled_secrets_are_replaced(make_docs):
     assert found[99]["text"] == "monkey: banana, 3 tokens"
 
 
+def test_names_keep_their_script_and_academic_titles_count(make_docs):
+    """All names are made up for the test."""
+    docs = ["Mr 山田 met Frau Παπαδοπούλου.", "Dr Ann Lee wrote. Ann Lee, Prof. Roe.", "Dr Ann Lee is Mrs Ann Lee.", "господин Иванов"]
+    rows = surrogates.pseudonymise(make_docs([(i, text, None, None) for i, text in enumerate(docs)]), "k").collect()
+    new = {r["doc_id"]: r["text"] for r in rows}
+    yamada, greek = new[0][3:5], new[0].split("Frau ")[1][:-1]
+    assert all("\u4e00" <= c <= "\u9fff" for c in yamada) and yamada != "山田" and new[0][5:15] == " met Frau "
+    assert all("\u0370" <= c <= "\u03ff" for c in greek) and greek[0].isupper() and greek[1:].islower()
+    ann, lee = new[1].split()[1:3]
+    assert new[1].startswith(f"Dr {ann} {lee} wrote. {ann} {lee}, Prof. ") and not {ann, lee} & {"Ann", "Lee"} and "Roe" not in new[1]
+    first, second = new[2].split(" is Mrs ")
+    assert first == "Dr " + second[:-1] and second.split()[0].endswith("a")
+    assert all("а" <= c <= "я" for c in new[3].split()[1].lower())
+
+
 def test_surrogates_never_collide(spark):
     names = [(kind, entity) for kind, entity in
              [("email", f"{a}@{b}.com") for a in "abcdefghijklmnop" for b in "xyzuvw"]
