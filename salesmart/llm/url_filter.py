@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.shared import SharedTables
+
 # URLs that the classifier learns from at most (about): a classifier of this size gains nothing from more.
 TRAINING_URLS = 20_000
 FEATURES = 2 ** 14
@@ -61,8 +63,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], training
     blocked, known = seen.get("block", 0), sum(seen.values())
     if 0 < blocked < known:
         chance = F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, training / known))
-        sample = with_features(pages.where(F.col("ruled").isNotNull() & chance).select("host", "path", "ruled"))
-        sample = sample.select("features", (F.col("ruled") == "block").cast("double").alias("label"))
+        # all tasks look for the sample, which is stored before few of them fit the model to it
+        sample = SharedTables(pages.sparkSession).keep(pages.where(F.col("ruled").isNotNull() & chance).select("host", "path", "ruled"))
+        sample = with_features(sample).select("features", (F.col("ruled") == "block").cast("double").alias("label"))
         model = LogisticRegression(maxIter=30, regParam=1e-3).fit(sample.coalesce(8))
         judged = model.transform(with_features(pages))
         judged = judged.withColumn("block_chance", vector_to_array("probability")[1])
