@@ -9,8 +9,8 @@ from salesmart.llm.shared import SharedTables
 
 # Bits of a document's seeded place that name a step of its source's order.
 STEP_BITS = 16
-# Times that what is left of a source's target is filled with smaller documents.
-FILLS = 4
+# A source that is off its target by more than this share has documents exchanged.
+TOLERANCE = 0.005
 
 
 def water_fill(sources: DataFrame, total: Column, max_epochs: float) -> DataFrame:
@@ -43,9 +43,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
     ``docs(doc_id, source, size)``; ``weights(source, weight)`` has each source
     once, null included. The mix holds ``share`` times all sizes. A source whose
     target is 1.3 times its size gives every document once, and again those
-    that fill the other 0.3 in a seeded random order; what a long document
-    leaves open is filled with shorter ones further on. Returns ``doc_id, source, size,
-    source_size, target, repeats``. Documents of size 0 are taken with the whole
+    that fill the other 0.3 in a seeded random order. Where the next document
+    would be too long and the gap matters, as in small sources, documents are exchanged until
+    the source is near its target or no exchange brings it nearer. Returns ``doc_id, source, size,
+    source_size, target, repeats``. Documents of size 0 or without a doc_id are taken with the whole
     repetitions only; null sizes count as 0; repeated rows are
     taken alike.
     """
@@ -61,18 +62,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
         .withColumn("open", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))))
     order = F.xxhash64("doc_id", F.lit(seed))
     name = F.struct(F.col("source"))  # a struct is never null, so documents without a source form one too
-    taken = rows.select("doc_id", "size", name.alias("of"), order.alias("at"),
-                        F.shiftrightunsigned(order, 64 - STEP_BITS).alias("step"))
-    left = targets.select(name.alias("of"), "open")
-    extra = None
-    for _ in range(FILLS):
-        fits = taken.join(left, "of").where("size > 0 and size <= open")
-        chosen = tables.keep(_fill(fits))
-        extra = chosen if extra is None else extra.union(chosen)
-        used = chosen.groupBy("of").agg(F.sum("size").alias("used"))
-        left = tables.keep(left.join(used, "of", "left")
-                           .select("of", (F.col("open") - F.coalesce("used", F.lit(0))).alias("open")))
-        taken = taken.join(chosen, ["of", "at", "doc_id"], "left_anti")
+    left = targets.select(name.alias("of"), "open", (F.col("target") * TOLERANCE).alias("slack"))
+    single = (rows.where("size > 0 and doc_id is not null")
+              .select("doc_id", "size", name.alias("of"), order.alias("at"),
+                      F.shiftrightunsigned(order, 64 - STEP_BITS).alias("step")))
+    chosen = tables.keep(_fill(single.join(left, "of").where("size <= open")))
+    used = chosen.groupBy("of").agg(F.sum("size").alias("used"))
+    gaps = tables.keep(left.join(used, "of", "left")
+                       .select("of", (F.col("open") - F.coalesce("used", F.lit(0))).alias("gap"), "slack")
+                       .where("gap > slack"))
+    picked = chosen.select("of", "doc_id").distinct().withColumn("picked", F.lit(True))
+    docs = (single.join(gaps, "of", "left_semi").groupBy("of", "doc_id").agg(F.sum("size").alias("size"))
+            .join(picked, ["of", "doc_id"], "left").select("of", "doc_id", "size", F.coalesce("picked", F.lit(False)).alias("picked")))
+    exchanged = _exchange(tables, docs, gaps)
+    extra = chosen.join(gaps, "of", "left_anti").select("of", "doc_id").union(exchanged.where("picked").select("of", "doc_id"))
     again = extra.groupBy("doc_id", "of").agg(F.count("*").alias("more"))
     out = (rows.withColumn("of", name).join(targets.select(name.alias("of"), "source_size", "target", "whole"), "of")
            .join(again, ["doc_id", "of"], "left"))
@@ -96,3 +99,35 @@ def _fill(rows: DataFrame) -> DataFrame:
     part = (rows.where("upto > open").withColumn("cum", F.sum("size").over(single) + F.col("upto") - F.col("sum"))
             .where("cum <= open"))
     return whole.select("of", "at", "doc_id", "size").union(part.select("of", "at", "doc_id", "size"))
+
+
+def _exchange(tables: SharedTables, docs: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``docs(of, doc_id, size, picked)`` with documents exchanged so that each source's ``gap`` gets small.
+
+    In each step, one picked document of every source leaves for another one, or one only leaves or comes. The
+    best pair differs in size by about the gap. With the gap added to the picked sizes, the two stand side by side in
+    the order of sizes, so no pairs are formed. One document stands for all of its size.
+    """
+    docs = tables.keep(docs)
+    while True:
+        nobody = gaps.select("of", F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.lit(0).cast("long").alias("size"),
+                             F.explode(F.array(F.lit(True), F.lit(False))).alias("picked"))
+        sizes = docs.groupBy("of", "size", "picked").agg(F.min("doc_id").alias("doc_id"))
+        line = sizes.unionByName(nobody).join(gaps, "of").withColumn(
+            "at", F.col("size") + F.when(F.col("picked"), F.col("gap")).otherwise(0.0))
+        earlier = Window.partitionBy("of").orderBy("at", "picked", "size").rowsBetween(Window.unboundedPreceding, -1)
+        before = [F.last(F.when(F.col("picked") == side, F.struct("at", "size", "doc_id")), True).over(earlier) for side in (False, True)]
+        pairs = line.withColumn("other", F.when(F.col("picked"), before[0]).otherwise(before[1])).where("other is not null")
+        change = F.when(F.col("picked"), F.col("other.size") - F.col("size")).otherwise(F.col("size") - F.col("other.size"))
+        pairs = pairs.select("of", "gap", "slack", F.struct(
+            F.abs(F.col("gap") - change).alias("off"), change.alias("change"), F.col("doc_id").alias("one"),
+            F.col("other.doc_id").alias("two")).alias("pair"))
+        best = tables.keep(pairs.groupBy("of", "gap", "slack").agg(F.min("pair").alias("pair"))
+                           .where("pair.off < abs(gap) - 0.5"))  # sizes are whole, so an exchange gains a word at least
+        if not best.head(1):
+            return docs
+        moved = F.coalesce(F.col("doc_id") == F.col("pair.one"), F.lit(False)) | F.coalesce(
+            F.col("doc_id") == F.col("pair.two"), F.lit(False))
+        docs = tables.keep(docs.join(best.select("of", "pair"), "of", "left")
+                           .select("of", "doc_id", "size", (F.col("picked") != moved).alias("picked")))
+        gaps = tables.keep(best.select("of", (F.col("gap") - F.col("pair.change")).alias("gap"), "slack").where("abs(gap) > slack"))

@@ -77,6 +77,25 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark, small_dir):
     assert {tuple(r) for r in queries.mixed_documents(spark, small_dir).collect()} == {tuple(r) for r in rows.values()}
 
 
+def test_small_sources_reach_their_targets_by_exchange(spark):
+    """Sizes of which the first ones in any order leave a large gap."""
+    rows = [(i, source, size) for source in "abcd" for i, size in enumerate(
+        (900, 700, 510, 430, 320, 260, 130, 90, 40, 20), 100 * ord(source))] + [(1, "e", 50_000), (2, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 2), ("e", 15), (None, 1)], "source string, weight int")
+    found = mixing.mix_sources(docs, weights, share=0.2).collect()
+    for source in "abcd":
+        mine = [r for r in found if r["source"] == source]
+        target = mine[0]["target"]
+        gap = target - sum(r["size"] * r["repeats"] for r in mine)
+        least = min(r["repeats"] for r in mine)
+        picked = [r["size"] for r in mine if r["repeats"] > least] + [0]
+        others = [r["size"] for r in mine if r["repeats"] == least] + [0]
+        assert abs(gap) <= 0.03 * target
+        # near enough, or no exchange of one document for another would come nearer
+        assert abs(gap) <= 0.005 * target or all(abs(gap - b + a) >= abs(gap) - 0.5 for a in picked for b in others)
+
+
 def test_mix_of_odd_rows(odd_docs, make_docs):
     for docs, n in ((odd_docs, 11), (make_docs([]), 0)):
         sizes = docs.withColumn("size", queries.word_count(F.col("text")))
