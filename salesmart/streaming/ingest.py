@@ -1,21 +1,18 @@
 """Streaming ingest of order headers and lines into allocated silver order lines.
 
 Headers and lines are read as two file streams and merged into one stream of
-events keyed by order ID. A stateful operator (``applyInPandasWithState``,
-state kept in Spark's state store under the query checkpoint) holds, per
-order, its header and the set of its distinct line rows. When a micro-batch
-brings rows of an order, the operator merges them into the order's state and
-re-emits the order's complete content once it has a header, so per-batch work
-is bounded by the orders the batch touches, never by the history.
-
-The ``foreachBatch`` sink turns the emitted rows back into typed columns and
-runs the same allocation as the batch load (distinct rows, every line of the
-order, pro-rata tax and freight rounded once), then writes them to a folder
-named after the batch ID. Replaying a batch after a failure overwrites the
-same folder, and the state store rolls back with the checkpoint: no loss, no
-duplicates. A line arriving before its header is held in state and shows up
-when the header arrives; a late line re-emits its order with new allocations.
-The current table is, per order, the rows of the latest batch that emitted it.
+typed rows. The ``foreachBatch`` sink stores the rows of each micro-batch, adds
+the rows that earlier batches brought for the same orders, and runs the same
+allocation as the batch load over these complete orders (distinct rows, every
+line of the order, pro-rata tax and freight rounded once). Only orders that the
+batch touches are computed and written again.
+
+Both the stored rows and the result lie in folders named after the batch ID.
+Replaying a batch after a failure overwrites the same folders and reads only
+earlier ones: no loss, no duplicates. A line arriving before its header waits
+among the stored rows and shows up when the header arrives; a late line
+re-emits its order with new allocations. The current table is, per order, the
+rows of the latest batch that emitted it.
 """
 
 from __future__ import annotations
@@ -25,86 +22,65 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from salesmart.plans import silver
-from salesmart.sources.schemas import ORDER_DETAIL, ORDER_HEADER
+from salesmart.plans import quality, silver
+from salesmart.sources.schemas import ORDER_DETAIL, ORDER_HEADER, SourceTable
+from salesmart.sources.store import read_table, remove_table, write_table
 
 BATCH = "batch_id"
-# Times keep their microseconds on the way through JSON.
-JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-EMIT_SCHEMA = "sales_order_id long, header string, line string"
-STATE_SCHEMA = "header string, lines string"
 
 
-def _event_stream(spark: SparkSession, path: str, schema, kind: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def _row_stream(spark: SparkSession, path: str, table: SourceTable, max_files: int | None) -> DataFrame:
+    """Rows of one table as ``sales_order_id, header, line``, of which one struct is filled."""
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(path)
-    return df.select(F.lit(kind).alias("kind"), F.col("sales_order_id"),
-                     F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()]), JSON_TIMES).alias("payload"))
+    row = F.struct(*table.column_names)
+    return reader.parquet(path).select("sales_order_id", *[
+        (row if table is kind else F.lit(None).cast(kind.schema)).alias(name)
+        for name, kind in (("header", ORDER_HEADER), ("line", ORDER_DETAIL))])
 
 
-def order_merger():
-    """The per-order state function, built as a closure so it is shipped by value to Python workers.
+def touched_rows(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """All rows of the orders in ``arrived``: its own, and those that ``earlier`` batches brought.
 
-    It merges new header and line rows of one order into its state and emits
-    the whole order once it has a header. Rows are kept as their JSON text,
-    so exact repeats collapse. Two different headers for one order are an error.
-    The function imports what it needs itself: executors do not need this
-    package installed.
+    Orders mostly arrive in the order of their IDs, so the range of IDs lets the reader skip most earlier files.
     """
-    def merge_order(key, batches, state):
-        import json
-
-        import pandas as pd
-
-        header, lines = None, set()
-        if state.exists:
-            header, stored = state.get
-            lines = set(json.loads(stored))
-        for pdf in batches:
-            for kind, payload in zip(pdf["kind"], pdf["payload"]):
-                if kind == "header":
-                    if header not in (None, payload):
-                        raise ValueError(f"order {key[0]} has two different headers")
-                    header = payload
-                else:
-                    lines.add(payload)
-        ordered = sorted(lines)
-        state.update((header, json.dumps(ordered)))
-        if header is not None and ordered:
-            yield pd.DataFrame({"sales_order_id": [key[0]] * len(ordered), "header": [header] * len(ordered),
-                                "line": ordered})
-
-    return merge_order
-
-
-def allocate_emitted(emitted: DataFrame, load_time: dt.datetime, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
-    """Typed, allocated silver order lines of the orders in ``emitted`` (each order complete)."""
-    h = emitted.select(F.from_json("header", ORDER_HEADER.schema, JSON_TIMES).alias("r")).select("r.*")
-    d = emitted.select(F.from_json("line", ORDER_DETAIL.schema, JSON_TIMES).alias("r")).select("r.*")
-    return silver.silver_sales_order(h, d, load_time, as_of)
-
-
-def write_batch(emitted: DataFrame, batch_id: int, root: str) -> None:
+    if earlier is None:
+        return arrived
+    low, high = arrived.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
+    ids = arrived.select("sales_order_id").distinct()
+    near = earlier.where(F.col("sales_order_id").between(low, high))
+    return arrived.unionByName(near.join(ids, "sales_order_id", "left_semi").select(*arrived.columns))
+
+
+def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store the rows of a micro-batch and write the complete lines of every order that it touches."""
+    spark = batch.sparkSession
+    stored = f"{root}/arrived/{BATCH}={batch_id}"
+    write_table(batch, stored, mode="overwrite")
+    earlier = None
+    if batch_id > 0:
+        earlier = spark.read.schema(batch.schema.add(BATCH, "long")).parquet(f"{root}/arrived").where(F.col(BATCH) < batch_id)
+    rows = touched_rows(read_table(spark, stored), earlier)
+    header = rows.where("header is not null").select("header.*")
+    if quality.key_constraints(header, ORDER_HEADER).first()["conflicting_keys"]:
+        raise ValueError("an order has two different headers")
     load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    out = allocate_emitted(emitted, load_time).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    twice = out.groupBy("sales_order_detail_id").count().where("count > 1").head(1)
+    out = f"{root}/emitted/{BATCH}={batch_id}"
+    write_table(silver.silver_sales_order(header, rows.where("line is not null").select("line.*"), load_time), out, mode="overwrite")
+    twice = read_table(spark, out).groupBy("sales_order_detail_id").count().where("count > 1").head(1)
     if twice:
+        remove_table(spark, out)
         raise ValueError(f"sales_order_detail_id {twice[0][0]} carries two different rows")
-    out.write.mode("overwrite").parquet(f"{root}/emitted/{BATCH}={batch_id}")
 
 
 def start_ingest(spark: SparkSession, header_path: str, detail_path: str, root: str,
                  available_now: bool = True, max_files: int | None = None, processing_time: str | None = None):
-    """Start the ingest query; progress and per-order state live in ``root``/checkpoint."""
-    events = (_event_stream(spark, header_path, ORDER_HEADER.schema, "header", max_files)
-              .unionByName(_event_stream(spark, detail_path, ORDER_DETAIL.schema, "detail", max_files)))
-    merged = events.groupBy("sales_order_id").applyInPandasWithState(
-        order_merger(), EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = (merged.writeStream.outputMode("update")
+    """Start the ingest query; its progress lies in ``root``/checkpoint."""
+    rows = (_row_stream(spark, header_path, ORDER_HEADER, max_files)
+            .unionByName(_row_stream(spark, detail_path, ORDER_DETAIL, max_files)))
+    writer = (rows.writeStream
               .foreachBatch(lambda df, bid: write_batch(df, bid, root))
               .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
@@ -125,5 +101,8 @@ def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
         empty_h = spark.createDataFrame([], ORDER_HEADER.schema)
         empty_d = spark.createDataFrame([], ORDER_DETAIL.schema)
         return silver.silver_sales_order(empty_h, empty_d, dt.datetime(2000, 1, 1)).select(*cols)
+    first, last = emitted.agg(F.min(BATCH), F.max(BATCH)).first()  # read from the folder names
+    if first == last:
+        return emitted.select(*cols)
     latest = F.max(BATCH).over(Window.partitionBy("sales_order_id"))
     return emitted.withColumn("__latest", latest).where(F.col(BATCH) == F.col("__latest")).select(*cols)

@@ -85,6 +85,32 @@ def test_stream_keeps_microseconds_and_refuses_a_second_version_of_a_line(spark,
         _start(spark, base).awaitTermination()
 
 
+def test_stream_recomputes_only_touched_orders_and_keeps_no_state_per_order(spark, odd_dir):
+    header = read_source(spark, odd_dir, "order_header").dropDuplicates(["sales_order_id"])
+    detail = read_source(spark, odd_dir, "order_detail").dropDuplicates(["sales_order_detail_id"])
+    several = detail.join(header, "sales_order_id", "left_semi").groupBy("sales_order_id").count().where("count > 1")
+    one, two = [r[0] for r in several.orderBy("sales_order_id").limit(2).collect()]
+    header = header.where(F.col("sales_order_id").isin(one, two))
+    detail = detail.where(F.col("sales_order_id").isin(one, two))
+    late = detail.where(F.col("sales_order_id") == one).agg(F.max("sales_order_detail_id")).first()[0]
+    base = tempfile.mkdtemp(prefix="salesmart-stream-")
+    header.write.parquet(f"{base}/headers/0")
+    detail.where(F.col("sales_order_detail_id") != late).write.parquet(f"{base}/lines/0")
+    _start(spark, base).awaitTermination()
+    detail.where(F.col("sales_order_detail_id") == late).write.parquet(f"{base}/lines/1")
+    query = _start(spark, base)
+    query.awaitTermination()
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+    last = spark.read.parquet(f"{base}/out/emitted/batch_id=1")
+    assert [r[0] for r in last.select("sales_order_id").distinct().collect()] == [one]
+    header, detail = spark.read.parquet(f"{base}/headers/0"), spark.read.parquet(f"{base}/lines/0", f"{base}/lines/1")
+    _same(ingest.current_order_lines(spark, f"{base}/out"), silver.silver_sales_order(header, detail, dt.datetime(2025, 1, 1)))
+    # a second version of a header, made up for the test
+    header.limit(1).withColumn("comment", F.lit("changed")).write.parquet(f"{base}/headers/1")
+    with pytest.raises(StreamingQueryException, match="two different headers"):
+        _start(spark, base).awaitTermination()
+
+
 def test_unreadable_batches_are_not_taken_for_an_empty_table(spark, tmp_path):
     assert ingest.current_order_lines(spark, str(tmp_path)).count() == 0
     (tmp_path / "emitted").mkdir()
