@@ -189,6 +189,18 @@ def test_rollup_levels_tell_subtotals_from_null_members(spark):
                           (2, "A", "", 5, 1), (2, "B", "y", 1, 1)])
 
 
+def test_rollup_counts_items_of_several_members_without_repeating_rows(spark):
+    rows = [(a, b, o) for o in range(40) for a, b in (("A", "x"), ("A", "x"), ("A", None), (None, "x"))[:o % 4 + 1]]
+    df = spark.createDataFrame([*rows, ("B", "x", None)], "a string, b string, o int")
+    r = rollup_levels(df, ["a", "b"], {"n": F.count("*")}, {"orders": "o"})
+    assert {(x["level"], x["a"], x["b"]): (x["n"], x["orders"]) for x in r.collect()} == {
+        (0, None, None): (101, 40), (1, "A", None): (90, 40), (1, None, None): (10, 10), (1, "B", None): (1, 0),
+        (2, "A", "x"): (70, 40), (2, "A", None): (20, 20), (2, None, "x"): (10, 10), (2, "B", "x"): (1, 0)}
+    # rows are expanded to all levels only after they were added up by member
+    plan = r._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Window") and "Aggregate" in plan[plan.index("Expand"):plan.index("Window")]
+
+
 def test_referential_integrity_counts_each_bad_row_once(spark):
     from salesmart.plans.quality import referential_integrity
     fact = spark.createDataFrame(
