@@ -44,14 +44,15 @@ def refresh_order_lines(previous: DataFrame | None, header: DataFrame, detail: D
     """``previous`` without the touched orders, plus those orders recomputed from the full source.
 
     Source rows modified after the run's upper bound are left out, so each
-    run sees the source as it stood at that bound.
+    run sees the source as it stood at that bound. Without a previous table
+    every order is touched, so none has to be looked up.
     """
+    if previous is None:
+        return silver.silver_sales_order(header, detail, load_time, as_of)
     ids = sized_broadcast(touched, touched_rows)
     h = header.join(ids, "sales_order_id", "left_semi")
     d = detail.join(ids, "sales_order_id", "left_semi")
     fresh = silver.silver_sales_order(h, d, load_time, as_of)
-    if previous is None:
-        return fresh
     kept = previous.join(ids, "sales_order_id", "left_anti")
     return kept.unionByName(fresh)
 

@@ -39,6 +39,14 @@ def test_incremental_runs_cover_input_like_a_rebuild(spark, odd_dir):
     _same(spark.read.parquet(again["tables"]["sales_order"]), full)
 
 
+def test_first_incremental_run_looks_up_no_orders(spark, odd_dir):
+    header, detail = (read_source(spark, odd_dir, name) for name in ("order_header", "order_detail"))
+    touched = incremental.touched_orders(header, detail, None, None)
+    first = incremental.refresh_order_lines(None, header, detail, touched, touched.count(), dt.datetime(2025, 1, 1))
+    assert "LeftSemi" not in first._jdf.queryExecution().optimizedPlan().toString()
+    _same(first, silver.silver_sales_order(header, detail, dt.datetime(2025, 1, 1)))
+
+
 def test_stream_lines_before_headers_late_lines_and_restart(spark, odd_dir):
     header = read_source(spark, odd_dir, "order_header")
     detail = read_source(spark, odd_dir, "order_detail")
