@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import SPACES, SharedTables
+from salesmart.llm.shared import SPACES, SharedTables, may_be_among
 
 # Distinct texts that one bucket of the index holds before it is split.
 BUCKET_TEXTS = 500_000
@@ -91,13 +91,15 @@ def _compare_bytes(docs: DataFrame, found: DataFrame, tables: SharedTables) -> D
     """``found`` with ``kept``; rows whose text differs from the kept one's after all stay too."""
     alone = found.where("group_size = 1 or doc_id <=> keep_id")
     copies = found.where("group_size > 1 and not doc_id <=> keep_id")
-    ids = copies.select("doc_id").union(copies.select("keep_id")).distinct()
-    texts = tables.keep(docs.join(ids, "doc_id", "left_semi")
-                        .select("doc_id", without_spaces(F.col("text")).alias("plain")).distinct())
-    kept = texts.select(F.col("doc_id").alias("keep_id"), F.col("plain").alias("kept_plain"))
+    pairs = copies.select("doc_id", "keep_id").distinct()
+    members = tables.keep(pairs.union(pairs.select("keep_id", "keep_id").distinct()))
+    # only texts of groups are shuffled, not the whole corpus: once to their group, and once to the text that stays
+    texts = tables.keep(may_be_among(docs, "doc_id", members).where("among").join(members, "doc_id")
+                        .select("doc_id", "keep_id", without_spaces(F.col("text")).alias("plain")).distinct())
+    kept = texts.where("doc_id = keep_id").select("keep_id", F.col("plain").alias("kept_plain"))
     same = F.max(F.col("plain") == F.col("kept_plain"))
     # grouped by a pair, so that the rows of a large group needn't stay together after the join
-    checked = (copies.select("doc_id", "keep_id").distinct().join(texts, "doc_id").join(kept, "keep_id")
+    checked = (texts.where("doc_id != keep_id").join(kept, "keep_id")
                .groupBy(F.struct("doc_id", "keep_id").alias("pair")).agg(same.alias("same"))
                .select("pair.doc_id", "pair.keep_id", "same"))
     copies = copies.join(checked, ["doc_id", "keep_id"], "left")

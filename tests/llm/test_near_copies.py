@@ -171,3 +171,17 @@ def test_near_vectors_match_brute_force(spark):
     assert [links[i] for i in range(9001, 9007)] == [0, 0, 0, 0, 1, 1]
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors.near_duplicates(empty).count() == 0
+
+
+def test_only_texts_with_copies_are_shuffled(make_docs, monkeypatch):
+    plans, keep = [], shared.SharedTables.keep
+
+    def noted(tables, df):
+        plans.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString()))
+        return keep(tables, df)
+
+    monkeypatch.setattr(shared.SharedTables, "keep", noted)
+    found = exact_duplicates(make_docs([(i, text, "en", "a") for i, text in enumerate(("one two", "onetwo", "three", "four"), 1)]))
+    assert {r["doc_id"]: r["keep_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    texts = [plan for columns, plan in plans if "plain" in columns]
+    assert len(texts) == 1 and "getbit" in texts[0]  # rows are filtered before the join
