@@ -44,3 +44,16 @@ def test_order_lines_leave_free_text_unread(spark, small_dir):
 
 def test_customer_estimate_needs_no_join(spark, small_dir):
     assert "Join" not in _plan(jobs.approx_monthly_customers(spark, small_dir))
+
+
+def test_orders_with_few_copies_are_shuffled_once(spark, odd_dir):
+    header, detail = read_source(spark, odd_dir, "order_header"), read_source(spark, odd_dir, "order_detail")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, many = silver.order_lines(header, detail, most_copies=3), silver.order_lines(header, detail)
+        shuffles = [_plan(df).count("Exchange hashpartitioning") for df in (few, many)]
+        assert shuffles == [2, 4]
+        assert few.count() == many.count() and few.exceptAll(many).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
