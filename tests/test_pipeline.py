@@ -177,3 +177,17 @@ def test_an_unreadable_log_is_not_taken_for_an_empty_one(spark):
         file.write("no Parquet file, made up for the test")
     with pytest.raises(Exception, match="part-0"):
         runlog.latest_successes(spark, wh)
+
+
+def test_stored_fact_is_in_order_of_the_day(spark, fresh):
+    src, wh = fresh
+    assert pipeline.run_pipeline(spark, src, wh).error is None
+    outputs = runlog.latest_successes(spark, wh)
+    key_check = {r["table_name"]: r["most_copies"] for r in outputs["bronze"]["outputs"]["key_check"]}
+    assert key_check["order_detail"] > 1 and key_check["product"] == 1
+    lines = spark.read.parquet(outputs["gold"]["outputs"]["tables"]["fact_sales"]).select(
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("place"), "order_date_key")
+    days = {}
+    for row in lines.orderBy("place").collect():
+        days.setdefault(row["file"], []).append(row["order_date_key"])
+    assert len(days) > 1 and all(found == sorted(found) for found in days.values())
