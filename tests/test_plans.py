@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
-from salesmart.plans import silver
+from salesmart.plans import quality, silver
 from salesmart.sources.reader import read_source
+from salesmart.sources.schemas import ORDER_DETAIL
 
 
 def _plan(df) -> str:
@@ -46,12 +47,15 @@ def test_customer_estimate_needs_no_join(spark, small_dir):
     assert "Join" not in _plan(jobs.approx_monthly_customers(spark, small_dir))
 
 
-def test_orders_with_few_copies_are_shuffled_once(spark, odd_dir):
-    header, detail = read_source(spark, odd_dir, "order_header"), read_source(spark, odd_dir, "order_detail")
+def test_orders_with_few_copies_are_shuffled_once(spark, small_dir):
+    header, detail = (t.union(t.where("sales_order_id % 7 = 0")) for t in (
+        read_source(spark, small_dir, "order_header"), read_source(spark, small_dir, "order_detail")))
+    copies = quality.key_constraints(detail, ORDER_DETAIL).first()["most_copies"]
+    assert copies == detail.groupBy("sales_order_detail_id").count().agg({"count": "max"}).first()[0] > 1
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        few, many = silver.order_lines(header, detail, most_copies=3), silver.order_lines(header, detail)
+        few, many = silver.order_lines(header, detail, most_copies=copies), silver.order_lines(header, detail)
         shuffles = [_plan(df).count("Exchange hashpartitioning") for df in (few, many)]
         assert shuffles == [2, 4]
         assert few.count() == many.count() and few.exceptAll(many).isEmpty()
