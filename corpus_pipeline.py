@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import exact_dedup, language, mixing, near_text, queries
-from salesmart.llm.shared import SharedTables, may_be_among
+from salesmart.llm.shared import SharedTables, may_be_among, may_be_in
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -33,11 +33,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sizes = SharedTables(spark).keep(docs.select("doc_id", "source", queries.word_count(F.col("text")).alias("size")))
-    taken = (mixing.mix_sources(sizes, queries.source_weights(sizes)).where("repeats > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("repeats").alias("_repeats")))
+    tables = SharedTables(spark)
+    sizes = tables.keep(docs.select("doc_id", "source", queries.word_count(F.col("text")).alias("size")))
+    return repeat(docs, tables.keep(mixing.mix_sources(sizes, queries.source_weights(sizes))
+                                    .groupBy("doc_id", "source").agg(F.max("repeats").alias("repeats"))))
+
+
+def repeat(docs: DataFrame, taken: DataFrame) -> DataFrame:
+    """Every document as often as ``taken(doc_id, source, repeats)``, a stored table with all of them, says.
+
+    Most documents can only be in the set of one number of repeats, so their texts are not shuffled; the others are joined.
+    """
+    sets = {f"_taken_{n}": F.col("repeats") == n for n in range(3)}
+    marked = may_be_in(docs, "doc_id", taken, sets)
+    sure = sum(F.col(name).cast("int") for name in sets) == 1
+    known = marked.where(sure).withColumn("_repeats", F.when(F.col("_taken_2"), 2).when(F.col("_taken_1"), 1).otherwise(0).cast("long"))
+    pair = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("repeats").alias("_repeats"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return (docs.join(taken, same)
+    joined = marked.where(~sure).join(pair, same)
+    return (known.select(*docs.columns, "_repeats").union(joined.select(*docs.columns, "_repeats")).where("_repeats > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_repeats"))).select(*docs.columns))
 
 

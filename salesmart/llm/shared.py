@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.sources.store import checkpoint_root
@@ -149,19 +149,28 @@ def linked_by_rounds(members: DataFrame, key: str, row: str, size: int, compare)
 
 
 def may_be_among(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """``df`` with a boolean ``among``, which is true for every row whose ``key`` is in ``ids`` and for few others.
+    """``df`` with a boolean ``among``, which is true for every row whose ``key`` is in ``ids`` and for few others."""
+    return may_be_in(df, key, ids, {"among": F.lit(True)})
 
-    A bitmap of fixed size goes to every task, so the other rows need no shuffle to be told apart.
-    The more ids there are, the more other rows pass; a join has to follow. A null key is never among them.
+
+def may_be_in(df: DataFrame, key: str, ids: DataFrame, sets: dict[str, Column]) -> DataFrame:
+    """``df`` with a boolean for each of ``sets``, true for every row whose ``key`` is in ``ids`` where the set's condition holds.
+
+    It is true for few other rows. Bitmaps of fixed size go to every task, so rows need no shuffle to be told apart.
+    The more ids there are, the more other rows pass; a join has to follow. A null key is in no set.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
-    bitmap = (ids.where(F.col(key).isNotNull()).select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")))
+    bits = [F.bitmap_construct_agg(F.when(F.col(name), F.bitmap_bit_position("slot"))).alias(f"_bits_{name}") for name in sets]
+    bitmaps = (ids.where(F.col(key).isNotNull()).select(slot.alias("slot"), *[holds.alias(name) for name, holds in sets.items()])
+               .groupBy(F.bitmap_bucket_number("slot").alias("_bucket")).agg(*bits))
     place = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return (df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket", "left")
-            .withColumn("among", F.coalesce(F.col(key).isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1), F.lit(False)))
-            .drop("_bucket", "_bits"))
+
+    def found(name: str) -> Column:
+        byte = F.conv(F.hex(F.substring(f"_bits_{name}", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+        return F.coalesce(F.col(key).isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1), F.lit(False))
+
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "_bucket", "left")
+            .withColumns({name: found(name) for name in sets}).drop("_bucket", *[f"_bits_{name}" for name in sets]))
 
 
 def by_group(df: DataFrame, function, schema: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from salesmart.llm import queries
-from salesmart.llm.shared import SharedTables
+from salesmart.llm.shared import SharedTables, may_be_in
 
 
 def ids(docs):
@@ -28,3 +30,17 @@ def test_the_whole_pipeline_encodes_what_is_left(spark, odd_dir):
     given = {r["doc_id"] for r in queries.read(spark, odd_dir, "documents").select("doc_id").collect()}
     assert 0 < len({r["doc_id"] for r in found}) < len(given) and {r["doc_id"] for r in found} <= given
     assert all(r["restored"] for r in found)
+
+
+def test_documents_are_repeated_without_shuffling_their_texts(spark, make_docs):
+    docs = SharedTables(spark).keep(make_docs([(i, f"text {i}", None, "a") for i in range(60)] + [
+        (7, "other source", None, None), (None, "no id", None, "a"), (None, "no id, no source", None, None), (3, "text 3", None, "a")]))
+    taken = SharedTables(spark).keep(docs.select("doc_id", "source").distinct().selectExpr(
+        "doc_id", "source", "case when source is null then 2 when doc_id is null then 4 else doc_id % 3 end as repeats"))
+    found = sorted(r["text"] for r in corpus_pipeline.repeat(docs, taken).collect())
+    assert found == sorted([f"text {i}" for i in [*range(60), 3] for _ in range(i % 3)]
+                           + ["other source"] * 2 + ["no id"] * 4 + ["no id, no source"] * 2)
+    # with slots for all, only the documents without an id or with two sources are joined
+    sets = {"once": F.col("repeats") == 1, "twice": F.col("repeats") == 2}
+    marked = may_be_in(docs, "doc_id", taken, sets).where("once and twice or doc_id is null")
+    assert sorted(r["text"] for r in marked.collect()) == ["no id", "no id, no source", "other source", "text 7"]
