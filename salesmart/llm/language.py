@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.shared import text_parts
+
 FEATURES = 2 ** 12
 CENTROIDS = 4
 # Training texts a language, about, and languages at most (the most frequent ones).
@@ -102,18 +104,20 @@ def classifier(model: Model):
     with score 0 and not accepted.
     """
 
-    @F.pandas_udf("lang string, score double, accepted boolean")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "accepted": False}, index=texts.index)
-        known = [i for i, text in enumerate(texts) if text is not None and any(map(str.isalpha, text))]
-        for start in range(0, len(known) if model.languages else 0, 256):
-            part = known[start:start + 256]
-            cosines = vectors([texts.iloc[i] for i in part], model.weights) @ model.centroids.T
-            best = cosines.argmax(axis=1)
-            score = np.clip(cosines[np.arange(len(part)), best], 0, 1).astype(float)
-            out.iloc[part, 0] = [model.languages[i] for i in best]
-            out.iloc[part, 1] = score
-            out.iloc[part, 2] = score >= model.lowest[best]
-        return out
+    @F.arrow_udf("lang string, score double, accepted boolean")
+    def nearest(texts: pa.Array) -> pa.Array:
+        lang, score, accepted = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
+        for first, length in text_parts(texts) if model.languages else ():
+            part = texts.slice(first, length).to_pylist()
+            known = [i for i, text in enumerate(part) if text is not None and any(map(str.isalpha, text))]
+            for start in range(0, len(known), 256):
+                rows = known[start:start + 256]
+                cosines = vectors([part[i] for i in rows], model.weights) @ model.centroids.T
+                best = cosines.argmax(axis=1)
+                found = np.clip(cosines[np.arange(len(rows)), best], 0, 1).astype(float)
+                for i, own, near, enough in zip(rows, best, found, found >= model.lowest[best]):
+                    lang[first + i], score[first + i], accepted[first + i] = model.languages[own], near, enough
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(accepted)],
+                                          ["lang", "score", "accepted"])
 
     return nearest

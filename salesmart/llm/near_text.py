@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import SharedTables, linked_by_rounds, may_be_among
+from salesmart.llm.shared import SharedTables, linked_by_rounds, may_be_among, text_parts
 
 WORDS = 5
 # Registers grow by one when the smallest draw of a set shrinks by this factor.
@@ -117,16 +118,22 @@ def tree(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[own], "b": ids[label[own]]})
 
 
-def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        out = []
-        for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
-            found = shingles(text)
-            mixed = found * (found >> np.uint64(7) | np.uint64(1))
-            one, two = found.sum(dtype=np.uint64), mixed.sum(dtype=np.uint64)
-            out.append((doc_id, text_hash, len(found), int(one.astype(np.int64)), int(two.astype(np.int64)),
-                        sketch(found).tobytes() if len(found) else None))
-        yield pd.DataFrame(out, columns=["doc_id", "text_hash", "n_shingles", "one", "two", "sketch"]).astype({"doc_id": "Int64"})
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, two sums and sketch of the shingle set of each text of ``doc_id, text_hash, text``."""
+    for batch in batches:
+        for start, length in text_parts(batch.column(2)):
+            part = batch.slice(start, length)
+            out = []
+            for text in part.column(2):
+                found = shingles(text.as_py())
+                mixed = found * (found >> np.uint64(7) | np.uint64(1))
+                one, two = found.sum(dtype=np.uint64), mixed.sum(dtype=np.uint64)
+                out.append((len(found), int(one.astype(np.int64)), int(two.astype(np.int64)),
+                            sketch(found).tobytes() if len(found) else None))
+            sizes, ones, twos, sketches = zip(*out)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).cast(pa.int64()), part.column(1), *(pa.array(c, pa.int64()) for c in (sizes, ones, twos)),
+                 pa.array(sketches, pa.binary())], ["doc_id", "text_hash", "n_shingles", "one", "two", "sketch"])
 
 
 def _links(frame: pd.DataFrame, compare) -> pd.DataFrame:
@@ -163,7 +170,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """
     tables = SharedTables(docs.sparkSession)
     texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    rows = tables.keep(texts.mapInPandas(
+    rows = tables.keep(texts.mapInArrow(
         _signatures, "doc_id long, text_hash long, n_shingles long, one long, two long, sketch binary"))
     filled = rows.where("n_shingles > 0")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))

@@ -17,7 +17,7 @@ BLANK = "▁"  # stands for a blank in pieces
 LOWEST = float("-inf")
 NONE, SPELLED = -1, -2
 _STRETCH = re.compile(r"\n| *[^ \n]+| +")
-# Word encodings that a task remembers at most: frequent words come up early, others are searched again.
+# Word encodings that a Python worker remembers at most: frequent words come up early, others are searched again.
 REMEMBERED = 150_000
 TEXTS_AT_ONCE = 500
 
@@ -180,9 +180,12 @@ def encode_texts(docs: DataFrame, vocabulary: Pieces) -> DataFrame:
 
     ``restored`` tells whether decoding gives the text back. A null text has null ids; an
     empty one has those of the leading blank. A task holds the ids of few texts at a time.
+    The vocabulary is broadcast, so a Python worker keeps one copy, with the words it remembers, for all of its tasks.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)

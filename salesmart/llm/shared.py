@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,6 +196,17 @@ def by_group(df: DataFrame, function, schema: str) -> DataFrame:
     return df.repartition("group").sortWithinPartitions("group").mapInPandas(run, schema)
 
 
+def text_parts(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """``start, length`` of consecutive parts of a column of texts with at most about ``size`` bytes each, or one text.
+
+    A task that turns one part at a time into Python objects holds few of them, however large Spark's batches are.
+    """
+    place = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    ends = [*(np.flatnonzero(np.diff(place)) + 1).tolist(), len(texts)] if len(texts) else []
+    for start, end in zip([0, *ends], ends):
+        yield start, end - start
+
+
 def text_slices(frames: Iterator[pd.DataFrame], size: int = SLICE_BYTES) -> Iterator[pd.DataFrame]:
     """The frames cut up into pieces of at most about ``size`` bytes or letters of text."""
     for frame in frames:

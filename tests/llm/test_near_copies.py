@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from salesmart.llm import near_text, near_vectors, shared
+from salesmart.llm import language, near_text, near_vectors, shared
 from salesmart.llm.exact_dedup import exact_duplicates, split_directory
 
 
@@ -185,3 +187,28 @@ def test_only_texts_with_copies_are_shuffled(make_docs, monkeypatch):
     assert {r["doc_id"]: r["keep_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
     texts = [plan for columns, plan in plans if "plain" in columns]
     assert len(texts) == 1 and "getbit" in texts[0]  # rows are filtered before the join
+
+
+def test_parts_of_a_column_hold_every_text_once():
+    texts = ["a" * 40, None, "é" * 30, "b" * 500, "", "c" * 10]
+    for kind in (pa.string(), pa.large_string()):
+        parts = list(shared.text_parts(pa.array(["skipped", *texts], kind).slice(1), 100))
+        assert [i for start, length in parts for i in range(start, start + length)] == list(range(len(texts)))
+        assert len(parts) == 3
+    assert not list(shared.text_parts(pa.array([], pa.string())))
+
+
+def test_a_large_batch_of_texts_becomes_python_objects_in_parts(spark):
+    texts = [f"one two three four five {i} ".encode() + b"x" * 100_000 for i in range(400)]
+    numbers = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([numbers, numbers, pa.array(texts)], ["doc_id", "text_hash", "text"])
+    model = language.Model(np.ones(language.FEATURES, np.float32), language.unit(np.ones((1, language.FEATURES), np.float32)),
+                           ["en"], np.zeros(1))
+    column, size = pa.array([text.decode() for text in texts]), sum(map(len, texts))
+    for run in (lambda: sum(part.num_rows for part in near_text._signatures(iter([batch]))),
+                lambda: len(language.classifier(model).func(column))):
+        tracemalloc.start()
+        assert run() == len(texts)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < size / 2
